@@ -99,3 +99,13 @@ def local_day_hours(date: str | Column, zone: str = LOCAL_ZONE) -> Column:
 def url_date(url: str | Column, name: str) -> Column:
     """A yyyy-MM-dd query parameter (start, end) of a request URL, as a date."""
     return F.try_to_date(F.regexp_extract(col_(url), rf"[?&]{name}=(\d{{4}}-\d{{2}}-\d{{2}})", 1), "yyyy-MM-dd")
+
+
+def calendar_sql(col: str, zone: str = LOCAL_ZONE) -> str:
+    """DuckDB select-list of the local calendar of an instant column, for reference SQL."""
+    local = f"timezone('{zone}', {col})"
+    return (
+        f"hour({local})::BIGINT AS hour_of_day_local, (dayofweek({local}) + 1)::BIGINT AS day_of_week_local, "
+        f"month({local})::BIGINT AS month_local, CAST({local} AS DATE) AS date_local, "
+        f"dayofweek({local}) IN (0, 6) AS is_weekend"
+    )

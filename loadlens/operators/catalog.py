@@ -63,3 +63,23 @@ def normalize_timestamps(raw: DataFrame) -> DataFrame:
         "rows",
         "mismatched",
     )
+
+
+# Reference SQL (DuckDB) over a view `observations`.
+INGEST_PROFILE_SQL = """
+SELECT source, count(*) AS rows, sum(CASE WHEN series_id = 'load' THEN 1 ELSE 0 END)::BIGINT AS load_rows,
+       coalesce(list_sort(list_distinct(list(unit) FILTER (WHERE unit IS NOT NULL))), []) AS units,
+       count(DISTINCT country) AS countries, count(DISTINCT series_id) AS series,
+       min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+FROM observations GROUP BY 1
+"""
+
+SERIES_CATALOG_SQL = """
+SELECT country, source, series_id, min(ts_utc) AS first_ts, max(ts_utc) AS last_ts,
+       count(DISTINCT ts_utc) AS readings, count(*) AS rows,
+       coalesce(list_sort(list_distinct(list(interval_minutes) FILTER (WHERE interval_minutes IS NOT NULL))), []) AS intervals,
+       coalesce(list_sort(list_distinct(list(unit) FILTER (WHERE unit IS NOT NULL))), []) AS units,
+       coalesce(list_sort(list_distinct(list(series_name) FILTER (WHERE series_name IS NOT NULL))), []) AS names,
+       sum(CASE WHEN value IS NULL THEN 1 ELSE 0 END)::BIGINT AS null_values
+FROM observations GROUP BY 1, 2, 3
+"""

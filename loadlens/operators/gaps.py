@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.timecols import hours_between, local_day_hours
+from loadlens.operators.resample import LOAD_HOURLY_SQL
 
 SERIES_KEY = ["country", "series_type"]
 
@@ -64,3 +65,38 @@ def coverage_by_day(hourly: DataFrame) -> DataFrame:
         .withColumn("day_hours", local_day_hours("date_local"))
         .withColumn("missing", F.col("day_hours") - F.col("hours"))
     )
+
+
+# Reference SQL (DuckDB, session zone UTC): a full spine anti-joined to the hourly table.
+SERIES_BOUNDS_SQL = f"""
+WITH hourly AS ({LOAD_HOURLY_SQL})
+SELECT country, series_type, min(hour_utc) AS first_hour, max(hour_utc) AS last_hour, count(*) AS hours,
+       date_sub('hour', min(hour_utc), max(hour_utc)) + 1 AS span_hours
+FROM hourly GROUP BY 1, 2
+"""
+
+HOUR_SPINE_SQL = f"""
+WITH hourly AS ({LOAD_HOURLY_SQL}),
+b AS (SELECT country, series_type, min(hour_utc) AS h0, max(hour_utc) AS h1 FROM hourly GROUP BY 1, 2),
+s AS (SELECT country, series_type, unnest(generate_series(h0, h1, INTERVAL 1 HOUR)) AS hour_utc FROM b)
+SELECT s.country, s.series_type, s.hour_utc,
+       EXISTS (SELECT 1 FROM hourly h WHERE h.country = s.country AND h.series_type = s.series_type
+               AND h.hour_utc = s.hour_utc) AS present
+FROM s
+"""
+
+MISSING_HOURS_SQL = f"""
+SELECT country, series_type, hour_utc AS missing_hour FROM ({HOUR_SPINE_SQL}) WHERE NOT present
+"""
+
+COVERAGE_BY_DAY_SQL = f"""
+WITH hourly AS ({LOAD_HOURLY_SQL})
+SELECT country, series_type, date_local, count(*) AS hours,
+       sum(CASE WHEN is_complete_hour THEN 1 ELSE 0 END)::BIGINT AS complete_hours,
+       sum(CASE WHEN load_mw IS NULL THEN 1 ELSE 0 END)::BIGINT AS null_hours,
+       date_sub('hour', timezone('Europe/Berlin', date_local::TIMESTAMP),
+                timezone('Europe/Berlin', (date_local + 1)::TIMESTAMP)) AS day_hours,
+       date_sub('hour', timezone('Europe/Berlin', date_local::TIMESTAMP),
+                timezone('Europe/Berlin', (date_local + 1)::TIMESTAMP)) - count(*) AS missing
+FROM hourly GROUP BY 1, 2, 3
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.config import ACCURACY_COLUMNS, LOCAL_ZONE
-from loadlens.functions.timecols import calendar_columns, pipe_key, utc_stamp
+from loadlens.functions.timecols import calendar_columns, calendar_sql, pipe_key, utc_stamp
+from loadlens.operators.resample import LOAD_HOURLY_SQL
 
 
 def _side(series_type: str, column: str):
@@ -101,3 +102,50 @@ def component_pivot(raw: DataFrame, source: str, series: dict[str, str]) -> Data
     rows = raw.where((F.col("source") == source) & F.col("series_id").isin(*series.keys()))
     aggs = [F.max(F.when(F.col("series_id") == sid, F.col("value"))).alias(name) for sid, name in series.items()]
     return rows.groupBy("country", "ts_utc").agg(*aggs)
+
+
+# Reference SQL (DuckDB, session zone UTC) over a view `observations`.
+FORECAST_ACCURACY_SQL = f"""
+WITH hourly AS ({LOAD_HOURLY_SQL}),
+a AS (SELECT * FROM hourly WHERE series_type = 'actual'),
+f AS (SELECT * FROM hourly WHERE series_type = 'forecast')
+SELECT a.country || '|' || strftime(a.hour_utc, '%Y%m%d%H') AS accuracy_key, a.country, a.hour_utc, a.date_local,
+       a.load_mw AS actual_mw, f.load_mw AS forecast_mw, a.load_mw - f.load_mw AS error_mw,
+       abs(a.load_mw - f.load_mw) AS abs_error_mw, abs(a.load_mw - f.load_mw) / nullif(a.load_mw, 0) AS abs_pct_error,
+       a.hour_of_day_local, a.day_of_week_local, a.month_local, a.is_weekend, a.is_complete_hour
+FROM a JOIN f ON a.country = f.country AND a.hour_utc = f.hour_utc
+"""
+
+ACTUAL_FORECAST_WIDE_SQL = f"""
+WITH hourly AS ({LOAD_HOURLY_SQL}),
+w AS (
+  SELECT country, hour_utc, max(CASE WHEN series_type = 'actual' THEN load_mw END) AS actual_mw,
+         max(CASE WHEN series_type = 'forecast' THEN load_mw END) AS tso_forecast_mw
+  FROM hourly WHERE series_type IN ('actual', 'forecast') GROUP BY 1, 2)
+SELECT country, hour_utc, {calendar_sql('hour_utc')}, actual_mw, tso_forecast_mw
+FROM w WHERE actual_mw IS NOT NULL OR tso_forecast_mw IS NOT NULL
+"""
+
+DEFINITION_MISMATCH_SQL = f"""
+WITH hourly AS ({LOAD_HOURLY_SQL}),
+p AS (
+  SELECT a.country, a.series_type, a.load_mw - f.load_mw AS d
+  FROM hourly a JOIN hourly f ON a.country = f.country AND a.hour_utc = f.hour_utc AND f.series_type = 'forecast'
+  WHERE a.series_type <> 'forecast' AND a.load_mw IS NOT NULL AND f.load_mw IS NOT NULL)
+SELECT country, series_type, count(*) AS n, min(d) AS min_diff_mw, max(d) AS max_diff_mw, avg(d) AS mean_diff_mw,
+       avg(CASE WHEN d > 0 THEN 1.0 ELSE 0.0 END) AS share_positive
+FROM p GROUP BY 1, 2
+"""
+
+COMPONENT_PIVOT_SQL = """
+SELECT country, ts_utc,
+       max(CASE WHEN series_id = 'load' THEN value END) AS load_mw,
+       max(CASE WHEN series_id = 'residual_load' THEN value END) AS residual_mw,
+       max(CASE WHEN series_id = 'solar' THEN value END) AS solar_mw,
+       max(CASE WHEN series_id = 'wind_onshore' THEN value END) AS wind_on_mw,
+       max(CASE WHEN series_id = 'wind_offshore' THEN value END) AS wind_off_mw
+FROM observations
+WHERE source = 'energy_charts.public_power'
+  AND series_id IN ('load', 'residual_load', 'solar', 'wind_onshore', 'wind_offshore')
+GROUP BY 1, 2
+"""

@@ -23,7 +23,7 @@ from loadlens.config import (
 )
 from loadlens.functions.timecols import fractional_hours
 from loadlens.operators.gaps import missing_hours
-from loadlens.operators.pairing import component_pivot
+from loadlens.operators.pairing import COMPONENT_PIVOT_SQL, component_pivot
 
 ERROR, WARN = "error", "warn"
 
@@ -188,3 +188,14 @@ def suite_table(spark: SparkSession, checks: list[tuple[str, str, DataFrame]]) -
     return out.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
     )
+
+
+# Reference SQL (DuckDB) over a view `observations`.
+RESIDUAL_IDENTITY_SQL = f"""
+WITH w AS ({COMPONENT_PIVOT_SQL})
+SELECT country, ts_utc, residual_mw, load_mw - solar_mw - wind_on_mw - wind_off_mw AS expected_residual_mw,
+       residual_mw - (load_mw - solar_mw - wind_on_mw - wind_off_mw) AS discrepancy_mw
+FROM w
+WHERE load_mw IS NOT NULL AND residual_mw IS NOT NULL
+  AND abs(residual_mw - (load_mw - solar_mw - wind_on_mw - wind_off_mw)) > 1.0
+"""

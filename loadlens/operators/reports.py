@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from loadlens.config import WARMUP_MONTHS
 from loadlens.functions.metrics import abs_pct, accuracy_metrics, error, forecaster_metrics
+from loadlens.operators.pairing import FORECAST_ACCURACY_SQL
+from loadlens.operators.versions import LOAD_REVISIONS_SQL
 
 FORECASTERS = {"operator": "tso_forecast_mw", "model": "model_mw"}
 
@@ -206,3 +208,47 @@ def approx_error_quantiles(accuracy: DataFrame, sketch_accuracy: int = 10000) ->
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("country", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
     )
+
+
+# Reference SQL (DuckDB, session zone UTC) over a view `observations`.
+def _accuracy_summary_sql(*by: str) -> str:
+    keys = ", ".join(by)
+    return f"""
+WITH acc AS ({FORECAST_ACCURACY_SQL})
+SELECT {keys}, count(*) AS n, avg(abs_error_mw) AS mae_mw, 100 * avg(abs_pct_error) AS mape_pct,
+       avg(error_mw) AS bias_mw
+FROM acc GROUP BY {keys}
+"""
+
+
+FORECAST_METRICS_SQL = _accuracy_summary_sql("country")
+HOURLY_ERROR_PROFILE_SQL = _accuracy_summary_sql("country", "hour_of_day_local")
+
+ERROR_BY_MONTH_SQL = f"""
+WITH acc AS ({FORECAST_ACCURACY_SQL})
+SELECT country, date_trunc('month', date_local)::DATE AS month_start, count(*) AS n, avg(abs_error_mw) AS mae_mw,
+       100 * avg(abs_pct_error) AS mape_pct, avg(error_mw) AS bias_mw
+FROM acc GROUP BY 1, 2
+"""
+
+WEEKEND_EFFECT_SQL = f"""
+WITH acc AS ({FORECAST_ACCURACY_SQL})
+SELECT country, is_weekend, count(*) AS n, avg(abs_error_mw) AS mae_mw, 100 * avg(abs_pct_error) AS mape_pct,
+       avg(error_mw) AS bias_mw, avg(actual_mw) AS mean_actual_mw
+FROM acc GROUP BY 1, 2
+"""
+
+WORST_DAYS_SQL = f"""
+WITH acc AS ({FORECAST_ACCURACY_SQL}),
+d AS (SELECT country, date_local, 100 * avg(abs_pct_error) AS mape_pct, count(*) AS hours
+      FROM acc GROUP BY 1, 2 HAVING avg(abs_pct_error) IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY mape_pct DESC, date_local) AS rank FROM d)
+SELECT country, rank::INTEGER AS rank, date_local, mape_pct, hours FROM r WHERE rank <= 10
+"""
+
+REVISION_SETTLE_TIME_SQL = f"""
+WITH rev AS ({LOAD_REVISIONS_SQL})
+SELECT country, series_type, count(*) AS revisions,
+       quantile_cont(hours_after_observation::DOUBLE, 0.95) AS p95_hours, max(hours_after_observation) AS max_hours
+FROM rev GROUP BY 1, 2
+"""

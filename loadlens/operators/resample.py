@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.config import HOURLY_COLUMNS, LOCAL_ZONE
-from loadlens.functions.timecols import calendar_columns, pipe_key, utc_stamp
-from loadlens.operators.versions import current_load, latest_version
+from loadlens.functions.timecols import calendar_columns, calendar_sql, pipe_key, utc_stamp
+from loadlens.operators.versions import LATEST_VERSION_SQL, STAGED_LOAD_SQL, current_load, latest_version
 
 
 def _completeness(max_interval: str) -> list:
@@ -64,3 +64,28 @@ def hourly_all_series(raw: DataFrame) -> DataFrame:
         "country", "source", "series_id", "hour_utc", "value_mean", "value_min", "value_max",
         "readings_present", *_completeness("_max_interval"),
     )
+
+
+# Reference SQL (DuckDB, session zone UTC) over a view `observations`.
+LOAD_HOURLY_SQL = f"""
+WITH staged AS ({STAGED_LOAD_SQL}),
+h AS (
+  SELECT country, series_type, date_trunc('hour', ts_utc) AS hour_utc, avg(load_mw) AS load_mw,
+         min(load_mw) AS load_mw_min, max(load_mw) AS load_mw_max, count(load_mw) AS readings_present,
+         60 // nullif(max(interval_minutes), 0) AS readings_expected, max(ingested_at) AS ingested_at
+  FROM staged GROUP BY 1, 2, 3)
+SELECT country || '|' || series_type || '|' || strftime(hour_utc, '%Y%m%d%H') AS load_hour_key,
+       country, series_type, hour_utc, load_mw, load_mw_min, load_mw_max, readings_present,
+       readings_expected::BIGINT AS readings_expected, readings_present = readings_expected AS is_complete_hour,
+       {calendar_sql('hour_utc')}, ingested_at
+FROM h
+"""
+
+HOURLY_ALL_SERIES_SQL = f"""
+WITH latest AS ({LATEST_VERSION_SQL})
+SELECT country, source, series_id, date_trunc('hour', ts_utc) AS hour_utc, avg(value) AS value_mean,
+       min(value) AS value_min, max(value) AS value_max, count(value) AS readings_present,
+       (60 // nullif(max(interval_minutes), 0))::BIGINT AS readings_expected,
+       count(value) = 60 // nullif(max(interval_minutes), 0) AS is_complete_hour
+FROM latest GROUP BY 1, 2, 3, 4
+"""

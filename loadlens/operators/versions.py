@@ -194,3 +194,70 @@ def version_ties(raw: DataFrame) -> DataFrame:
         .where(F.col("variants") > 1)
         .select(*READING_KEY, "ingested_at", "variants", "min_value", "max_value")
     )
+
+
+# Reference SQL (DuckDB, session zone UTC) over a view `observations`; same tie order as above.
+LOAD_VERSIONS_SQL = """
+SELECT *, CASE WHEN source = 'energy_charts.public_power' THEN 'actual'
+               WHEN source = 'energy_charts.public_power_forecast' THEN 'forecast'
+               ELSE source END AS series_type
+FROM observations WHERE series_id = 'load'
+"""
+
+STAGED_LOAD_SQL = f"""
+WITH v AS ({LOAD_VERSIONS_SQL}),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY country, ts_utc, series_type
+    ORDER BY ingested_at DESC, ts_local DESC NULLS LAST, value DESC NULLS LAST,
+             interval_minutes DESC NULLS LAST, available_until DESC NULLS LAST) AS rn
+  FROM v)
+SELECT country || '|' || series_type || '|' || strftime(ts_utc, '%Y%m%d%H%M') AS observation_key,
+       country, ts_utc, ts_local, series_type, value AS load_mw, interval_minutes, available_until, ingested_at
+FROM r WHERE rn = 1
+"""
+
+LATEST_VERSION_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY country, ts_utc, series_id, source
+    ORDER BY ingested_at DESC, bidding_zone DESC NULLS LAST, ts_local DESC NULLS LAST,
+             series_name DESC NULLS LAST, value DESC NULLS LAST, unit DESC NULLS LAST,
+             interval_minutes DESC NULLS LAST, source_url DESC NULLS LAST, schema_version DESC NULLS LAST,
+             available_until DESC NULLS LAST, generated_at DESC NULLS LAST, payload_sha256 DESC NULLS LAST) AS rn
+  FROM observations)
+WHERE rn = 1
+"""
+
+VERSION_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM ({LOAD_VERSIONS_SQL})),
+w AS (
+  SELECT *, row_number() OVER o AS version_no, lag(value) OVER o AS previous_mw,
+         lag(ingested_at) OVER o AS previous_ingested_at
+  FROM v
+  WINDOW o AS (PARTITION BY country, ts_utc, series_type
+               ORDER BY ingested_at, bidding_zone NULLS FIRST, ts_local NULLS FIRST, series_id NULLS FIRST,
+                        series_name NULLS FIRST, value NULLS FIRST, unit NULLS FIRST, interval_minutes NULLS FIRST,
+                        source NULLS FIRST, source_url NULLS FIRST, schema_version NULLS FIRST,
+                        available_until NULLS FIRST, generated_at NULLS FIRST, payload_sha256 NULLS FIRST))
+SELECT country, ts_utc, series_type, ingested_at, value, version_no, previous_mw, previous_ingested_at FROM w
+"""
+
+LOAD_REVISIONS_SQL = f"""
+WITH v AS ({LOAD_VERSIONS_SQL}),
+w AS (
+  SELECT country, ts_utc, series_type, value AS revised_mw, ingested_at AS revised_at,
+         lag(value) OVER o AS previous_mw, lag(ingested_at) OVER o AS previous_ingested_at,
+         row_number() OVER o AS version
+  FROM v
+  WINDOW o AS (PARTITION BY country, ts_utc, series_type
+               ORDER BY ingested_at, value NULLS FIRST, ts_local NULLS FIRST, interval_minutes NULLS FIRST,
+                        available_until NULLS FIRST, payload_sha256 NULLS FIRST))
+SELECT country, ts_utc, series_type, previous_mw, revised_mw, revised_mw - previous_mw AS revision_mw,
+       (revised_mw - previous_mw) / nullif(previous_mw, 0) AS revision_pct, previous_ingested_at, revised_at,
+       date_sub('hour', ts_utc, revised_at) AS hours_after_observation
+FROM w
+WHERE version > 1
+  AND ((previous_mw IS NULL AND revised_mw IS NOT NULL)
+       OR abs(coalesce(revised_mw, 0) - coalesce(previous_mw, 0)) > 0.001)
+"""

@@ -1,3 +1,55 @@
-"""Reference SQL of the queries, gathered by name (each constant lives beside its query's code)."""
+"""Reference SQL of the queries by name. Each constant lives beside its query's code.
 
-ORACLES: dict[str, str] = {}
+The SQL is DuckDB over the input tables registered as views under their names,
+with the session zone UTC; it states what each query returns, independently
+of how the Spark plan computes it.
+"""
+
+from loadlens.operators.catalog import INGEST_PROFILE_SQL, SERIES_CATALOG_SQL
+from loadlens.operators.gaps import COVERAGE_BY_DAY_SQL, HOUR_SPINE_SQL, MISSING_HOURS_SQL, SERIES_BOUNDS_SQL
+from loadlens.operators.pairing import (
+    ACTUAL_FORECAST_WIDE_SQL,
+    COMPONENT_PIVOT_SQL,
+    DEFINITION_MISMATCH_SQL,
+    FORECAST_ACCURACY_SQL,
+)
+from loadlens.operators.quality import RESIDUAL_IDENTITY_SQL
+from loadlens.operators.reports import (
+    ERROR_BY_MONTH_SQL,
+    FORECAST_METRICS_SQL,
+    HOURLY_ERROR_PROFILE_SQL,
+    REVISION_SETTLE_TIME_SQL,
+    WEEKEND_EFFECT_SQL,
+    WORST_DAYS_SQL,
+)
+from loadlens.operators.resample import HOURLY_ALL_SERIES_SQL, LOAD_HOURLY_SQL
+from loadlens.operators.versions import LATEST_VERSION_SQL, LOAD_REVISIONS_SQL, STAGED_LOAD_SQL, VERSION_HISTORY_SQL
+from loadlens.plans.jobs import LANDING_BACKLOG_SQL, LOCAL_CALENDAR_SQL
+
+ORACLES: dict[str, str] = {
+    "staged_load": STAGED_LOAD_SQL,
+    "latest_version": LATEST_VERSION_SQL,
+    "version_history": VERSION_HISTORY_SQL,
+    "load_revisions": LOAD_REVISIONS_SQL,
+    "load_hourly": LOAD_HOURLY_SQL,
+    "hourly_all_series": HOURLY_ALL_SERIES_SQL,
+    "forecast_accuracy": FORECAST_ACCURACY_SQL,
+    "actual_forecast_wide": ACTUAL_FORECAST_WIDE_SQL,
+    "definition_mismatch": DEFINITION_MISMATCH_SQL,
+    "component_pivot": COMPONENT_PIVOT_SQL,
+    "residual_identity_check": RESIDUAL_IDENTITY_SQL,
+    "series_bounds": SERIES_BOUNDS_SQL,
+    "hour_spine": HOUR_SPINE_SQL,
+    "missing_hours": MISSING_HOURS_SQL,
+    "coverage_by_day": COVERAGE_BY_DAY_SQL,
+    "ingest_profile": INGEST_PROFILE_SQL,
+    "series_catalog": SERIES_CATALOG_SQL,
+    "forecast_metrics": FORECAST_METRICS_SQL,
+    "hourly_error_profile": HOURLY_ERROR_PROFILE_SQL,
+    "error_by_month": ERROR_BY_MONTH_SQL,
+    "weekend_effect": WEEKEND_EFFECT_SQL,
+    "worst_days": WORST_DAYS_SQL,
+    "revision_settle_time": REVISION_SETTLE_TIME_SQL,
+    "local_calendar": LOCAL_CALENDAR_SQL,
+    "landing_backlog": LANDING_BACKLOG_SQL,
+}

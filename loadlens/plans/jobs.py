@@ -17,7 +17,7 @@ from loadlens.plans import ingest, marts
 from loadlens.session import fresh_dir, use_utc
 from loadlens.sources import landing
 from loadlens.sources.raw import read_raw
-from loadlens.functions.timecols import calendar_columns, hour_floor
+from loadlens.functions.timecols import calendar_columns, calendar_sql, hour_floor
 
 
 # ---------------------------------------------------------------- inputs
@@ -389,3 +389,21 @@ def raw_append(spark: SparkSession, data_dir: str, raw_path: str) -> DataFrame:
     return ingest.raw_append(spark, landed(spark, data_dir), raw_path)
 
 
+
+
+# Reference SQL (DuckDB, session zone UTC) of the calendar job above.
+LOCAL_CALENDAR_SQL = f"""
+WITH b AS (SELECT date_trunc('hour', min(ts_utc)) AS h0, date_trunc('hour', max(ts_utc)) AS h1
+           FROM observations WHERE series_id = 'load'),
+s AS (SELECT unnest(generate_series(h0, h1, INTERVAL 1 HOUR)) AS hour_utc FROM b WHERE h0 IS NOT NULL)
+SELECT hour_utc, {calendar_sql('hour_utc')} FROM s
+"""
+
+LANDING_BACKLOG_SQL = """
+WITH landed AS (SELECT * FROM actual_payloads UNION ALL SELECT * FROM forecast_payloads),
+f AS (SELECT country, source, url, fetched_at, count(*) AS copies FROM landed GROUP BY 1, 2, 3, 4),
+o AS (SELECT country, source, ingested_at, count(*) AS n FROM observations GROUP BY 1, 2, 3)
+SELECT f.country, f.source, f.url, f.fetched_at, o.n IS NOT NULL AS loaded, f.copies,
+       coalesce(o.n, 0) AS rows_in_table
+FROM f LEFT JOIN o ON f.country = o.country AND f.source = o.source AND f.fetched_at = o.ingested_at
+"""
