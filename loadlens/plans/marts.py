@@ -108,6 +108,39 @@ def _swap_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str,
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def merge_newest(
+    spark: SparkSession,
+    table_path: str,
+    rows: DataFrame,
+    key: list[str],
+    columns: list[str],
+    time_column: str,
+    cluster_by: list[str],
+    staging_path: str,
+) -> list:
+    """Merge rows into a table holding the newest row per key; returns the UTC dates rewritten.
+
+    Only date partitions holding a key of `rows` are read and rewritten. The
+    merge is a maximum, so it is order-free and merging the same rows again
+    changes nothing.
+    """
+    rows = rows.select(*columns).persist()
+    dates = _touched_dates(rows, time_column)
+    if dates:
+        merged = rows
+        if path_exists(spark, table_path):
+            stored = spark.read.parquet(table_path).where(F.col(DATE_PARTITION).isin(dates)).select(*columns)
+            merged = stored.unionByName(rows)
+        _swap_partitions(spark, pick_newest(merged, key), table_path, staging_path, time_column, cluster_by)
+    rows.unpersist()
+    return dates
+
+
 def staged_upsert(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str) -> DataFrame:
     """Merge a batch of raw rows into the stored current-load table; return the table afterwards.
 
