@@ -37,10 +37,10 @@ def fetch_fields_present() -> Column:
 
 def expected_rows(landed: DataFrame) -> DataFrame:
     """Adds `_rows`, the number of raw rows the landed row flattens to (no explode needed)."""
-    data = F.from_json("body", landing.BODY_SCHEMA)["data"]
+    data = F.col("doc")["data"]
     usable = F.filter(data, landing._record_ok)
     n = F.aggregate(usable, F.lit(0).cast("bigint"), lambda acc, r: acc + F.size(r["values"]).cast("bigint"))
-    return landed.withColumn("_rows", F.coalesce(n, F.lit(0).cast("bigint")))
+    return landing.parse_body(landed).withColumn("_rows", F.coalesce(n, F.lit(0).cast("bigint"))).drop("doc")
 
 
 def pending_fetches(landed: DataFrame, raw: DataFrame) -> DataFrame:

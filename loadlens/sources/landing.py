@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loadlens.config import (
     ACTUAL_SOURCE,
@@ -26,9 +27,16 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(path)
 
 
+CORRUPT = "_corrupt_body"
+_PARSE_SCHEMA = StructType(BODY_SCHEMA.fields + [StructField(CORRUPT, StringType())])
+
+
 def parse_body(landed: DataFrame) -> DataFrame:
-    """Adds `doc`, the parsed body; null when the body is not a JSON object."""
-    return landed.withColumn("doc", F.from_json("body", BODY_SCHEMA))
+    """Adds `doc`, the parsed body; null when the body is not JSON (one parse per body)."""
+    parsed = F.from_json("body", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    return landed.withColumn("_parsed", parsed).withColumn(
+        "doc", F.when(F.col("_parsed").isNotNull() & F.col("_parsed")[CORRUPT].isNull(), F.col("_parsed"))
+    ).drop("_parsed")
 
 
 def body_digest(body: str | Column = "body") -> Column:
