@@ -141,8 +141,8 @@ LEAKY_FEATURE = "lag_1d"
 RESULT_COLUMNS = FEATURE_COLUMNS + ["month_start", "model_mw"]
 
 # Boosted-tree settings of the load model: 400 trees, learning rate 0.05,
-# at most 31 leaves (depth 5 in a level-wise learner), seed 42.
+# at most 31 leaves (depth 4 in a level-wise learner: at most 16), seed 42.
 GBT_TREES = 400
 GBT_LEARNING_RATE = 0.05
-GBT_MAX_DEPTH = 5
+GBT_MAX_DEPTH = 4
 GBT_SEED = 42

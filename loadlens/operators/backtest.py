@@ -105,7 +105,7 @@ def linear_walk_forward(features: DataFrame, months: DataFrame, min_train: int =
 
 
 def gbt_learner(trees: int = GBT_TREES, seed: int = GBT_SEED) -> GBTRegressor:
-    """Boosted regression trees with squared loss: rate 0.05, depth 5 (at most 32 leaves)."""
+    """Boosted regression trees with squared loss: rate 0.05, depth 4 (at most 16 leaves)."""
     return GBTRegressor(
         featuresCol="_vec",
         labelCol="label",
