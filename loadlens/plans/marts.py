@@ -29,12 +29,13 @@ DATE_PARTITION = "date_utc"
 def write_table(df: DataFrame, path: str, time_column: str | None, cluster_by: list[str], mode: str = "overwrite") -> None:
     """Write a mart as Parquet, partitioned by the UTC date of `time_column` when given.
 
-    Rows are sorted by the clustering columns inside each file so that key
+    Rows are rebalanced by date (small dates packed together, large ones
+    split) and sorted by the clustering columns inside each file so that key
     filters skip row groups.
     """
     writer_df = df
     if time_column is not None:
-        writer_df = df.withColumn(DATE_PARTITION, F.to_date(time_column)).repartition(DATE_PARTITION)
+        writer_df = df.withColumn(DATE_PARTITION, F.to_date(time_column)).hint("rebalance", DATE_PARTITION)
         writer_df = writer_df.sortWithinPartitions(DATE_PARTITION, *cluster_by, time_column)
         writer_df.write.mode(mode).partitionBy(DATE_PARTITION).parquet(path)
     else:
@@ -99,7 +100,7 @@ def _swap_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str,
     write_table(new_rows, staging_path, time_column, cluster_by)
     staged = spark.read.parquet(staging_path)
     (
-        staged.repartition(DATE_PARTITION)
+        staged.hint("rebalance", DATE_PARTITION)
         .sortWithinPartitions(DATE_PARTITION, *cluster_by, time_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -38,12 +38,14 @@ def missing_required(rows: DataFrame) -> DataFrame:
 def append(rows: DataFrame, path: str) -> None:
     """Append rows to the raw table at `path`, creating it with the fixed schema if absent.
 
-    Rows are conformed to the schema, clustered by UTC date so each task writes
-    few partition folders, and sorted by area and series inside each file.
+    Rows are conformed to the schema and rebalanced by UTC date: adaptive
+    execution packs small dates into one task and splits a large date over
+    several, so each task writes few, well-sized files. Inside each file rows
+    are sorted by area and series.
     """
     out = conform(rows).withColumn(PARTITION_COLUMN, F.to_date("ts_utc"))
     (
-        out.repartition(PARTITION_COLUMN, "country")
+        out.hint("rebalance", PARTITION_COLUMN)
         .sortWithinPartitions(PARTITION_COLUMN, "country", "series_id", "ts_utc")
         .write.mode("append")
         .partitionBy(PARTITION_COLUMN)
