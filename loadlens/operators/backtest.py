@@ -26,6 +26,15 @@ from loadlens.config import (
 from loadlens.operators.features import model_features
 
 
+# Fold and area tables have one row per area and month; above this many rows they join by shuffle.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`small` marked for broadcast only when it has at most `max_rows` rows; otherwise unchanged."""
+    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
+
+
 def with_month(features: DataFrame) -> DataFrame:
     return features.withColumn("month_start", F.trunc("date_local", "month"))
 
@@ -47,17 +56,18 @@ def fold_months(months: DataFrame, min_train: int = MIN_TRAIN_MONTHS) -> DataFra
 def test_rows(features: DataFrame, months: DataFrame, min_train: int = MIN_TRAIN_MONTHS) -> DataFrame:
     """Feature rows of test months, with month_start. The month table is one row per area-month."""
     folds = fold_months(months, min_train).withColumnRenamed("fold_month", "month_start")
-    return with_month(features).join(F.broadcast(folds), ["country", "month_start"], "left_semi")
+    return with_month(features).join(bounded_broadcast(folds), ["country", "month_start"], "left_semi")
 
 
 def walk_forward_folds(features: DataFrame, months: DataFrame, min_train: int = MIN_TRAIN_MONTHS) -> DataFrame:
     """One row per (country, fold_month, role, hour_utc): each fold's test rows and all earlier rows.
 
-    The fold table has one row per area and test month, so it is broadcast and
-    the feature rows never move; the output itself grows with folds x history.
+    The fold table has one row per area and test month; when it is under the
+    broadcast limit the feature rows never move. The output itself grows with
+    folds x history.
     """
     rows = with_month(features).select("country", "month_start", "hour_utc")
-    folds = F.broadcast(fold_months(months, min_train))
+    folds = bounded_broadcast(fold_months(months, min_train))
     joined = rows.join(folds, (rows.country == folds.country) & (rows.month_start <= folds.fold_month), "inner")
     return joined.select(
         rows.country,
@@ -164,7 +174,7 @@ def walk_forward_backtest(
     parts = []
     for fold in fold_list:
         areas = folds.where(F.col("fold_month") == F.lit(fold)).select("country")
-        scoped = fm.join(F.broadcast(areas), "country", "left_semi")
+        scoped = fm.join(bounded_broadcast(areas), "country", "left_semi")
         train = scoped.where(F.col("month_start") < F.lit(fold))
         test = scoped.where(F.col("month_start") == F.lit(fold))
         parts.append(fit_and_predict(train, test, allow_leakage, trees).select(*RESULT_COLUMNS))
