@@ -139,3 +139,8 @@ def inside_document(first: np.ndarray, size: int) -> np.ndarray:
         # A boundary between words at-1 and at makes the windows that straddle it invalid.
         valid[at[(at >= 0) & (at < len(valid))]] = False
     return valid
+
+
+def sequence_hashes(word_hashes: np.ndarray, first: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hash of all words of each of the given documents."""
+    return mix(_range_sums(word_hashes, first[rows], first[rows + 1], _WORD_BASE))
