@@ -212,8 +212,9 @@ def find_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 75)
 
     stars = save(stars, "stars")
     wanted = stars.select("doc_id").union(stars.select("hub")).distinct()
+    # The wanted documents grow with the corpus, so the plan is a merge join at every size.
     suspects = save(
-        texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(heads.select("doc_id", "n_shingles"), "doc_id"), "suspects"
+        texts.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(heads.select("doc_id", "n_shingles"), "doc_id"), "suspects"
     )
     judged = save(
         confirm_pairs(stars.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), suspects, shingle_words, percent), "judged"
