@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadlens.llm.logistic import fit_logistic, population_weights, sigmoid
 from loadlens.llm.sampling import in_fold, text_column, training_texts
 from loadlens.llm.tables import read_documents
-from loadlens.llm.words import chunks, find_words
+from loadlens.llm.words import chunks, find_words, pieces
 
 # Shares of the training lines below each bin limit; junk is rare and extreme, so the bins are finer at the top.
 LIMITS = (0.1, 0.3, 0.6, 0.8, 0.9, 0.95, 0.98)
@@ -216,7 +216,6 @@ def drop_low_quality(documents: DataFrame, labels: DataFrame, least: float = 0.3
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
-        parts = chunks(pa.record_batch({"text": texts}))
-        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(part.column("text")) for part in parts)]))
+        return pa.array(np.concatenate([np.zeros(0), *map(shared.value.score, pieces(texts))]))
 
     return documents.where(quality(F.col("text").cast("string")) >= least)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loadlens.llm.logistic import fit_logistic, population_weights, sigmoid
 from loadlens.llm.sampling import in_fold, text_column, training_texts
 from loadlens.llm.tables import read_documents
-from loadlens.llm.words import ALNUM, chunks, find_words, mix
+from loadlens.llm.words import ALNUM, chunks, find_words, mix, pieces
 
 # Counts up to this one are left to the shared backoff.
 DISCOUNT = 4.0
@@ -70,26 +70,42 @@ class ToxicityModel:
         return sigmoid(self.compare(column) @ self.scale[:2] + self.scale[2])
 
 
+def _preceding(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All words, and how many different words precede each in ordinary and in toxic texts (rows)."""
+    pairs: list[list[np.ndarray]] = [[], []]
+    row = 0
+    for part in pieces(texts):
+        words = find_words(part, ALNUM, lower=True)
+        hashes = words.hashes()
+        before = np.append(np.uint64(0), hashes)[: len(hashes)]
+        before[words.first[:-1][words.counts > 0]] = 0
+        side = toxic[row : row + len(part)][words.document_of_word()]
+        row += len(part)
+        for label in (0, 1):
+            own = hashes[side == label]
+            _, once = np.unique(mix(own + mix(before[side == label])), return_index=True)
+            pairs[label].append(np.stack([own[once], before[side == label][once]]))
+    distinct = []
+    for found in pairs:
+        word, previous = np.concatenate(found, axis=1)
+        _, once = np.unique(mix(word + mix(previous)), return_index=True)
+        distinct.append(word[once])
+    names = np.unique(np.concatenate(distinct))
+    return names, np.stack([np.bincount(np.searchsorted(names, d), minlength=len(names)) for d in distinct]).astype(float)
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     """Count both classes, and calibrate the ratios on the same texts. Without texts, every score is 0.5."""
     if not len(toxic):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(3))
-    words = find_words(texts, ALNUM, lower=True)
-    hashes = words.hashes()
-    before = np.append(np.uint64(0), hashes)[: len(hashes)]
-    before[words.first[:-1][words.counts > 0]] = 0
-    side = toxic.astype(bool)[words.document_of_word()]
-    # Each word once for each word that precedes it.
-    distinct = [np.unique(np.stack([hashes[side == c], before[side == c]]), axis=1)[0] for c in (False, True)]
-    names = np.unique(hashes)
-    counts = np.stack([np.bincount(np.searchsorted(names, d), minlength=len(names)) for d in distinct]).astype(float)
+    names, counts = _preceding(texts, toxic)
     totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
     kept = np.maximum(counts - _equal_backoff(counts, DISCOUNT), 0) / totals
     shared = counts.sum(axis=0) / max(counts.sum(), 1) * (1 - kept.sum(axis=1).min())
     ratios = np.log((kept[1] + shared) / (kept[0] + shared))
     telling = ratios != 0
     model = ToxicityModel(names[telling], ratios[telling], np.zeros(3))
-    model.scale = fit_logistic(model.compare(texts), toxic, weights)
+    model.scale = fit_logistic(np.concatenate([model.compare(part) for part in pieces(texts)]), toxic, weights)
     return model
 
 

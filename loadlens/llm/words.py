@@ -95,6 +95,12 @@ def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         at = upto
 
 
+def pieces(column: pa.Array) -> Iterator[pa.Array]:
+    """Cut a text column as `chunks` cuts a batch."""
+    for chunk in chunks(pa.record_batch({"text": column})):
+        yield chunk.column("text")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its rows; a null row is empty."""
     if column.null_count:
