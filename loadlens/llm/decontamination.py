@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm.tables import read_documents, save
-from loadlens.llm.words import ALNUM, chunks, find_words, shingle_hashes
+from loadlens.llm.words import ALNUM, chunks, find_words, pieces, shingle_hashes
 
 SHINGLE_WORDS = 3
 BLOCK_WINDOWS = 500_000
@@ -168,6 +168,25 @@ def _lists(rows: np.ndarray, values: np.ndarray, length: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(length + 1)).astype(np.int32), pa.array(values))
 
 
+def _index_benchmark(texts: DataFrame, benchmark: DataFrame, window_words: int) -> list:
+    """Broadcast indexes of all windows of the benchmark, at most about BLOCK_WINDOWS in each."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    windows = items.where("item_id is not null").mapInArrow(_item_windows(window_words), "item_id long, words array<long>").distinct()
+    windows = save(windows, "item-windows")
+    blocks = -(-windows.count() // BLOCK_WINDOWS)
+    context = texts.sparkSession.sparkContext
+    indexes = []
+    for number in range(blocks):
+        rows = windows.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number).toPandas()
+        if len(rows):
+            block = WindowIndex(rows["item_id"].to_numpy(), rows["words"].tolist())
+            counted = texts.mapInArrow(_count_shingles(context.broadcast(block)), "shingle long, times long")
+            counts = counted.groupBy("shingle").agg(F.sum("times").alias("times")).toPandas().astype("int64")
+            block.file_by_rarest(counts["shingle"].to_numpy().view(np.uint64), counts["times"].to_numpy())
+            indexes.append(context.broadcast(block))
+    return indexes
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Where documents repeat passages of benchmark items.
 
@@ -180,30 +199,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     occurrence of a window) and items (ids of the items with such a window).
     """
     texts = read_documents(documents)
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null")
-    windows = save(items.mapInArrow(_item_windows(window_words), "item_id long, words array<long>").distinct(), "item-windows")
-    blocks = -(-windows.count() // BLOCK_WINDOWS)
-    context = documents.sparkSession.sparkContext
-    found = []
-    for number in range(blocks):
-        rows = windows.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number).toPandas()
-        if not len(rows):
-            continue
-        block = WindowIndex(rows["item_id"].to_numpy(), rows["words"].tolist())
-        counts = (
-            texts.mapInArrow(_count_shingles(context.broadcast(block)), "shingle long, times long")
-            .groupBy("shingle").agg(F.sum("times").alias("times")).toPandas()
-        )
-        block.file_by_rarest(counts["shingle"].to_numpy().astype(np.int64).view(np.uint64), counts["times"].to_numpy().astype(np.int64))
-        found.append(texts.mapInArrow(_match(context.broadcast(block)), "doc_id long, n_words long, hits array<long>, items array<long>"))
+    result = "doc_id long, n_words long, hits array<long>, items array<long>"
+    found = [texts.mapInArrow(_match(block), result) for block in _index_benchmark(texts, benchmark, window_words)]
     if not found:
-        return texts.mapInArrow(_match_nothing, "doc_id long, n_words long, hits array<long>, items array<long>")
+        return texts.mapInArrow(_match_nothing, result)
     if len(found) == 1:
         return found[0]
     merged = found[0]
     for more in found[1:]:
         merged = merged.union(more)
-    # Each block reports every document once, so equal rows of the input stay apart only by their number.
+    # Each block reports every document. Rows that share a doc_id are merged here.
     return merged.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
@@ -235,7 +240,23 @@ def contamination_report(spark, data_dir: str) -> DataFrame:
     )
 
 
+def _clean(index):
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        marks = [np.zeros(0, dtype=bool)]
+        for part in pieces(texts):
+            words = find_words(part, ALNUM, lower=True)
+            start, _ = index.value.find(words.hashes(), words.first)
+            mark = np.ones(len(part), dtype=bool)
+            mark[words.document_of_word()[start]] = False
+            marks.append(mark)
+        return pa.array(np.concatenate(marks))
+
+    return clean(F.col("text").cast("string"))
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The documents that repeat no benchmark passage, with all their columns."""
-    hit = find_contamination(documents, benchmark, window_words).where(F.size("hits") > 0).select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti")
+    """The documents that repeat no benchmark passage, with all their columns. They are filtered where they are, without a join."""
+    for index in _index_benchmark(read_documents(documents), benchmark, window_words):
+        documents = documents.where(_clean(index))
+    return documents

@@ -131,7 +131,7 @@ def _place(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "copy", "doc_id")
 
 
-def plan_mix(sizes: DataFrame, sources: DataFrame, shards: int = 16, block_words: int = 100_000, max_repeats: int = 2, seed: int = 0) -> DataFrame:
+def plan_mix(sizes: DataFrame, sources: DataFrame, shards: int, block_words: int, max_repeats: int, seed: int) -> DataFrame:
     """Which blocks the mix takes, and which shard takes each.
 
     `sizes` has doc_id, source and size, `sources` what `source_targets` returns. Returns source_no,
@@ -203,7 +203,16 @@ def word_sizes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "source", words.alias("size"))
 
 
-def mix_sources(documents: DataFrame, weights=WEIGHTS, total_share: float = 1.5, max_repeats: int = 2, shards: int = 16, block_words: int = 100_000, seed: int = 0, sizes: DataFrame | None = None) -> DataFrame:
+def mix_sources(
+    documents: DataFrame,
+    weights=WEIGHTS,
+    total_share: float = 1.5,
+    max_repeats: int = 2,
+    shard_words: int = 20_000_000,
+    block_words: int = 100_000,
+    seed: int = 0,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Add to each document the shards that take it: `shards`, one entry per copy in the mix, empty if none.
 
     Equal input gives an equal mix, however it is partitioned. Rows that share a doc_id go the same way. A null
@@ -212,6 +221,8 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, total_share: float = 1.5,
     """
     sizes = save(word_sizes(documents), "sizes") if sizes is None else sizes
     sources = save(source_targets(sizes, weights, total_share, max_repeats), "sources")
+    # The number of shards follows from the mix, so a shard has the same size whatever the corpus.
+    shards = max(1, round((sources.agg(F.sum("target")).first()[0] or 0) / shard_words))
     plan = save(plan_mix(sizes, sources, shards, block_words, max_repeats, seed), "mix-plan")
     columns = [c for c in documents.columns if c.lower() != "shards"]
     row = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"), "doc_id", "source")

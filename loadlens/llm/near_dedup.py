@@ -261,4 +261,4 @@ def near_duplicates(spark, data_dir: str) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """The documents that represent their group, with all their columns."""
     kept = find_groups(documents, shingle_words, percent).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    return documents.join(kept.hint("merge"), "doc_id", "left_semi")
