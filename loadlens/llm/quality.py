@@ -150,7 +150,12 @@ def fit(texts: pa.Array, good: np.ndarray, weights: np.ndarray, rounds: int = 15
 
     Gradient steps with momentum on the log-likelihood of the line labels.
     """
-    lines = read_lines(texts)
+    parts = [read_lines(part) for part in pieces(texts)] or [read_lines(texts)]
+    lines = Lines(
+        np.concatenate([part.looks for part in parts]),
+        np.concatenate([part.lengths for part in parts]),
+        np.append(0, np.cumsum(np.concatenate([np.diff(part.first) for part in parts]))),
+    )
     looks = lines.looks.shape[1]
     edges = np.stack([np.quantile(lines.looks[:, i], LIMITS) if len(lines.looks) else np.zeros(BINS - 1) for i in range(looks)])
     model = QualityModel(edges, np.zeros(3 * looks * (BINS + 1)), np.zeros((2, 2)), np.array([1.0, 0.0]))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.words import chunks, find_words, inside_document, shingle_hashes
+from loadlens.llm.words import chunks, find_words, inside_document, mix, shingle_hashes
 from loadlens.llm.tables import read_documents
 
 LANDMARK_WORDS = 5
@@ -125,8 +125,10 @@ def _suffixes(min_words: int):
                 ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)
                 starts = at - words.first[rows]
                 order = np.lexsort((starts, ids[rows], windows))
+                new = np.append(True, windows[order[1:]] != windows[order[:-1]])
+                earliest = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
                 repeat = np.zeros(len(at), dtype=bool)
-                repeat[order[1:]] = windows[order[1:]] == windows[order[:-1]]
+                repeat[order] = (ids[rows[order]] != ids[rows[earliest]]) | (starts[order] != starts[earliest])
                 large = (keys & np.uint64(1)).astype(bool) & ~repeat
                 keys = np.where(large, windows, keys)
                 # Settled runs get a key of their own kind, so a run never mixes the two.
@@ -156,7 +158,7 @@ def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows arrive by prefix, document and start. Between batches only the distinct windows of the
     group that is still open are kept.
     """
-    open_prefix, seen = None, np.zeros(0, np.uint64)
+    open_prefix, seen, places = None, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -167,19 +169,23 @@ def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column = batch.column("windows")
         offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
         data = column.buffers()[2]
-        windows = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(np.uint64) if data else seen[:0]
+        windows = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(np.uint64)
         sizes = np.diff(offsets) // 8
         row = np.repeat(np.arange(len(prefix)), sizes)
         within = np.arange(len(windows)) - np.repeat((offsets[:-1] - offsets[0]) // 8, sizes)
-        order = np.argsort(windows, kind="stable")
-        repeat = np.zeros(len(windows), dtype=bool)
-        repeat[order[1:]] = windows[order[1:]] == windows[order[:-1]]
-        if open_prefix is not None and len(seen):
-            same = prefix[row] == open_prefix
-            repeat[same] |= np.isin(windows[same], seen)
-        last = np.unique(windows[prefix[row] == prefix[-1]])
-        seen = np.union1d(seen, last) if open_prefix == prefix[-1] else last
+        # Where each suffix stands; the first one to reach a node owns it.
+        place = mix(ids[row].astype(np.uint64)) + (starts[row] + within).astype(np.uint64)
+        nodes, first, node = np.unique(windows, return_index=True, return_inverse=True)
+        owner = place[first]
+        _, old, known = np.intersect1d(nodes, seen, assume_unique=True, return_indices=True)
+        owner[old] = places[known]
+        repeat = place != owner[node]
+        if prefix[-1] != open_prefix:
+            seen, places = seen[:0], places[:0]
         open_prefix = prefix[-1]
+        last = np.unique(node[prefix[row] == open_prefix])
+        rest = ~np.isin(seen, nodes[last])
+        seen, places = np.append(seen[rest], nodes[last]), np.append(places[rest], owner[last])
 
         row, within = row[repeat], within[repeat]
         begin = _runs(row, within, row)
