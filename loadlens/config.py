@@ -64,7 +64,6 @@ RAW_SCHEMA = StructType(
     ]
 )
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
-RAW_REQUIRED = ["country", "ts_utc", "series_id", "source", "ingested_at"]
 
 # A landed response: one row per fetch.
 LANDING_SCHEMA = StructType(

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from loadlens.config import LOCAL_ZONE
 
-# ISO-8601 date-time with a numeric offset or `Z`, as the feeds send it.
+# ISO-8601 date-time with a numeric offset or `Z`, as the feeds usually send it.
 ISO_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# Every other way to write one: seconds and their fraction may be absent, and so may the colon of the offset.
+ISO_PARTS = r"^(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d)(?::(\d\d)(?:[.,](\d{1,9}))?)?(?:([Zz])|([+-]\d\d)(?::?(\d\d))?)$"
 
 
 def col_(c: str | Column) -> Column:
@@ -62,19 +64,31 @@ def pipe_key(*parts: Column) -> Column:
 
 def parse_iso_instant(text: str | Column) -> Column:
     """The instant an ISO date-time text with offset or Z denotes; null if it does not parse."""
-    return F.try_to_timestamp(col_(text), F.lit(ISO_OFFSET_FORMAT))
+    t = col_(text)
+
+    def part(i: int, absent: str) -> Column:
+        found = F.regexp_extract(t, ISO_PARTS, i)
+        return F.when(found == "", F.lit(absent)).otherwise(found)
+
+    rewritten = F.concat(
+        part(1, ""), F.lit("T"), part(2, ""), F.lit(":"), part(3, "00"), F.lit("."), part(4, "0"), part(6, "+00"), F.lit(":"), part(7, "00")
+    )
+    return F.coalesce(
+        F.try_to_timestamp(t, F.lit(ISO_OFFSET_FORMAT)), F.when(t.rlike(ISO_PARTS), rewritten.try_cast("timestamp"))
+    )
 
 
 def iso_offset_minutes(text: str | Column) -> Column:
     """The UTC offset written in an ISO text, in minutes; 0 for Z; null if it does not parse."""
     t = col_(text)
-    sign = F.when(F.regexp_extract(t, r"([+-])\d\d:\d\d$", 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hh = F.regexp_extract(t, r"[+-](\d\d):\d\d$", 1).cast("bigint")
-    mm = F.regexp_extract(t, r"[+-]\d\d:(\d\d)$", 1).cast("bigint")
-    return (
-        F.when(parse_iso_instant(t).isNull(), F.lit(None).cast("bigint"))
-        .when(t.endswith("Z"), F.lit(0).cast("bigint"))
-        .otherwise(sign * (hh * 60 + mm))
+    hours = F.regexp_extract(t, ISO_PARTS, 6)
+    minutes = F.regexp_extract(t, ISO_PARTS, 7)
+    sign = F.when(hours.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    return F.when(
+        parse_iso_instant(t).isNotNull(),
+        F.when(hours == "", F.lit(0).cast("bigint")).otherwise(
+            sign * (F.abs(hours.cast("bigint")) * 60 + F.when(minutes == "", F.lit(0)).otherwise(minutes.cast("bigint")))
+        ),
     )
 
 

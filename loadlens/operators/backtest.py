@@ -26,15 +26,6 @@ from loadlens.config import (
 from loadlens.operators.features import model_features
 
 
-# Fold and area tables have one row per area and month; above this many rows they join by shuffle.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`small` marked for broadcast only when it has at most `max_rows` rows; otherwise unchanged."""
-    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
-
-
 def with_month(features: DataFrame) -> DataFrame:
     return features.withColumn("month_start", F.trunc("date_local", "month"))
 
@@ -56,18 +47,16 @@ def fold_months(months: DataFrame, min_train: int = MIN_TRAIN_MONTHS) -> DataFra
 def test_rows(features: DataFrame, months: DataFrame, min_train: int = MIN_TRAIN_MONTHS) -> DataFrame:
     """Feature rows of test months, with month_start. The month table is one row per area-month."""
     folds = fold_months(months, min_train).withColumnRenamed("fold_month", "month_start")
-    return with_month(features).join(bounded_broadcast(folds), ["country", "month_start"], "left_semi")
+    return with_month(features).join(folds, ["country", "month_start"], "left_semi")
 
 
 def walk_forward_folds(features: DataFrame, months: DataFrame, min_train: int = MIN_TRAIN_MONTHS) -> DataFrame:
     """One row per (country, fold_month, role, hour_utc): each fold's test rows and all earlier rows.
 
-    The fold table has one row per area and test month; when it is under the
-    broadcast limit the feature rows never move. The output itself grows with
-    folds x history.
+    The output itself grows with folds x history, so nothing else builds on it.
     """
     rows = with_month(features).select("country", "month_start", "hour_utc")
-    folds = bounded_broadcast(fold_months(months, min_train))
+    folds = fold_months(months, min_train)
     joined = rows.join(folds, (rows.country == folds.country) & (rows.month_start <= folds.fold_month), "inner")
     return joined.select(
         rows.country,
@@ -82,13 +71,19 @@ def linear_walk_forward(features: DataFrame, months: DataFrame, min_train: int =
 
     Sums of x, y, x^2 and xy are taken per month and accumulated over earlier
     months with a window over the small month table, then applied to test rows.
+    Sums are taken from the least x and y of the key, so a nearly constant load keeps its digits. There is no
+    prediction below two rows or where all earlier x are equal.
     """
     key = ["country", "hour_of_day_local"]
     fm = with_month(features)
     fit_rows = fm.where(F.col("actual_mw").isNotNull() & F.col("lag_7d").isNotNull())
-    x, y = F.col("lag_7d"), F.col("actual_mw")
-    monthly = fit_rows.groupBy(*key, "month_start").agg(
+    whole = Window.partitionBy(*key)
+    fit_rows = fit_rows.withColumn("x0", F.min("lag_7d").over(whole)).withColumn("y0", F.min("actual_mw").over(whole))
+    x, y = F.col("lag_7d") - F.col("x0"), F.col("actual_mw") - F.col("y0")
+    monthly = fit_rows.groupBy(*key, "month_start", "x0", "y0").agg(
         F.count(F.lit(1)).alias("n"),
+        F.min("lag_7d").alias("least"),
+        F.max("lag_7d").alias("most"),
         F.sum(x).alias("sx"),
         F.sum(y).alias("sy"),
         F.sum(x * x).alias("sxx"),
@@ -103,14 +98,18 @@ def linear_walk_forward(features: DataFrame, months: DataFrame, min_train: int =
     acc = stats.select(
         *key, "month_start", "month_index",
         *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ["n", "sx", "sy", "sxx", "sxy"]],
+        F.min("least").over(earlier).alias("least"),
+        F.max("most").over(earlier).alias("most"),
+        F.max("x0").over(earlier).alias("x0"),
+        F.max("y0").over(earlier).alias("y0"),
     ).where(F.col("month_index") >= min_train)
     n, sx, sy, sxx, sxy = (F.col(c) for c in ["n", "sx", "sy", "sxx", "sxy"])
     var = n * sxx - sx * sx
-    slope = F.when((n >= 2) & (var > F.lit(1e-9) * n * sxx), (n * sxy - sx * sy) / var)
-    coefs = acc.select(*key, "month_start", slope.alias("_b"), ((sy - slope * sx) / n).alias("_a"))
+    slope = F.when((n >= 2) & (F.col("most") > F.col("least")), (n * sxy - sx * sy) / var)
+    coefs = acc.select(*key, "month_start", "x0", slope.alias("_b"), (F.col("y0") + (sy - slope * sx) / n).alias("_a"))
     tests = test_rows(features, months, min_train)
     return tests.join(coefs, [*key, "month_start"], "left").select(
-        *FEATURE_COLUMNS, "month_start", (F.col("_a") + F.col("_b") * F.col("lag_7d")).alias("model_mw")
+        *FEATURE_COLUMNS, "month_start", (F.col("_a") + F.col("_b") * (F.col("lag_7d") - F.col("x0"))).alias("model_mw")
     )
 
 
@@ -174,7 +173,7 @@ def walk_forward_backtest(
     parts = []
     for fold in fold_list:
         areas = folds.where(F.col("fold_month") == F.lit(fold)).select("country")
-        scoped = fm.join(bounded_broadcast(areas), "country", "left_semi")
+        scoped = fm.join(areas, "country", "left_semi")
         train = scoped.where(F.col("month_start") < F.lit(fold))
         test = scoped.where(F.col("month_start") == F.lit(fold))
         parts.append(fit_and_predict(train, test, allow_leakage, trees).select(*RESULT_COLUMNS))

@@ -1,15 +1,12 @@
 """Data-quality checks. Each check returns its violating rows; none means pass.
 
 A suite turns each check into pass, warn or error by a fixed severity: one
-failing row is enough to trigger it. Failure counts of the not-null checks on
-one table are computed in a single fused aggregate.
+failing row is enough to trigger it. Apart from uniqueness, the checks of a
+table are computed in one aggregate.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,17 +96,14 @@ def feed_freshness(raw: DataFrame, now: Column) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Check:
-    """One declared check: a name table.column.test, a severity and its violating rows."""
-
-    name: str
-    severity: str
-    failures: Callable[[], DataFrame]  # a one-row DataFrame with a `failures` column
+def _named(name: str, severity: str, failures: Column) -> Column:
+    return F.struct(F.lit(name).alias("check"), F.lit(severity).alias("severity"), failures.cast("bigint").alias("failures"))
 
 
-def _count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures"))
+def counted_check(name: str, severity: str, violations: DataFrame) -> DataFrame:
+    """One row for a check: check, severity and its number of violating rows."""
+    counted = violations.agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(F.inline(F.array(_named(name, severity, F.col("n")))))
 
 
 def table_checks(
@@ -119,27 +113,27 @@ def table_checks(
     not_null_error: list[str] = (),
     not_null_warn: list[str] = (),
     accepted: list[tuple[str, list, str]] = (),
-    extra: list[tuple[str, str, DataFrame]] = (),
-) -> list[tuple[str, str, DataFrame]]:
-    """The checks of one table as (name, severity, one-row failures DataFrame).
+) -> list[DataFrame]:
+    """The checks of one table, each a row of check, severity and failures.
 
-    All not-null checks of the table share one aggregate.
+    Checks of nulls and of accepted values share one aggregate, whose columns are turned into rows. A value outside its list counts once,
+    however many rows hold it.
     """
-    out: list[tuple[str, str, DataFrame]] = []
-    nn = [(c, ERROR) for c in not_null_error] + [(c, WARN) for c in not_null_warn]
-    for c in unique:
-        out.append((f"{table_name}.{c}.unique", ERROR, _count_rows(check_unique(df, c))))
-    if nn:
-        fused = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_nn{i}") for i, (c, _) in enumerate(nn)])
-        for i, (c, sev) in enumerate(nn):
-            out.append((f"{table_name}.{c}.not_null", sev, fused.select(F.col(f"_nn{i}").alias("failures"))))
-    for c, values, sev in accepted:
-        out.append((f"{table_name}.{c}.accepted", sev, _count_rows(check_accepted_values(df, c, values))))
-    out.extend(extra)
+    nulls = [(f"{table_name}.{c}.not_null", ERROR, F.count_if(F.col(c).isNull())) for c in not_null_error]
+    nulls += [(f"{table_name}.{c}.not_null", WARN, F.count_if(F.col(c).isNull())) for c in not_null_warn]
+    wrong = [
+        (f"{table_name}.{c}.accepted", severity, F.count_distinct(F.when(~F.col(c).isin(*values), F.col(c))))
+        for c, values, severity in accepted
+    ]
+    out = [counted_check(f"{table_name}.{c}.unique", ERROR, check_unique(df, c)) for c in unique]
+    if nulls or wrong:
+        totals = df.agg(*[failures.alias(f"_{i}") for i, (_, _, failures) in enumerate(nulls + wrong)])
+        rows = [_named(name, severity, F.col(f"_{i}")) for i, (name, severity, _) in enumerate(nulls + wrong)]
+        out.append(totals.select(F.explode(F.array(*rows)).alias("row")).select("row.*"))
     return out
 
 
-def staged_checks(staged: DataFrame) -> list[tuple[str, str, DataFrame]]:
+def staged_checks(staged: DataFrame) -> list[DataFrame]:
     return table_checks(
         "staged_load",
         staged,
@@ -150,18 +144,17 @@ def staged_checks(staged: DataFrame) -> list[tuple[str, str, DataFrame]]:
     )
 
 
-def hourly_checks(hourly: DataFrame) -> list[tuple[str, str, DataFrame]]:
+def hourly_checks(hourly: DataFrame) -> list[DataFrame]:
     return table_checks(
         "load_hourly",
         hourly,
         unique=["load_hour_key"],
         not_null_error=["load_hour_key", "hour_utc", "is_complete_hour"],
         not_null_warn=["load_mw"],
-        extra=[("load_hourly.hour_utc.missing_hours", WARN, _count_rows(missing_hours(hourly)))],
-    )
+    ) + [counted_check("load_hourly.hour_utc.missing_hours", WARN, missing_hours(hourly))]
 
 
-def accuracy_checks(accuracy: DataFrame) -> list[tuple[str, str, DataFrame]]:
+def accuracy_checks(accuracy: DataFrame) -> list[DataFrame]:
     return table_checks(
         "forecast_accuracy",
         accuracy,
@@ -170,21 +163,17 @@ def accuracy_checks(accuracy: DataFrame) -> list[tuple[str, str, DataFrame]]:
     )
 
 
-def raw_checks(raw: DataFrame) -> list[tuple[str, str, DataFrame]]:
-    return [("observations.value.residual_identity_check", WARN, _count_rows(residual_identity_check(raw)))]
+def raw_checks(raw: DataFrame) -> list[DataFrame]:
+    return [counted_check("observations.value.residual_identity_check", WARN, residual_identity_check(raw))]
 
 
-def suite_table(spark: SparkSession, checks: list[tuple[str, str, DataFrame]]) -> DataFrame:
+def suite_table(spark: SparkSession, checks: list[DataFrame]) -> DataFrame:
     """One row per check: check, severity, failures and status (pass, or the severity)."""
-    parts = [
-        f.select(F.lit(name).alias("check"), F.lit(sev).alias("severity"), F.col("failures").cast("bigint"))
-        for name, sev, f in checks
-    ]
-    if not parts:
+    if not checks:
         return spark.createDataFrame([], "check string, severity string, failures bigint, status string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = checks[0]
+    for more in checks[1:]:
+        out = out.unionByName(more)
     return out.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
     )

@@ -39,13 +39,15 @@ def expected_rows(landed: DataFrame) -> DataFrame:
     """Adds `_rows`, the number of raw rows the landed row flattens to (no explode needed)."""
     data = F.col("doc")["data"]
     usable = F.filter(data, landing._record_ok)
-    n = F.aggregate(usable, F.lit(0).cast("bigint"), lambda acc, r: acc + F.size(r["values"]).cast("bigint"))
+    n = F.aggregate(usable, F.lit(0).cast("bigint"), lambda acc, r: acc + F.size(landing.last_values(r["values"])).cast("bigint"))
     return landing.parse_body(landed).withColumn("_rows", F.coalesce(n, F.lit(0).cast("bigint"))).drop("doc")
 
 
 def pending_fetches(landed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Distinct landed fetches not yet in the raw table."""
-    loaded = rawtable.loaded_fetches(raw).select("country", "source", F.col("ingested_at").alias("fetched_at"))
+    """Distinct landed fetches not yet in the raw table. Only raw rows as old as the landed fetches are looked at."""
+    times = landed.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")).first()
+    same_time = raw.where(F.col("ingested_at").between(F.lit(times["first"]), F.lit(times["last"])))
+    loaded = rawtable.loaded_fetches(same_time).select("country", "source", F.col("ingested_at").alias("fetched_at"))
     return landed.dropDuplicates(FETCH_KEY).join(loaded, ["country", "source", "fetched_at"], "left_anti")
 
 

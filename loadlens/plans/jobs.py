@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.config import COMPONENT_SERIES, FEATURE_COLUMNS, RAW_COLUMNS, RESULT_COLUMNS
+from loadlens.config import COMPONENT_SERIES, FEATURE_COLUMNS, GBT_TREES, RAW_COLUMNS, RESULT_COLUMNS
 from loadlens.operators import backtest, catalog, features, gaps, pairing, quality, reports, resample, versions
 from loadlens.plans import ingest, marts
 from loadlens.session import fresh_dir, use_utc
@@ -144,7 +144,7 @@ def staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "staged_upsert")
     marts.write_table(versions.staged_load(raw), f"{base}/table", "ts_utc", ["country", "series_type"])
     batch = ingest.rows_to_append(landed(spark, data_dir), raw).checkpoint(eager=True)
-    return marts.staged_upsert(spark, f"{base}/table", batch, f"{base}/staging")
+    return marts.staged_upsert(spark, f"{base}/table", batch)
 
 
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "hourly_upsert")
     marts.write_table(resample.load_hourly(raw), f"{base}/table", "hour_utc", ["country", "series_type"])
     batch = ingest.rows_to_append(landed(spark, data_dir), raw).checkpoint(eager=True)
-    return marts.hourly_upsert(spark, f"{base}/table", raw, batch, f"{base}/staging")
+    return marts.hourly_upsert(spark, f"{base}/table", raw, batch)
 
 
 # ---------------------------------------------------------------- checks and coverage
@@ -263,28 +263,28 @@ def linear_walk_forward(spark: SparkSession, data_dir: str, min_train: int = bac
     return backtest.linear_walk_forward(ft, backtest.backtest_months(ft), min_train)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, allow_leakage: bool = False) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, allow_leakage: bool = False, trees: int = GBT_TREES) -> DataFrame:
     ft = checkpointed_features(spark, data_dir)
     months = backtest.backtest_months(ft).checkpoint(eager=True)
-    return backtest.walk_forward_backtest(ft, months, allow_leakage=allow_leakage)
+    return backtest.walk_forward_backtest(ft, months, allow_leakage=allow_leakage, trees=trees)
 
 
-def gbt_forecast(spark: SparkSession, data_dir: str, month=None) -> DataFrame:
+def gbt_forecast(spark: SparkSession, data_dir: str, month=None, trees: int = GBT_TREES) -> DataFrame:
     """One model over all areas, trained before `month` (default: the last month present) and applied to it."""
     ft = checkpointed_features(spark, data_dir)
     if month is None:
         month = backtest.with_month(ft).agg(F.max("month_start")).first()[0]
     if month is None:
         return ft.select("country", "hour_utc", "actual_mw", F.lit(None).cast("double").alias("model_mw")).where(F.lit(False))
-    return backtest.gbt_forecast(ft, month)
+    return backtest.gbt_forecast(ft, month, trees=trees)
 
 
-def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def leakage_ablation(spark: SparkSession, data_dir: str, trees: int = GBT_TREES) -> DataFrame:
     """Backtests without and with lag_1d, each scored after warm-up against the operator."""
     ft = checkpointed_features(spark, data_dir)
     months = backtest.backtest_months(ft).checkpoint(eager=True)
-    clean = backtest.walk_forward_backtest(ft, months, allow_leakage=False).checkpoint(eager=True)
-    leaky = backtest.walk_forward_backtest(ft, months, allow_leakage=True).checkpoint(eager=True)
+    clean = backtest.walk_forward_backtest(ft, months, allow_leakage=False, trees=trees).checkpoint(eager=True)
+    leaky = backtest.walk_forward_backtest(ft, months, allow_leakage=True, trees=trees).checkpoint(eager=True)
     return reports.leakage_ablation({"clean": clean, "leaky": leaky})
 
 
@@ -295,11 +295,11 @@ def save_results(results: DataFrame, path: str) -> DataFrame:
     return results.sparkSession.read.parquet(path).select(*RESULT_COLUMNS)
 
 
-def train_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_backtest(spark: SparkSession, data_dir: str, allow_leakage: bool = False, trees: int = GBT_TREES) -> DataFrame:
     """The modelling run: features, monthly boosted-tree refits, saved results and the report."""
     ft = checkpointed_features(spark, data_dir)
     months = backtest.backtest_months(ft).checkpoint(eager=True)
-    results = backtest.walk_forward_backtest(ft, months)
+    results = backtest.walk_forward_backtest(ft, months, allow_leakage=allow_leakage, trees=trees)
     saved = save_results(results, fresh_dir(spark, "backtest_results"))
     return reports.backtest_report(saved.withColumn("date_local", F.to_date("date_local")))
 

@@ -22,6 +22,8 @@ from loadlens.operators.pairing import forecast_accuracy
 from loadlens.operators.resample import hourly_rollup, load_hourly
 from loadlens.operators.versions import LOAD_KEY, _staged_projection, load_versions, load_revisions, pick_newest, staged_load
 from loadlens.functions.timecols import hour_floor
+from loadlens.session import fresh_dir
+from loadlens.sources.raw import on_dates
 
 DATE_PARTITION = "date_utc"
 
@@ -39,14 +41,15 @@ def write_table(df: DataFrame, path: str, time_column: str | None, cluster_by: l
         writer_df = writer_df.sortWithinPartitions(DATE_PARTITION, *cluster_by, time_column)
         writer_df.write.mode(mode).partitionBy(DATE_PARTITION).parquet(path)
     else:
-        writer_df.repartition(*cluster_by).sortWithinPartitions(*cluster_by).write.mode(mode).parquet(path)
+        # Rebalancing splits an area that holds a large share of the rows over several files.
+        writer_df.hint("rebalance", *cluster_by).sortWithinPartitions(*cluster_by).write.mode(mode).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def _check_counts(checks: list[tuple[str, str, DataFrame]], spark: SparkSession) -> tuple[int, int]:
+def _check_counts(checks: list[DataFrame], spark: SparkSession) -> tuple[int, int]:
     """Numbers of failed error and warn checks (one small job for all of them)."""
     rows = quality.suite_table(spark, checks).where(F.col("status") != "pass").groupBy("severity").count().collect()
     counts = {r["severity"]: r["count"] for r in rows}
@@ -96,7 +99,9 @@ def _touched_dates(keys: DataFrame, time_column: str) -> list:
     return [r[0] for r in keys.select(F.to_date(time_column).alias("d")).distinct().collect()]
 
 
-def _swap_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str, staging_path: str, time_column: str, cluster_by: list[str]) -> None:
+def _swap_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str, time_column: str, cluster_by: list[str]) -> None:
+    """Replace the date partitions of `new_rows`. They pass through a staging folder, which is removed afterwards."""
+    staging_path = fresh_dir(spark, "swap")
     write_table(new_rows, staging_path, time_column, cluster_by)
     staged = spark.read.parquet(staging_path)
     (
@@ -107,6 +112,8 @@ def _swap_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str,
         .partitionBy(DATE_PARTITION)
         .parquet(table_path)
     )
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staging_path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -122,7 +129,6 @@ def merge_newest(
     columns: list[str],
     time_column: str,
     cluster_by: list[str],
-    staging_path: str,
 ) -> list:
     """Merge rows into a table holding the newest row per key; returns the UTC dates rewritten.
 
@@ -137,12 +143,12 @@ def merge_newest(
         if path_exists(spark, table_path):
             stored = spark.read.parquet(table_path).where(F.col(DATE_PARTITION).isin(dates)).select(*columns)
             merged = stored.unionByName(rows)
-        _swap_partitions(spark, pick_newest(merged, key), table_path, staging_path, time_column, cluster_by)
+        _swap_partitions(spark, pick_newest(merged, key), table_path, time_column, cluster_by)
     rows.unpersist()
     return dates
 
 
-def staged_upsert(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str) -> DataFrame:
+def staged_upsert(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of raw rows into the stored current-load table; return the table afterwards.
 
     For each key the batch touches, the newest of the stored current row and the
@@ -157,12 +163,12 @@ def staged_upsert(spark: SparkSession, table_path: str, batch: DataFrame, stagin
     if dates:
         stored = spark.read.parquet(table_path).where(F.col(DATE_PARTITION).isin(dates)).select(*STAGED_COLUMNS)
         merged = pick_newest(stored.unionByName(candidates), LOAD_KEY)
-        _swap_partitions(spark, merged, table_path, staging_path, "ts_utc", ["country", "series_type"])
+        _swap_partitions(spark, merged, table_path, "ts_utc", ["country", "series_type"])
     candidates.unpersist()
     return read_table(spark, table_path, STAGED_COLUMNS)
 
 
-def hourly_upsert(spark: SparkSession, table_path: str, raw: DataFrame, batch: DataFrame, staging_path: str) -> DataFrame:
+def hourly_upsert(spark: SparkSession, table_path: str, raw: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch into the stored hourly table, recomputing only the hours it touches.
 
     The touched hours are rebuilt from every version of their readings in the
@@ -173,9 +179,8 @@ def hourly_upsert(spark: SparkSession, table_path: str, raw: DataFrame, batch: D
     touched = batch_versions.select(*key).distinct().persist()
     dates = _touched_dates(touched, "hour_utc")
     if dates:
-        lo, hi = min(dates), max(dates)
         raw_versions = (
-            load_versions(raw.where(F.to_date("ts_utc").between(F.lit(lo), F.lit(hi))))
+            load_versions(on_dates(raw, dates))
             .withColumn("hour_utc", hour_floor("ts_utc"))
             .join(touched, key, "left_semi")
         )
@@ -187,6 +192,6 @@ def hourly_upsert(spark: SparkSession, table_path: str, raw: DataFrame, batch: D
         recomputed = hourly_rollup(picked)
         stored = spark.read.parquet(table_path).where(F.col(DATE_PARTITION).isin(dates)).select(*HOURLY_COLUMNS)
         kept = stored.join(touched, key, "left_anti")
-        _swap_partitions(spark, kept.unionByName(recomputed), table_path, staging_path, "hour_utc", ["country", "series_type"])
+        _swap_partitions(spark, kept.unionByName(recomputed), table_path, "hour_utc", ["country", "series_type"])
     touched.unpersist()
     return read_table(spark, table_path, HOURLY_COLUMNS)

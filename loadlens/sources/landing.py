@@ -31,21 +31,61 @@ CORRUPT = "_corrupt_body"
 _PARSE_SCHEMA = StructType(BODY_SCHEMA.fields + [StructField(CORRUPT, StringType())])
 
 
+def _parse_leniently(body: Column) -> Column:
+    """The body field by field: what has an unexpected type becomes null and costs nothing else."""
+    head = F.from_json(body, ", ".join(f"{field.name} string" for field in BODY_SCHEMA))
+
+    def read_record(text: Column) -> Column:
+        record = F.from_json(text, "timestamp string, values string")
+        values = F.from_json(record["values"], "map<string,string>")
+        return F.struct(record["timestamp"].alias("timestamp"), values.alias("values"))
+
+    series = F.transform(F.from_json(head["series"], "array<string>"), lambda text: F.from_json(text, "map<string,string>"))
+    typed = {
+        "deprecated": head["deprecated"].try_cast("boolean"),
+        "interval_minutes": head["interval_minutes"].try_cast("double").try_cast("bigint"),
+        "series": series,
+        "data": F.transform(F.from_json(head["data"], "array<string>"), read_record),
+    }
+    fields = [typed.get(field.name, head[field.name]).alias(field.name) for field in BODY_SCHEMA]
+    return F.struct(*fields, F.lit(None).cast("string").alias(CORRUPT))
+
+
 def parse_body(landed: DataFrame) -> DataFrame:
-    """Adds `doc`, the parsed body; null when the body is not JSON (one parse per body)."""
-    parsed = F.from_json("body", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    """Adds `doc`, the parsed body; null only when the body is not JSON.
+
+    Nearly all bodies match the schema and are parsed once. One that does not is read field by field.
+    """
+    body = F.col("body")
+    parsed = F.from_json(body, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
     return landed.withColumn("_parsed", parsed).withColumn(
-        "doc", F.when(F.col("_parsed").isNotNull() & F.col("_parsed")[CORRUPT].isNull(), F.col("_parsed"))
+        "doc",
+        F.when(F.col("_parsed").isNotNull() & F.col("_parsed")[CORRUPT].isNull(), F.col("_parsed")).when(
+            F.try_parse_json(body).isNotNull(), _parse_leniently(body)
+        ),
     ).drop("_parsed")
 
 
+# A JSON string, kept as it is, or a whole number written with a fraction of zeros.
+_STRING_OR_WHOLE_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d+)\.0+(?=[,}\]]|$)'
+
+
 def body_digest(body: str | Column = "body") -> Column:
-    """SHA-256 hex of a canonical form of the body: keys sorted, no white space, escapes decoded.
+    """SHA-256 hex of a canonical form of the body: keys sorted, no white space, escapes decoded, whole numbers plain.
 
     Bodies equal as JSON values share a digest; a body that is not JSON is hashed as text.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.sha2(F.to_json(F.try_parse_json(b)), 256), F.sha2(b, 256))
+    canonical = F.regexp_replace(F.to_json(F.try_parse_json(b)), _STRING_OR_WHOLE_NUMBER, "$1$2")
+    return F.coalesce(F.sha2(canonical, 256), F.sha2(b, 256))
+
+
+def last_values(values: Column) -> Column:
+    """Entries of a record's values; of a series sent twice, the last one counts."""
+    entries = F.map_entries(values)
+    return F.filter(
+        entries, lambda entry, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == entry["key"])
+    )
 
 
 def _declarations(doc: Column) -> Column:
@@ -111,8 +151,8 @@ def flatten(landed: DataFrame) -> DataFrame:
     readings = records.select(
         "*",
         F.col("_r")["timestamp"].alias("ts_local"),
-        F.explode(F.col("_r")["values"]).alias("series_id", "_value"),
-    )
+        F.explode(last_values(F.col("_r")["values"])).alias("_entry"),
+    ).select("*", F.col("_entry.key").alias("series_id"), F.col("_entry.value").alias("_value"))
     decl = F.col("_decl")[F.col("series_id")]
     unit = F.when(decl.isNotNull() & F.map_contains_key(decl, F.lit("unit")), decl["unit"]).otherwise(F.col("_default_unit"))
     return readings.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.config import FETCH_KEY, RAW_COLUMNS, RAW_REQUIRED, RAW_SCHEMA
+from loadlens.config import FETCH_KEY, RAW_COLUMNS, RAW_SCHEMA
 
 PARTITION_COLUMN = "date_utc"
 
@@ -22,19 +22,17 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
+def on_dates(raw: DataFrame, dates: list) -> DataFrame:
+    """Rows of the given UTC dates. Parquet skips row groups outside the range of the dates, and the list cuts what lies between."""
+    first, after = F.lit(min(dates)).cast("timestamp"), F.date_add(F.lit(max(dates)), 1).cast("timestamp")
+    return raw.where((F.col("ts_utc") >= first) & (F.col("ts_utc") < after) & F.to_date("ts_utc").isin(dates))
+
+
 def conform(rows: DataFrame) -> DataFrame:
     """Rows cast to the raw schema, in its column order."""
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
-def missing_required(rows: DataFrame) -> DataFrame:
-    """Rows with a null in a required column."""
-    cond = None
-    for c in RAW_REQUIRED:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    return rows.where(cond)
-
-
 def append(rows: DataFrame, path: str) -> None:
     """Append rows to the raw table at `path`, creating it with the fixed schema if absent.
 

@@ -26,25 +26,28 @@ def synthetic_wide(spark, hours: int, start="2024-01-01", countries=("aa", "bb")
     return spark.createDataFrame(rows, WIDE_SCHEMA)
 
 
-def brute_force_lags(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for _, g in pdf.sort_values("hour_utc").groupby("country"):
-        g = g.copy()
-        a = g["actual_mw"]
-        for name, n in {"lag_1d": 24, "lag_2d": 48, "lag_7d": 168, "lag_14d": 336}.items():
-            g[name] = a.shift(n)
-        g["lag_7d_mean"] = a.shift(24).rolling(168, min_periods=168).mean()
-        out.append(g.dropna(subset=["lag_1d", "lag_2d", "lag_7d", "lag_14d", "lag_7d_mean"]))
-    return pd.concat(out)
+def expected_features(wide: pd.DataFrame) -> dict:
+    """By plain row numbers: row i sees rows i-24, i-48, i-168 and i-336 and the mean of rows i-191 to i-24."""
+    expected = {}
+    for country, rows in wide.groupby("country"):
+        rows = rows.sort_values("hour_utc")
+        hours, load = rows["hour_utc"].tolist(), rows["actual_mw"].tolist()
+        for i in range(336, len(load)):
+            seen = [load[i - 24], load[i - 48], load[i - 168], load[i - 336]]
+            week = load[i - 191 : i - 23]
+            if not any(np.isnan(value) for value in seen + week):
+                expected[country, hours[i]] = [*seen, sum(week) / 168, load[i]]
+    return expected
 
 
 def test_lags_match_brute_force(spark):
     wide = synthetic_wide(spark, 24 * 20, holes={400})
-    got = features.feature_table(wide).toPandas().sort_values(["country", "hour_utc"]).reset_index(drop=True)
-    exp = brute_force_lags(wide.toPandas()).sort_values(["country", "hour_utc"]).reset_index(drop=True)
-    assert len(got) == len(exp) > 0
-    for c in ["lag_1d", "lag_2d", "lag_7d", "lag_14d", "lag_7d_mean", "actual_mw"]:
-        np.testing.assert_allclose(got[c].to_numpy(float), exp[c].to_numpy(float), rtol=1e-12, equal_nan=True)
+    got = features.feature_table(wide).toPandas()
+    expected = expected_features(wide.toPandas())
+    assert set(zip(got["country"], got["hour_utc"])) == set(expected) and len(got) == len(expected) > 0
+    for _, row in got.iterrows():
+        values = row[["lag_1d", "lag_2d", "lag_7d", "lag_14d", "lag_7d_mean", "actual_mw"]].to_numpy(float)
+        np.testing.assert_allclose(values, expected[row["country"], row["hour_utc"]], rtol=1e-12, equal_nan=True)
     # a null actual stays as a row (one per area) but costs the rows whose lags or mean it feeds
     assert got["actual_mw"].isna().sum() == 2
 
@@ -82,6 +85,30 @@ def test_linear_walk_forward_matches_numpy(spark):
         assert abs(r["model_mw"] - expected[r["hour_utc"]]) < 1e-6 * abs(expected[r["hour_utc"]])
 
 
+def test_a_nearly_constant_load_gets_predictions_and_a_constant_one_none(spark):
+    wide = synthetic_wide(spark, 24 * 430, countries=("aa",))
+    for swing, missing in ((1.0, False), (0.0, True)):
+        flat = wide.withColumn("actual_mw", F.lit(50_000.0) + swing * (F.dayofyear("date_local") % 3 - 1))
+        ft = features.feature_table(flat).checkpoint()
+        got = backtest.linear_walk_forward(ft, backtest.backtest_months(ft)).toPandas()
+        assert len(got) > 0 and got["model_mw"].isna().all() == missing and got["model_mw"].isna().any() == missing
+
+
+def test_boosted_trees_predict_test_months_without_looking_ahead(spark):
+    wide = synthetic_wide(spark, 24 * 445, countries=("aa",))
+    later = F.col("date_local") >= F.lit("2025-03-01").cast("date")
+    changed = wide.withColumn("actual_mw", F.when(later, F.col("actual_mw") * 3).otherwise(F.col("actual_mw")))
+    results = []
+    for table in (wide, wide, changed):
+        ft = features.feature_table(table).checkpoint()
+        months = backtest.backtest_months(ft)
+        rows = backtest.walk_forward_backtest(ft, months, trees=2).collect()
+        assert {r.hour_utc for r in rows} == {r.hour_utc for r in backtest.test_rows(ft, months).collect()}
+        assert all(np.isfinite(r.model_mw) for r in rows)
+        results.append({r.hour_utc: r.model_mw for r in rows if r.month_start.isoformat() < "2025-03-01"})
+    assert results[0] == results[1] == results[2] and results[0]
+
+
 def test_feature_matrix_order_and_leakage(spark):
     wide = synthetic_wide(spark, 24 * 20, countries=("aa",))
     ft = features.feature_table(wide)

@@ -113,13 +113,13 @@ def test_staged_and_hourly_merges_equal_full_rebuild(spark, scratch):
     batch = raw_df(spark, [raw_row(at="2025-01-06 10:00", value=2.0, fetched="2025-01-09 06:00"),
                            raw_row(at="2025-01-06 10:15", value=4.0, fetched="2025-01-09 06:00", interval=15)])
     marts.write_table(versions.staged_load(base), f"{scratch}/staged", "ts_utc", ["country"])
-    merged = sorted(marts.staged_upsert(spark, f"{scratch}/staged", batch, f"{scratch}/s1").collect())
-    again = sorted(marts.staged_upsert(spark, f"{scratch}/staged", batch, f"{scratch}/s2").collect())
+    merged = sorted(marts.staged_upsert(spark, f"{scratch}/staged", batch).collect())
+    again = sorted(marts.staged_upsert(spark, f"{scratch}/staged", batch).collect())
     full = sorted(versions.staged_load(base.unionByName(batch)).collect())
     assert merged == full == again
 
     marts.write_table(resample.load_hourly(base), f"{scratch}/hourly", "hour_utc", ["country"])
-    merged_h = marts.hourly_upsert(spark, f"{scratch}/hourly", base, batch, f"{scratch}/h1")
+    merged_h = marts.hourly_upsert(spark, f"{scratch}/hourly", base, batch)
     full_h = resample.load_hourly(base.unionByName(batch))
     assert sorted(merged_h.collect()) == sorted(full_h.collect())
     assert merged_h.where(F.col("hour_utc") == F.lit(ts("2025-01-06 10:00"))).first()["load_mw"] == 3.0
