@@ -67,6 +67,26 @@ def coverage_by_day(hourly: DataFrame) -> DataFrame:
     )
 
 
+def refetch_ranges(hourly: DataFrame) -> DataFrame:
+    """Runs of local dates with fewer complete hours than the date has, as ranges to fetch again."""
+    series = ["country", "series_type"]
+    held = hourly.groupBy(*series, "date_local").agg(F.count_if(F.coalesce("is_complete_hour", F.lit(False))).alias("complete"))
+    dates = held.groupBy(*series).agg(F.explode(F.sequence(F.min("date_local"), F.max("date_local"))).alias("date_local"))
+    lacking = local_day_hours("date_local") - F.coalesce("complete", F.lit(0))
+    short = dates.join(held, [*series, "date_local"], "left").select(*series, "date_local", lacking.alias("lacking")).where("lacking > 0")
+    place = F.row_number().over(Window.partitionBy(*series).orderBy("date_local"))
+    # Neighbouring dates minus their place give the same day.
+    return (
+        short.withColumn("run", F.date_sub("date_local", place))
+        .groupBy(*series, "run")
+        .agg(
+            F.min("date_local").alias("start_date"), F.max("date_local").alias("end_date"),
+            F.count(F.lit(1)).alias("days"), F.sum("lacking").alias("hours_short"),
+        )
+        .drop("run")
+    )
+
+
 # Reference SQL (DuckDB, session zone UTC): a full spine anti-joined to the hourly table.
 SERIES_BOUNDS_SQL = f"""
 WITH hourly AS ({LOAD_HOURLY_SQL})

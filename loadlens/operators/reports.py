@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.config import WARMUP_MONTHS
+from loadlens.config import LOCAL_ZONE, WARMUP_MONTHS
 from loadlens.functions.metrics import abs_pct, accuracy_metrics, error, forecaster_metrics
+from loadlens.functions.timecols import local_wall_clock
 from loadlens.operators.pairing import FORECAST_ACCURACY_SQL
 from loadlens.operators.versions import LOAD_REVISIONS_SQL
 
@@ -210,6 +211,25 @@ def approx_error_quantiles(accuracy: DataFrame, sketch_accuracy: int = 10000) ->
     )
 
 
+def energy_report(hourly: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Energy, peak and load factor of each area and local month. The mean load of an hour in MW is its energy in MWh."""
+    hours = hourly.where(F.col("series_type") == "actual").dropDuplicates(["country", "hour_utc"])
+    month = F.trunc(F.to_date(local_wall_clock("hour_utc", zone)), "month")
+    load = F.col("load_mw")
+    # The greatest load, and of equal ones the earliest hour.
+    peak = F.min(F.when(load.isNotNull(), F.struct((-load).alias("low"), "hour_utc")))
+    monthly = hours.groupBy("country", month.alias("month_start")).agg(
+        F.sum(load).alias("energy_mwh"), F.count(load).alias("hours_present"), F.avg(load).alias("mean_mw"), peak.alias("peak")
+    )
+    begin, end = (F.to_utc_timestamp(d.cast("timestamp"), zone) for d in (F.col("month_start"), F.add_months("month_start", 1)))
+    peak_mw = -F.col("peak.low")
+    return monthly.select(
+        "country", "month_start", "energy_mwh", "hours_present",
+        ((F.unix_seconds(end) - F.unix_seconds(begin)) / 3600).cast("bigint").alias("month_hours"),
+        peak_mw.alias("peak_mw"), F.col("peak.hour_utc").alias("peak_hour_utc"), F.try_divide("mean_mw", peak_mw).alias("load_factor"),
+    )
+
+
 # Reference SQL (DuckDB, session zone UTC) over a view `observations`.
 def _accuracy_summary_sql(*by: str) -> str:
     keys = ", ".join(by)

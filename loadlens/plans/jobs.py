@@ -8,15 +8,17 @@ wrote, read back. Jobs that append to a raw table take its path.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.config import COMPONENT_SERIES, FEATURE_COLUMNS, GBT_TREES, RAW_COLUMNS, RESULT_COLUMNS
-from loadlens.operators import backtest, catalog, features, gaps, pairing, quality, reports, resample, versions
+from loadlens.operators import backtest, catalog, features, gaps, history, pairing, quality, reports, resample, versions
 from loadlens.plans import ingest, marts
 from loadlens.session import fresh_dir, use_utc
 from loadlens.sources import landing
-from loadlens.sources.raw import read_raw
+from loadlens.sources.raw import read_raw, rewrite
 from loadlens.functions.timecols import calendar_columns, calendar_sql, hour_floor
 
 
@@ -304,6 +306,58 @@ def train_backtest(spark: SparkSession, data_dir: str, allow_leakage: bool = Fal
     return reports.backtest_report(saved.withColumn("date_local", F.to_date("date_local")))
 
 
+# ---------------------------------------------------------------- stored hourly table
+
+def hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly table, each hour of an area and type once."""
+    use_utc(spark)
+    return spark.read.parquet(f"{data_dir}/hourly_history.parquet").dropDuplicates(["country", "series_type", "hour_utc"])
+
+
+def energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.energy_report(hourly_history(spark, data_dir))
+
+
+def stored_backtest(spark: SparkSession, data_dir: str, allow_leakage: bool = False, trees: int = GBT_TREES) -> DataFrame:
+    """The boosted-tree backtest trained from the stored hourly table instead of raw readings.
+
+    Logs how many hours were left out because their area had no full history yet.
+    """
+    wide = pairing.actual_forecast_wide(hourly_history(spark, data_dir)).checkpoint(eager=True)
+    ft = features.feature_table(wide).checkpoint(eager=True)
+    logging.getLogger(__name__).info("%d hours dropped for short history", wide.count() - ft.count())
+    months = backtest.backtest_months(ft).checkpoint(eager=True)
+    results = backtest.walk_forward_backtest(ft, months, allow_leakage=allow_leakage, trees=trees)
+    return results.select("country", "hour_utc", "month_start", "actual_mw", "tso_forecast_mw", "lag_7d", "model_mw")
+
+
+# ---------------------------------------------------------------- history of the raw table
+
+def definition_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.definition_history(observations(spark, data_dir))
+
+
+def settlement_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.settlement_curve(observations(spark, data_dir))
+
+
+def point_in_time_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.point_in_time_lags(observations(spark, data_dir))
+
+
+def ingest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    fetches = landed(spark, data_dir)
+    return history.reconcile(landing.flatten(fetches), fetches, observations(spark, data_dir))
+
+
+def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaps.refetch_ranges(hourly(spark, data_dir))
+
+
+def raw_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rewrite(observations(spark, data_dir), fresh_dir(spark, "rewritten"))
+
+
 # ---------------------------------------------------------------- accuracy reports
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,18 +39,30 @@ def append(rows: DataFrame, path: str) -> None:
     Rows are conformed to the schema and rebalanced by UTC date: adaptive
     execution packs small dates into one task and splits a large date over
     several, so each task writes few, well-sized files. Inside each file rows
-    are sorted by area and series.
+    are sorted by area, series and feed.
     """
     out = conform(rows).withColumn(PARTITION_COLUMN, F.to_date("ts_utc"))
     (
         out.hint("rebalance", PARTITION_COLUMN)
-        .sortWithinPartitions(PARTITION_COLUMN, "country", "series_id", "ts_utc")
+        .sortWithinPartitions(PARTITION_COLUMN, "country", "series_id", "source", "ts_utc")
         .write.mode("append")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
 
 
+def rewrite(raw: DataFrame, path: str) -> DataFrame:
+    """Write every distinct row of a raw table once to a new one at `path`; rows before and after per UTC date.
+
+    Rows are copies only if all columns are equal, so versions and their ties stay.
+    """
+    append(raw.select(*RAW_COLUMNS).distinct(), path)
+    date = F.to_date("ts_utc").alias("date_utc")
+    before = raw.groupBy(date).agg(F.count(F.lit(1)).alias("rows_before"))
+    after = read_raw(raw.sparkSession, path).groupBy(date).agg(F.count(F.lit(1)).alias("rows_after"))
+    return before.join(after, "date_utc").withColumn("copies_removed", F.col("rows_before") - F.col("rows_after"))
+
+
 def create_if_absent(spark: SparkSession, path: str) -> None:
     """Create an empty raw table with the fixed schema when nothing exists at `path`."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
