@@ -1,104 +1,47 @@
-"""Restatement detection on a stream of raw rows, with the previous version kept as keyed state.
+"""Restatement detection on a stream of raw rows.
 
-Rows arrive in fetch-time order. For every load reading the state holds the
-last version seen (value and fetch time); each new version is compared with
-the one just before it, inside the batch or from the state, by the same rule
-as the batch revision log. State lives in the streaming checkpoint, so a
-restart resumes exactly where the last committed batch ended, and the file
-sink writes each batch's revisions exactly once.
+Rows arrive in fetch-time order. A table beside the log holds the last version of every load reading. Each
+micro-batch puts the stored version of the readings it touches before the new ones and applies the rule of
+the batch revision log, so a change is found whether both versions arrive together or months apart.
+
+The revisions of a batch are written before the table moves on. A batch that is repeated after a stop finds its
+revisions written and only completes the table, which takes the newest version and so cannot be merged twice.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from loadlens.config import RAW_SCHEMA, REVISION_COLUMNS, REVISION_TOLERANCE
-from loadlens.operators.versions import LOAD_KEY, load_versions
-from loadlens.streaming.common import file_stream
-
-REVISION_SCHEMA = (
-    "country string, ts_utc timestamp, series_type string, previous_mw double, revised_mw double, "
-    "revision_mw double, revision_pct double, previous_ingested_at timestamp, revised_at timestamp, "
-    "hours_after_observation bigint"
-)
-STATE_SCHEMA = "last_value double, last_at_us long"
-# Tie order of versions sharing a fetch time, as in the batch revision log.
-VERSION_ORDER = ["ingested_at", "value", "ts_local", "interval_minutes", "available_until", "payload_sha256"]
-MICROS_PER_HOUR = 3_600_000_000
-
-# The state function is shipped to Python workers by value, so executors need
-# no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql import functions as F
 
+from loadlens.config import LOAD_SERIES, RAW_SCHEMA, REVISION_COLUMNS
+from loadlens.operators.versions import load_revisions
+from loadlens.plans.marts import DATE_PARTITION, merge_newest, path_exists
+from loadlens.streaming.common import file_stream, run_batches
 
-def _revisions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(VERSION_ORDER, na_position="first", kind="mergesort").reset_index(drop=True)
-    values = rows["value"].to_numpy(dtype="float64")
-    at = pd.to_datetime(rows["ingested_at"]).to_numpy()
-    prev_values = np.empty(len(rows))
-    prev_at = np.empty(len(rows), dtype="datetime64[ns]")
-    has_prev = np.ones(len(rows), dtype=bool)
-    prev_values[1:], prev_at[1:] = values[:-1], at[:-1]
-    if state.exists:
-        last_value, last_at_us = state.get
-        prev_values[0] = np.nan if last_value is None else last_value
-        prev_at[0] = np.datetime64(int(last_at_us), "us")
-    else:
-        has_prev[0] = False
-        prev_values[0], prev_at[0] = np.nan, np.datetime64("NaT")
-    filled = np.isnan(prev_values) & ~np.isnan(values)
-    moved = np.abs(np.nan_to_num(values) - np.nan_to_num(prev_values)) > REVISION_TOLERANCE
-    keep = has_prev & (filled | moved)
-    last = len(rows) - 1
-    state.update((None if np.isnan(values[last]) else float(values[last]), int(at[last].astype("datetime64[us]").astype("int64"))))
-    if not keep.any():
-        return
-    ts = pd.to_datetime(rows["ts_utc"]).to_numpy()
-    delta = (at - ts).astype("timedelta64[us]").astype("int64")
-    hours = np.sign(delta) * (np.abs(delta) // MICROS_PER_HOUR)
-    revision = values - prev_values
-    with np.errstate(divide="ignore", invalid="ignore"):
-        pct = np.where((prev_values == 0) | np.isnan(prev_values), np.nan, revision / prev_values)
-    out = pd.DataFrame(
-        {
-            "country": rows["country"],
-            "ts_utc": rows["ts_utc"],
-            "series_type": rows["series_type"],
-            "previous_mw": prev_values,
-            "revised_mw": values,
-            "revision_mw": revision,
-            "revision_pct": pct,
-            "previous_ingested_at": prev_at,
-            "revised_at": at,
-            "hours_after_observation": hours,
-        }
-    )[keep]
-    yield out
+READING = ["country", "ts_utc", "source"]
+VERSION_COLUMNS = [
+    "country", "ts_utc", "series_id", "source", "value", "ingested_at", "ts_local", "interval_minutes", "available_until", "payload_sha256",
+]
 
 
-def revision_log(spark: SparkSession, source_path: str, log_path: str, checkpoint: str) -> DataFrame:
+def revision_log(spark: SparkSession, source_path: str, log_path: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Stream raw files into an append-only revision log at `log_path`; returns the log."""
-    rows = load_versions(file_stream(spark, source_path, RAW_SCHEMA)).select(*LOAD_KEY, *VERSION_ORDER)
-    detected = rows.groupBy(*LOAD_KEY).applyInPandasWithState(
-        _revisions, REVISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    query = (
-        detected.writeStream.format("parquet")
-        .option("path", log_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return spark.read.schema(REVISION_SCHEMA).parquet(log_path).select(*REVISION_COLUMNS)
+    last_path = f"{checkpoint}-last-versions"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("series_id") == LOAD_SERIES).select(*VERSION_COLUMNS).persist()
+        written = f"{log_path}/batch={batch_id}"
+        if not path_exists(spark, f"{written}/_SUCCESS"):
+            versions = rows
+            if path_exists(spark, last_path):
+                dates = [r[0] for r in rows.select(F.to_date("ts_utc")).distinct().collect()]
+                stored = spark.read.parquet(last_path).where(F.col(DATE_PARTITION).isin(dates)).select(*VERSION_COLUMNS)
+                versions = stored.join(rows.select(*READING).distinct(), READING, "left_semi").unionByName(rows)
+            load_revisions(versions).write.mode("overwrite").parquet(written)
+        merge_newest(spark, last_path, rows, READING, VERSION_COLUMNS, "ts_utc", ["country", "source"])
+        rows.unpersist()
+
+    run_batches(file_stream(spark, source_path, RAW_SCHEMA, files_per_batch), handle, checkpoint)
+    if not path_exists(spark, log_path):
+        return load_revisions(spark.createDataFrame([], RAW_SCHEMA))
+    return spark.read.parquet(log_path).select(*REVISION_COLUMNS)
