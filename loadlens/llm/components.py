@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     both = save(links.union(links.select("b", "a")).distinct().toDF("node", "next"), "links")
     labels = save(both.groupBy("node").agg(F.least("node", F.min("next")).alias("component")), "labels")
     while True:
-        lower = both.join(labels.select(F.col("node").alias("next"), "component"), "next").groupBy("node").agg(F.min("component").alias("near"))
+        beside = labels.select(F.col("node").alias("next"), "component")
+        lower = both.join(beside, "next").groupBy("node").agg(F.min("component").alias("near"))
         hop = labels.select(F.col("node").alias("least"), F.col("component").alias("far"))
         moved = (
             labels.join(lower, "node")

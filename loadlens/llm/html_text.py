@@ -23,7 +23,8 @@ from loadlens.llm.words import chunks
 
 # Elements whose content is no text for readers, or stands beside the article.
 SKIPPED = frozenset(
-    "script style noscript template head title nav header footer aside form button select textarea iframe object svg canvas dialog menu".split()
+    """script style noscript template head title nav header footer aside form button select textarea
+    iframe object svg canvas dialog menu""".split()
 )
 # Words in a class, id or role that mark such parts of a page.
 MARKS = frozenset(
@@ -32,7 +33,8 @@ MARKS = frozenset(
 )
 # Elements that continue a line; all others start a new block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp
+    small span strike strong sub sup time tt u var wbr""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end where the next of their kind starts.
@@ -173,8 +175,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text. Null and empty pages have an empty text; null ids and urls stay."""
-    columns = [F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")]
-    return pages.select(*columns).mapInArrow(_extract, "page_id long, url string, text string")
+    columns = {"page_id": "long", "url": "string", "html": "string"}
+    return pages.select(*[F.col(name).cast(kind).alias(name) for name, kind in columns.items()]).mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def page_texts(spark, data_dir: str) -> DataFrame:

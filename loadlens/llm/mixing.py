@@ -36,6 +36,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, total_share: float = 1.5,
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("source_no") % len(weights) + 1).cast("int"))
     full_at = Window.orderBy(F.col("most") / F.col("weight"), "source_no")
     everything = Window.partitionBy()
+    first_open = F.struct(F.col("most") / F.col("weight"), "source_no", "level")
     filled = (
         named.withColumn("source_no", number)
         .withColumn("weight", weight)
@@ -44,7 +45,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, total_share: float = 1.5,
         .withColumn("weight_left", F.sum("weight").over(full_at.rowsBetween(0, Window.unboundedFollowing)))
         .withColumn("level", (total_share * F.sum("source_size").over(everything) - F.col("full_before")) / F.col("weight_left"))
         # The level of the first source that is not full holds for all that follow.
-        .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") <= F.col("most"), F.struct(F.col("most") / F.col("weight"), "source_no", "level"))).over(everything)["level"])
+        .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") <= F.col("most"), first_open)).over(everything)["level"])
     )
     target = F.when(F.col("level").isNull(), F.col("most")).otherwise(F.least(F.col("most"), F.col("level") * F.col("weight")))
     return filled.select("source", "source_no", "source_size", "documents", target.alias("target"))
@@ -114,10 +115,17 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         drawn = nodes.withColumn("drawn", F.aggregate("quotas", begin, deal, lambda state: state["drawn"]))
 
         def side(blocks) -> Column:
-            return F.zip_with("quotas", "drawn", lambda quota, left: F.struct(quota["source_no"].alias("source_no"), blocks(quota, left).alias("blocks")))
+            def share(quota: Column, drawn: Column) -> Column:
+                return F.struct(quota["source_no"].alias("source_no"), blocks(quota, drawn).alias("blocks"))
 
-        left = F.struct(F.col("first"), half.alias("width"), side(lambda quota, left: left).alias("quotas"))
-        right = F.struct((F.col("first") + half).alias("first"), (F.col("width") - half).alias("width"), side(lambda quota, left: quota["blocks"] - left).alias("quotas"))
+            return F.zip_with("quotas", "drawn", share).alias("quotas")
+
+        left = F.struct(F.col("first"), half.alias("width"), side(lambda quota, drawn: drawn))
+        right = F.struct(
+            (F.col("first") + half).alias("first"),
+            (F.col("width") - half).alias("width"),
+            side(lambda quota, drawn: quota["blocks"] - drawn),
+        )
         # A side without shards belongs to a node that is a leaf already.
         nodes = drawn.select(F.inline(F.filter(F.array(left, right), lambda node: node["width"] > 0)))
         width = -(-width // 2)
@@ -229,8 +237,10 @@ def mix_sources(
     counts = sources.select(F.col("source").alias("of"), "source_no", _block_count(block_words).alias("count"))
     row = row.join(counts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "source")
     for copy in range(max_repeats):
-        own = plan.where(F.col("copy") == copy).select("source_no", "block", F.col("only").alias(f"only_{copy}"), F.col("shard").alias(f"shard_{copy}"))
-        row = row.withColumn("copy", F.lit(copy)).withColumn("block", _block_of(seed)).join(own, ["source_no", "block"], "left").drop("block")
+        names = [F.col(name).alias(f"{name}_{copy}") for name in ("only", "shard")]
+        own = plan.where(F.col("copy") == copy).select("source_no", "block", *names)
+        row = row.withColumn("copy", F.lit(copy)).withColumn("block", _block_of(seed))
+        row = row.join(own, ["source_no", "block"], "left").drop("block")
         taken = F.coalesce(F.array_contains(f"only_{copy}", _place(seed)), F.lit(True))
         row = row.withColumn(f"shard_{copy}", F.when(taken, F.col(f"shard_{copy}"))).drop("copy", f"only_{copy}")
     shard_list = F.array_compact(F.array(*[f"shard_{copy}" for copy in range(max_repeats)]))

@@ -213,9 +213,8 @@ def find_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 75)
     stars = save(stars, "stars")
     wanted = stars.select("doc_id").union(stars.select("hub")).distinct()
     # The wanted documents grow with the corpus, so the plan is a merge join at every size.
-    suspects = save(
-        texts.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(heads.select("doc_id", "n_shingles"), "doc_id"), "suspects"
-    )
+    suspects = texts.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    suspects = save(suspects.join(heads.select("doc_id", "n_shingles"), "doc_id"), "suspects")
     judged = save(
         confirm_pairs(stars.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), suspects, shingle_words, percent), "judged"
     )
@@ -237,11 +236,12 @@ def find_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 75)
 def _links_beside_hub(judged: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between members of one star of which at least one is not linked to the hub."""
     members = judged.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), "linked").join(texts, "doc_id")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES))
     mixed = (
         members.groupBy("hub")
         .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.min("linked").alias("all_linked"))
         .where("members > 1 and not all_linked")
-        .select("hub", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks"))
+        .select("hub", blocks.alias("blocks"))
     )
     tiled = (
         members.join(mixed, "hub")
@@ -250,7 +250,8 @@ def _links_beside_hub(judged: DataFrame, texts: DataFrame, size: int, percent: i
         .where("own <> other or blocks = 1")
         .select(F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "doc_id", "linked", "text")
     )
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(_compare_members(size, percent), "a long, b long")
+    tiled = tiled.repartition("tile").sortWithinPartitions("tile")
+    return tiled.mapInArrow(_compare_members(size, percent), "a long, b long")
 
 
 def near_duplicates(spark, data_dir: str) -> DataFrame:

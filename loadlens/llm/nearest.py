@@ -94,7 +94,10 @@ def _search_shards(count: int, relax: float, longest: float):
         other = names[query] != ids[point]
         query, point = query[other], point[other]
         # Equal vectors must get equal scores, so each row is summed in the same order.
-        score = np.concatenate([np.zeros(0), *((queries[query[i : i + 65536]] * tree.points[point[i : i + 65536], :-1]).sum(axis=1) for i in range(0, len(query), 65536))])
+        score = np.zeros(len(query))
+        for i in range(0, len(query), 65536):
+            part = slice(i, i + 65536)
+            score[part] = (queries[query[part]] * tree.points[point[part], :-1]).sum(axis=1)
         order = np.lexsort((ids[point], -score, query))
         query, point, score = query[order], point[order], score[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
@@ -137,11 +140,10 @@ def find_nearest(points: DataFrame, queries: DataFrame, count: int = 20, relax:
     size = held.agg(F.count("*").alias("points"), F.max(_norm("vector")).alias("longest")).first()
     shards = max(1, -(-size["points"] // SHARD_POINTS))
     length = F.size("vector")
-    dealt = held.select(F.xxhash64(length, F.pmod(F.xxhash64("vec_id"), F.lit(shards))).alias("shard"), F.lit(False).alias("asks"), "vec_id", "vector")
-    asked = _valid(queries).select(
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: F.xxhash64(length, shard.cast("long")))).alias("shard"),
-        F.lit(True).alias("asks"), "vec_id", "vector",
-    )
+    own = F.xxhash64(length, F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    dealt = held.select(own.alias("shard"), F.lit(False).alias("asks"), "vec_id", "vector")
+    every = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: F.xxhash64(length, shard.cast("long")))
+    asked = _valid(queries).select(F.explode(every).alias("shard"), F.lit(True).alias("asks"), "vec_id", "vector")
     near = (
         dealt.union(asked)
         .repartition(shards, "shard")
@@ -159,7 +161,8 @@ def _norm(vector: str):
 def _valid(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
+    usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
+    return vectors.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
 
 
 def embedding_neighbours(spark, data_dir: str) -> DataFrame:

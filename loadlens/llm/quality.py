@@ -74,7 +74,14 @@ def read_lines(column: pa.Array) -> Lines:
     lengths = (spans[:, 1] - spans[:, 0]).astype(float)
     seen = np.maximum(letters + digits + symbols, 1)
     looks = np.column_stack(
-        [symbols / seen, upper / np.maximum(letters, 1), digits / seen, np.add.reduceat(again, begin) / held, letters / held, np.log(lengths)]
+        [
+            symbols / seen,
+            upper / np.maximum(letters, 1),
+            digits / seen,
+            np.add.reduceat(again, begin) / held,
+            letters / held,
+            np.log(lengths),
+        ]
     )
     return Lines(looks, lengths, np.searchsorted(document[begin], np.arange(len(column) + 1)))
 
@@ -212,7 +219,8 @@ def document_quality(spark, data_dir: str, least: float = 0.3) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     scored = score_quality(documents, _fitted(documents, spark.read.parquet(f"{data_dir}/labels.parquet")))
-    return scored.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= least).cast("int")
+    return scored.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
