@@ -69,11 +69,18 @@ def settlement_curve(raw: DataFrame, ages=SETTLEMENT_DAYS, tolerance: float = RE
         load_versions_by_reading(raw)
         .withColumn("age_days", F.explode(F.array(*map(F.lit, ages))))
         .where(moment <= F.lit(newest))
-        .select("country", "age_days", version_at("versions", moment)["value"].alias("known"), F.element_at("versions", -1)["value"].alias("final"))
+        .select(
+            "country", "age_days",
+            version_at("versions", moment)["value"].alias("known"),
+            F.element_at("versions", -1)["value"].alias("final"),
+        )
     )
     gap = F.abs(F.col("known") - F.col("final"))
     return aged.groupBy("country", "age_days").agg(
-        F.count(F.lit(1)).alias("readings"), F.count("known").alias("known"), F.count_if(gap <= tolerance).alias("settled"), F.avg(gap).alias("mean_gap_mw")
+        F.count(F.lit(1)).alias("readings"),
+        F.count("known").alias("known"),
+        F.count_if(gap <= tolerance).alias("settled"),
+        F.avg(gap).alias("mean_gap_mw"),
     )
 
 
@@ -84,7 +91,8 @@ def point_in_time_lags(raw: DataFrame) -> DataFrame:
         .groupBy("country", hour_floor("ts_utc").alias("hour_utc"))
         .agg(F.min("ingested_at").alias("published_at"))
     )
-    actual = load_versions_by_reading(raw).groupBy("country", hour_floor("ts_utc").alias("seen_hour")).agg(F.collect_list("versions").alias("readings"))
+    seen_hour = hour_floor("ts_utc").alias("seen_hour")
+    actual = load_versions_by_reading(raw).groupBy("country", seen_hour).agg(F.collect_list("versions").alias("readings"))
     asked = forecasts.withColumn("days", F.explode(F.array(*map(F.lit, LAG_DAYS)))).withColumn(
         "seen_hour", F.timestamp_seconds(F.unix_seconds("hour_utc") - F.col("days") * 86_400)
     )
@@ -102,7 +110,8 @@ def point_in_time_lags(raw: DataFrame) -> DataFrame:
     def lag(days: int, column: str) -> Column:
         return F.max(F.when(F.col("days") == days, F.col(column))).alias(f"{column}_{days}d")
 
-    return answered.groupBy("country", "hour_utc", "published_at").agg(*[lag(days, "known") for days in LAG_DAYS], lag(1, "final"), lag(2, "final"))
+    columns = [*[lag(days, "known") for days in LAG_DAYS], lag(1, "final"), lag(2, "final")]
+    return answered.groupBy("country", "hour_utc", "published_at").agg(*columns)
 
 
 def reconcile(expected: DataFrame, fetches: DataFrame, raw: DataFrame, tolerance: float = REVISION_TOLERANCE) -> DataFrame:
