@@ -21,27 +21,32 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.logistic import fit_logistic, population_weights, sigmoid
 from loadlens.llm.sampling import in_fold, text_column, training_texts
-from loadlens.llm.tables import read_documents
+from loadlens.llm.tables import read_documents, save
 from loadlens.llm.words import ALNUM, chunks, find_words, mix, pieces
 
 # Counts up to this one are left to the shared backoff.
 DISCOUNT = 4.0
+# Length of the bit map of labelled documents (16 MB).
+MAP_BITS = 1 << 27
 
 
-def _equal_backoff(counts: np.ndarray, discount: float) -> np.ndarray:
-    """A discount for each class (row) that leaves the same share of its counts to the backoff."""
-    def share(row: np.ndarray, cut: float) -> float:
-        return np.minimum(row, cut).sum() / max(row.sum(), 1)
+def _equal_backoff(spreads: list[tuple[np.ndarray, np.ndarray]], discount: float) -> list[float]:
+    """A discount for each class that leaves the same share of its counts to the backoff.
 
-    least = max(share(row, discount) for row in counts)
+    `spreads` has the different counts of each class, and how many words have each.
+    """
+    def share(counts: np.ndarray, words: np.ndarray, cut: float) -> float:
+        return np.minimum(counts, cut) @ words / max(counts @ words, 1)
+
+    least = max(share(*spread, discount) for spread in spreads)
     cuts = []
-    for row in counts:
-        low, high = 0.0, float(row.max(initial=1))
+    for counts, words in spreads:
+        low, high = 0.0, float(counts.max(initial=1))
         for _ in range(40):
             middle = (low + high) / 2
-            low, high = (middle, high) if share(row, middle) < least else (low, middle)
+            low, high = (middle, high) if share(counts, words, middle) < least else (low, middle)
         cuts.append(high)
-    return np.array(cuts)[:, None]
+    return cuts
 
 
 @dataclass
@@ -70,51 +75,84 @@ class ToxicityModel:
         return sigmoid(self.compare(column) @ self.scale[:2] + self.scale[2])
 
 
-def _preceding(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All words, and how many different words precede each in ordinary and in toxic texts (rows)."""
-    pairs: list[list[np.ndarray]] = [[], []]
-    row = 0
-    for part in pieces(texts):
-        words = find_words(part, ALNUM, lower=True)
-        hashes = words.hashes()
-        before = np.append(np.uint64(0), hashes)[: len(hashes)]
-        before[words.first[:-1][words.counts > 0]] = 0
-        side = toxic[row : row + len(part)][words.document_of_word()]
-        row += len(part)
-        for label in (0, 1):
-            own = hashes[side == label]
-            _, once = np.unique(mix(own + mix(before[side == label])), return_index=True)
-            pairs[label].append(np.stack([own[once], before[side == label][once]]))
-    distinct = []
-    for found in pairs:
-        word, previous = np.concatenate(found, axis=1)
-        _, once = np.unique(mix(word + mix(previous)), return_index=True)
-        distinct.append(word[once])
-    names = np.unique(np.concatenate(distinct))
-    return names, np.stack([np.bincount(np.searchsorted(names, d), minlength=len(names)) for d in distinct]).astype(float)
-
-
-def fit(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
-    """Count both classes, and calibrate the ratios on the same texts. Without texts, every score is 0.5."""
-    if not len(toxic):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(3))
-    names, counts = _preceding(texts, toxic)
-    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    kept = np.maximum(counts - _equal_backoff(counts, DISCOUNT), 0) / totals
-    shared = counts.sum(axis=0) / max(counts.sum(), 1) * (1 - kept.sum(axis=1).min())
-    ratios = np.log((kept[1] + shared) / (kept[0] + shared))
-    telling = ratios != 0
-    model = ToxicityModel(names[telling], ratios[telling], np.zeros(3))
-    model.scale = fit_logistic(np.concatenate([model.compare(part) for part in pieces(texts)]), toxic, weights)
-    return model
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with the one before it (0 at the start of a text), once for each label in a chunk of texts."""
+    for batch in batches:
+        for chunk in chunks(batch):
+            words = find_words(chunk.column("text"), ALNUM, lower=True)
+            hashes = words.hashes()
+            before = np.append(np.uint64(0), hashes)[: len(hashes)]
+            before[words.first[:-1][words.counts > 0]] = 0
+            toxic = chunk.column("label").to_numpy(zero_copy_only=False)[words.document_of_word()] == 1
+            _, once = np.unique(mix(hashes + mix(before + mix(toxic.astype(np.uint64)))), return_index=True)
+            once = once[np.argsort(hashes[once])]  # equal words side by side take less space when shuffled
+            columns = {"word": hashes[once].view(np.int64), "previous": before[once].view(np.int64), "toxic": toxic[once]}
+            yield pa.record_batch({name: pa.array(values) for name, values in columns.items()})
+
+
+def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """text and label of every labelled document.
+
+    Labels grow with the corpus, so they are merged and never broadcast. A bit map of their hashed ids, whose size is fixed,
+    first sorts out most documents without a label, so that their texts are not moved.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MAP_BITS))
+    bits = labels.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << bit) for bit in range(8)]), (at % 8 + 1).cast("int"))) != 0
+    texts = documents.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text"))
+    likely = texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket").where(is_set)
+    own = labels.select("doc_id", F.col("label").cast("int").alias("label"))
+    return likely.select("doc_id", "text").join(own.hint("merge"), "doc_id").select("text", "label")
+
+
+def count_preceding(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """How many different words precede each word, over all labelled texts: word (its hash), ordinary, toxic."""
+    pairs = _labelled_texts(documents, labels).mapInArrow(_pairs, "word long, previous long, toxic boolean")
+    different = pairs.groupBy("word", "previous").agg(F.max(~F.col("toxic")).alias("ordinary"), F.max("toxic").alias("toxic"))
+    return different.groupBy("word").agg(*[F.sum(F.col(side).cast("long")).alias(side) for side in ("ordinary", "toxic")])
+
+
+def compare_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words that a class knows well, sorted, and the log ratio of their chances (toxic to ordinary).
+
+    `counts` is what `count_preceding` returns. Only words above the discount reach the driver, 24 bytes for each;
+    all others have a ratio of 0.
+    """
+    sides = ("ordinary", "toxic")
+    spreads = []
+    for side in sides:
+        spread = counts.where(F.col(side) > 0).groupBy(side).agg(F.count("*").alias("words")).toArrow()
+        spreads.append((spread.column(side).to_numpy().astype(float), spread.column("words").to_numpy().astype(float)))
+    cuts = _equal_backoff(spreads, DISCOUNT)
+    totals = [max(values @ words, 1) for values, words in spreads]
+    left = min(np.maximum(values - cut, 0) @ words / total for (values, words), cut, total in zip(spreads, cuts, totals))
+    known = counts.where((F.col("ordinary") > cuts[0]) | (F.col("toxic") > cuts[1])).toArrow()
+    found = [known.column(side).to_numpy().astype(float) for side in sides]
+    kept = [np.maximum(count - cut, 0) / total for count, cut, total in zip(found, cuts, totals)]
+    shared = (found[0] + found[1]) / max(sum(values @ words for values, words in spreads), 1) * (1 - left)
+    names = known.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(names)
+    return names[order], np.log((kept[1] + shared) / (kept[0] + shared))[order]
 
 
 def train(documents: DataFrame, labels: DataFrame, per_label: int = 4000) -> ToxicityModel:
-    """Fit on at most `per_label` texts of each label; `labels` has doc_id and label (1: toxic)."""
+    """Count the words of all labelled texts; `labels` has doc_id and label (1: toxic, 0: ordinary).
+
+    Only the three numbers that turn ratios into a probability are fitted on a sample, of at most `per_label` texts of each
+    label. Without texts, every score is 0.5.
+    """
+    labels = labels.where("label in (0, 1)")
     rows = training_texts(documents, labels, per_label)
+    if not rows.num_rows:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(3))
+    model = ToxicityModel(*compare_words(save(count_preceding(documents, labels), "word-counts")), np.zeros(3))
     toxic = rows.column("label").to_numpy().astype(int)
-    counts = {0: 0, 1: 0} | {r["label"]: r["count"] for r in labels.where("label in (0, 1)").groupBy("label").count().collect()}
-    return fit(text_column(rows), toxic, population_weights(toxic, counts))
+    counts = {0: 0, 1: 0} | {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    ratios = np.concatenate([model.compare(part) for part in pieces(text_column(rows))])
+    model.scale = fit_logistic(ratios, toxic, population_weights(toxic, counts))
+    return model
 
 
 def _score(model):

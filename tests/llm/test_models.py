@@ -63,6 +63,21 @@ def test_toxicity_finds_three_words_in_a_long_text(spark):
     held_out_accuracy(spark, toxicity, toxicity.score_toxicity, labelled(make), 0.5)
 
 
+def test_toxic_words_are_learned_from_all_labelled_texts(spark):
+    def make(seed, toxic):
+        words = prose(seed, 60)
+        if toxic:
+            words[seed % 60] = f"insult{seed // 2 % 10}"  # made-up stand-ins, each in a tenth of the toxic texts
+        return " ".join(words)
+
+    made = labelled(make)
+    documents = spark.createDataFrame([(i, text, None, None, 0) for i, text, _ in made], DOCUMENTS)
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in made], "doc_id long, label int")
+    model = toxicity.train(documents, labels, per_label=30)
+    right = [(r.score >= 0.5) == (r.doc_id % 2 == 1) for r in toxicity.score_toxicity(documents, model).collect()]
+    assert np.mean(right) > 0.95
+
+
 def test_models_without_training_rows(spark):
     documents = spark.createDataFrame([(i, t, None, None, 0) for i, t in ODD], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id long, label int")
