@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.tables import save
 
+# Lines that repeat have no gap in their distribution: they are on any share of a site's pages from a tenth down.
+# Below this share, lines of articles that were copied with small changes would count as boilerplate.
+MAX_RATIO = 0.01
+
 
 def _lines(text: str) -> Column:
     return F.split(text, "\n")
@@ -21,17 +25,20 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def find_boilerplate(documents: DataFrame, host: str = "source", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def find_boilerplate(documents: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = 5) -> DataFrame:
     """Keys of the lines that more than `max_ratio` of a site's pages hold: host, boilerplate.
 
-    A page counts once for a line, however often it repeats it. Lines on fewer than `min_pages` pages are never
+    A page counts once for a line, however often it repeats it, and pages with the same lines count as one, so an article
+    that was copied many times is not taken for boilerplate. Lines on fewer than `min_pages` pages are never
     boilerplate, so small sites lose nothing by chance. The list of a site is short: it cannot be longer
     than the mean number of lines on its pages, divided by `max_ratio`.
     """
-    pages = documents.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.col("text").cast("string").alias("text"))
+    texts = documents.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.col("text").cast("string").alias("text"))
     filled = F.filter(_lines("text"), lambda line: F.trim(line) != "")
+    keys = F.sort_array(F.array_distinct(F.transform(filled, _key)))
+    pages = save(texts.select("host", keys.alias("lines")).distinct(), "pages")
     counted = (
-        pages.select("host", F.explode(F.array_distinct(F.transform(filled, _key))).alias("line"))
+        pages.select("host", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
@@ -45,7 +52,7 @@ def find_boilerplate(documents: DataFrame, host: str = "source", max_ratio: floa
     )
 
 
-def drop_boilerplate(documents: DataFrame, host: str = "source", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(documents: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = 5) -> DataFrame:
     """Cut boilerplate lines out of `text`; all other columns stay, and `n_dropped` counts the lines cut.
 
     Blank lines stay. Documents without a host belong to no site and are returned as they are, and so are null texts.

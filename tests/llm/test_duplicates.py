@@ -105,6 +105,14 @@ def test_boilerplate_is_judged_by_the_share_of_its_site(spark):
     assert (found[200], found[201], found[202], found[203]) == ((None, 0), ("", 0), ("Menu\nx", 0), ("", 1))
 
 
+def test_lines_on_few_pages_of_a_large_site_are_boilerplate_but_copied_articles_are_not(spark):
+    pages = [(i, f"story {i}\nShare this" if i % 25 == 0 else f"story {i}") for i in range(400)]
+    pages += [(1000 + i, "one article\nwith two lines") for i in range(40)]
+    documents = spark.createDataFrame([(key, text, None, "s", 0) for key, text in pages], DOCUMENTS)
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents).collect()}
+    assert found == {key: text.removesuffix("\nShare this") for key, text in pages}
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], DOCUMENTS)
     for operator in (substring_dedup.remove_repeats, near_dedup.find_groups, near_dedup.drop_near_duplicates, line_dedup.drop_boilerplate):
