@@ -21,6 +21,8 @@ from loadlens.llm.tables import save
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
+# Documents above this share of a block are chosen one by one, before the blocks are.
+LONG_SHARE = 0.1
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, total_share: float = 1.5, max_repeats: int = 2) -> DataFrame:
@@ -139,52 +141,104 @@ def _place(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "copy", "doc_id")
 
 
+def _fit(documents: str, begin: Column, want: Column, fits_anyway: Column) -> Column:
+    """Places of the documents (place, size) that fit under `want` one after the other, from `begin` words on."""
+    def add(state: Column, document: Column) -> Column:
+        fits = fits_anyway | (state["sum"] + document["size"] <= state["want"])
+        return F.struct(
+            F.when(fits, state["sum"] + document["size"]).otherwise(state["sum"]).alias("sum"),
+            state["want"].alias("want"),
+            F.when(fits, F.array_append(state["only"], document["place"])).otherwise(state["only"]).alias("only"),
+        )
+
+    start = F.struct(begin.cast("long").alias("sum"), want.alias("want"), F.array().cast("array<long>").alias("only"))
+    return F.aggregate(documents, start, add, lambda state: state["only"])
+
+
+def choose_long(long: DataFrame, seed: int) -> DataFrame:
+    """Which of the long documents a copy of a source takes: the same columns and `taken`.
+
+    They get the share of the target that they have of the source, up to one document more or less, drawn by chance. Where the
+    other documents cannot fill the rest, further long ones that fit do.
+    """
+    by_copy = Window.partitionBy("source_no", "copy")
+    before = F.coalesce(F.sum("size").over(by_copy.orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    luck = _uniform(F.lit(seed), F.lit("long"), F.col("place"))
+    share = F.col("want") / F.col("source_size") * F.col("long_words")
+    drawn = save(
+        long.withColumn("before", before)
+        .withColumn("long_words", F.sum("size").over(by_copy))
+        .withColumn("taken", (F.col("before") + luck * F.col("size") < share) & (F.col("before") + F.col("size") <= F.col("want")))
+        .withColumn("gap", F.col("want") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).over(by_copy))
+        .withColumn("gap", F.col("gap") - F.col("source_size") + F.col("long_words")),
+        "long-documents",
+    )
+    # The gap is shorter than the one document that chance left out, so few are added.
+    more = (
+        drawn.where("not taken and size <= gap")
+        .groupBy("source_no", "copy", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("held"))
+        .select("source_no", "copy", F.explode(_fit("held", F.lit(0), F.col("gap"), F.lit(False))).alias("place"), F.lit(True).alias("added"))
+        .distinct()
+    )
+    chosen = drawn.join(more, ["source_no", "copy", "place"], "left")
+    return chosen.select(*long.columns, (F.col("taken") | F.coalesce("added", F.lit(False))).alias("taken"))
+
+
 def plan_mix(sizes: DataFrame, sources: DataFrame, shards: int, block_words: int, max_repeats: int, seed: int) -> DataFrame:
     """Which blocks the mix takes, and which shard takes each.
 
     `sizes` has doc_id, source and size, `sources` what `source_targets` returns. Returns source_no,
-    copy, block, only and shard. Only the last block of a source is taken in part: `only` then lists the places of
-    the documents that still fit under the target, and is null for whole blocks. Blocks are small, so the list is short.
+    copy, block, only and shard. Long documents are chosen first, and whole blocks of the others fill what is left of the target, the
+    last one in part. `only` lists the places of the documents taken from a block, and is null where all are. Blocks are small, so the list is short.
     """
     copies = F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))
     wanted = sources.select("source", "source_no", "source_size", "documents", "target", copies.alias("copy")).select(
         "source",
         "source_no",
+        "source_size",
         "copy",
         _block_count(block_words).alias("count"),
         F.least(F.col("source_size"), F.col("target") - F.col("copy") * F.col("source_size")).alias("want"),
     ).where("want > 0")
     dealt = sizes.withColumnRenamed("source", "of").join(wanted, F.col("of").eqNullSafe(F.col("source"))).select(
-        "source_no", "copy", "want", "size", "doc_id", _block_of(seed).alias("block"), _place(seed).alias("place")
+        "source_no", "source_size", "copy", "want", "size", "doc_id", _block_of(seed).alias("block"), _place(seed).alias("place")
     )
+    is_long = F.col("size") > LONG_SHARE * block_words
+    keys = ["source_no", "copy", "block"]
+    long = save(choose_long(dealt.where(is_long).drop("doc_id"), seed), "long-chosen")
+    taken = long.groupBy("source_no", "copy").agg(F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("long_words"))
+    long_blocks = long.groupBy(keys).agg(F.collect_list(F.when(F.col("taken"), F.col("place"))).alias("long"), F.min("taken").alias("all_long"))
     by_copy = Window.partitionBy("source_no", "copy").orderBy("block")
     blocks = save(
-        dealt.groupBy("source_no", "copy", "block", "want")
-        .agg(F.sum("size").alias("words"))
+        dealt.groupBy(*keys, "want")
+        .agg(F.sum(F.when(is_long, 0).otherwise(F.col("size"))).alias("words"))
+        .join(taken, ["source_no", "copy"], "left")
+        .withColumn("want", F.col("want") - F.coalesce("long_words", F.lit(0)))
         .withColumn("before", F.coalesce(F.sum("words").over(by_copy.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .where("before < want"),
+        .join(long_blocks, keys, "left")
+        .withColumn("fits", F.col("before") + F.col("words") <= F.col("want"))
+        .withColumn("whole", F.col("fits") & F.coalesce("all_long", F.lit(True)))
+        .where("before < want or size(long) > 0"),
         "blocks",
     )
-    cut = blocks.where("before + words > want").select("source_no", "copy", "block", "before")
-
-    def fit(state: Column, document: Column) -> Column:
-        fits = state["sum"] + document["size"] <= state["want"]
-        return F.struct(
-            F.when(fits, state["sum"] + document["size"]).otherwise(state["sum"]).alias("sum"),
-            state["want"].alias("want"),
-            F.when(fits, F.array_append(state["only"], document["place"])).otherwise(state["only"]).alias("only"),
-        )
-
-    begin = F.struct(F.col("before").alias("sum"), F.col("want"), F.array().cast("array<long>").alias("only"))
+    cut = blocks.where("not whole").select(*keys, F.col("want").alias("left"), "before", "fits")
     parts = (
-        dealt.where("size > 0")
-        .join(cut, ["source_no", "copy", "block"])
-        .groupBy("source_no", "copy", "block", "want", "before")
+        dealt.where(~is_long)
+        .join(cut, keys)
+        .where("size > 0 or fits")
+        .groupBy(*keys, "left", "before", "fits")
         .agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("held"))
-        .select("source_no", "copy", "block", F.aggregate("held", begin, fit, lambda state: state["only"]).alias("only"))
+        .select(*keys, _fit("held", F.col("before"), F.col("left"), F.col("fits")).alias("short"))
+    )
+    none = F.array().cast("array<long>")
+    parts = (
+        blocks.where("not whole")
+        .join(parts, keys, "left")
+        .select(*keys, F.concat(F.coalesce("short", none), F.coalesce("long", none)).alias("only"))
         .where(F.size("only") > 0)
     )
-    whole = blocks.where("before + words <= want").select("source_no", "copy", "block", F.lit(None).cast("array<long>").alias("only"))
+    whole = blocks.where("whole").select(*keys, F.lit(None).cast("array<long>").alias("only"))
     shuffled = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed), "copy", "block"), "copy", "block")
     chosen = save(whole.union(parts).withColumn("number", F.row_number().over(shuffled).cast("long")), "chosen")
     quotas = split_quotas(chosen.groupBy("source_no").agg(F.count("*").alias("blocks")), shards, seed)

@@ -155,6 +155,21 @@ def test_sources_reach_their_targets_and_shards_share_them(spark):
     assert written.count() == sum(map(len, found.values())) and written.columns == [*documents.columns[:-1], "shard"]
 
 
+def test_a_very_long_document_leaves_no_gap(spark):
+    # Sources of 1,000 short documents and one with a fifth of the words; the last has long documents only.
+    data = [(k * 2000 + i, " ".join(["w"] * (5000 if i == 0 else 20)), f"s{k:02}") for k in range(12) for i in range(1001)]
+    data += [(90_000 + i, " ".join(["w"] * 900), "s12") for i in range(30)]
+    documents = spark.createDataFrame(data, "doc_id long, text string, source string")
+    found = {r.doc_id: len(r.shards) for r in mixing.mix_sources(documents, shard_words=50_000, block_words=1000).collect()}
+    sizes, taken = Counter(), Counter()
+    for key, text, source in data:
+        sizes[source] += text.count("w")
+        taken[source] += text.count("w") * found[key]
+    for source, target in fill_levels(sizes).items():
+        assert target - (900 if source == "s12" else 0.01 * target) <= taken[source] <= target
+    assert len({found[k * 2000] for k in range(12)}) > 1
+
+
 def test_quotas_are_split_without_loss(spark):
     quotas = spark.createDataFrame([(0, 1000), (1, 10), (2, 0), (3, 1)], "source_no int, blocks long")
     dealt = mixing.split_quotas(quotas, 6).collect()
