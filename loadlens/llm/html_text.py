@@ -4,7 +4,11 @@ A page is read once as a stream of parser events and cut into blocks, the lines
 its characters for each tag inside it. Ratios are smoothed over neighbouring blocks with a Gaussian, and the blocks
 above a threshold form clusters of dense text. The content region is the smallest element that holds
 the densest cluster whole: the article rather than the page. Everything in it that is not marked as something else is main text,
-so a short paragraph in an article stays although its own ratio is low.
+so a short paragraph in an article stays although its own ratio is low. On pages without an article or main element,
+other clusters that are nearly as dense add their own regions, since sections can stand side by side.
+
+A mark can also describe a page as a whole ("has-sidebar", "no-comments"), so it hides nothing where it stands on the page's
+frame or on the element that holds most of its text.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from loadlens.llm.words import chunks
 
 # Elements whose content is no text for readers, or stands beside the article.
 SKIPPED = frozenset(
-    """script style noscript template head title nav header footer aside form button select textarea
+    """script style noscript template head title nav header footer aside button select textarea
     iframe object svg canvas dialog menu""".split()
 )
 # Words in a class, id or role that mark such parts of a page.
@@ -40,6 +44,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that end where the next of their kind starts.
 CLOSED_BY_NEXT = frozenset("p li dt dd option tr td th".split())
 REGIONS = frozenset("article main".split())
+# Elements that never hide what they hold, whatever their marks.
+FRAMES = REGIONS | {"html", "body"}
+# A marked element or form with so many times the text outside of all such elements holds the content of the page.
+MOST = 2
+# Clusters of at least this share of the greatest text-to-tag ratio are further sections.
+ALIKE = 0.5
 SMOOTHING = 1.5
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAME_PARTS = re.compile(r"[^a-z0-9]+")
@@ -49,13 +59,14 @@ class PageReader(HTMLParser):
     """Collects the blocks of a page: their text, their number of tags, and the element each stands in.
 
     Elements are numbered as they open; `parents` leads from each to the one around it. Only elements that can matter
-    as a region or a mark are kept, so stray inline tags cost nothing.
+    as a region or a mark are kept, so stray inline tags cost nothing. `marked` leads from each to the nearest
+    element, itself included, that is a form or has a mark (0: none).
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
-        self.kinds, self.parents = [""], [0]
+        self.kinds, self.parents, self.marked = [""], [0], [0]
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.opened: Counter[str] = Counter()
         self.parts: list[str] = []
@@ -82,11 +93,13 @@ class PageReader(HTMLParser):
         if name == tag and tag in CLOSED_BY_NEXT:
             self._leave(len(self.open) - 1)
             skipped = self.open[-1][2]
-        hides = tag in SKIPPED or (bool(attrs) and _is_marked(attrs))
+        marked = tag == "form" or (tag not in FRAMES and bool(attrs) and _is_marked(attrs))
+        hides = tag in SKIPPED or (inline and marked)
         if inline and not hides:
             return
         self.kinds.append(tag)
         self.parents.append(self.open[-1][1])
+        self.marked.append(len(self.kinds) - 1 if marked else self.marked[self.open[-1][1]])
         self.open.append((tag, len(self.kinds) - 1, skipped or hides))
         self.opened[tag] += 1
 
@@ -106,6 +119,29 @@ class PageReader(HTMLParser):
         if not self.open[-1][2]:
             self.parts.append(data)
 
+    def around(self, element: int) -> list[int]:
+        """The elements that lead to this one, from the page down."""
+        found = [element]
+        while found[-1]:
+            found.append(self.parents[found[-1]])
+        return found[::-1]
+
+    def visible_blocks(self) -> list[tuple[str, int, int]]:
+        """The blocks outside of marked elements, and those of the marked element that holds most of the text.
+
+        Where an article stands outside, a longer text with a mark is still a comment or a notice.
+        """
+        sizes = Counter({0: 0})
+        for text, _, element in self.blocks:
+            sizes[self.marked[element]] += len(text)
+        shown, most = {0}, max(sizes, key=sizes.__getitem__)
+        outside = {element for _, _, element in self.blocks if not self.marked[element]}
+        if sizes[most] > MOST * sizes[0] and not any(self.kinds[x] in REGIONS for element in outside for x in self.around(element)):
+            while most:
+                shown.add(most)
+                most = self.marked[self.parents[most]]
+        return [block for block in self.blocks if self.marked[block[2]] in shown]
+
 
 def _is_marked(attrs: list[tuple[str, str | None]]) -> bool:
     """Whether the attributes of an element say that it is hidden or not part of the article."""
@@ -117,18 +153,27 @@ def _is_marked(attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
-def _densest_cluster(blocks: list[tuple[str, int, int]]) -> tuple[int, int]:
-    """First and last block of the cluster with the most text, among runs whose smoothed ratio exceeds the average."""
+def _dense_clusters(blocks: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """First and last block of the runs whose smoothed ratio exceeds the average.
+
+    The one with the most text comes first, then those with a ratio like its own.
+    """
     sizes = np.array([len(text) for text, _, _ in blocks], float)
-    ratios = sizes / np.array([max(tags, 1) for _, tags, _ in blocks])
+    tags = np.array([max(count, 1) for _, count, _ in blocks])
+    ratios = sizes / tags
     reach = np.arange(-int(3 * SMOOTHING), int(3 * SMOOTHING) + 1)
     kernel = np.exp(-(reach**2) / (2 * SMOOTHING**2))
     smooth = np.convolve(ratios, kernel / kernel.sum())[reach[-1] : reach[-1] + len(ratios)]
     dense = np.concatenate([[False], smooth >= smooth.mean(), [False]])
-    begin, end = np.flatnonzero(~dense[:-1] & dense[1:]), np.flatnonzero(dense[:-1] & ~dense[1:])
-    totals = np.append(0, np.cumsum(sizes))
-    most = int(np.argmax(totals[end] - totals[begin]))
-    return int(begin[most]), int(end[most]) - 1
+    runs = []
+    for begin, end in zip(np.flatnonzero(~dense[:-1] & dense[1:]), np.flatnonzero(dense[:-1] & ~dense[1:])):
+        # Smoothing carries a run over its edges, into blocks that are not dense themselves.
+        own = begin + np.flatnonzero(ratios[begin:end] >= smooth.mean())
+        runs.append((int(own[0]), int(own[-1])) if len(own) else (int(begin), int(end) - 1))
+    texts = [sizes[first : last + 1].sum() for first, last in runs]
+    density = [text / tags[first : last + 1].sum() for text, (first, last) in zip(texts, runs)]
+    most = int(np.argmax(texts))
+    return [runs[most], *[run for i, run in enumerate(runs) if i != most and density[i] >= ALIKE * density[most]]]
 
 
 def extract_text(html: str | None) -> str:
@@ -142,28 +187,27 @@ def extract_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = page.visible_blocks()
+    if not blocks:
         return ""
 
-    def around(element: int) -> list[int]:
-        found = [element]
-        while found[-1]:
-            found.append(page.parents[found[-1]])
-        return found[::-1]
-
-    first, last = _densest_cluster(page.blocks)
-    shared = around(page.blocks[first][2])
-    for _, _, element in page.blocks[first + 1 : last + 1]:
-        other = around(element)
-        shared = [x for x, y in zip(shared, other) if x == y]
-    if page.kinds[shared[-1]] in CLOSED_BY_NEXT or page.kinds[shared[-1]] in HEADINGS:
-        shared = shared[:-1]
-    region = next((element for element in reversed(shared) if page.kinds[element] in REGIONS), shared[-1])
-    inside = {region}
-    for element in range(region + 1, len(page.kinds)):
+    def region(first: int, last: int) -> int:
+        shared = page.around(blocks[first][2])
+        for _, _, element in blocks[first + 1 : last + 1]:
+            other = page.around(element)
+            shared = [x for x, y in zip(shared, other) if x == y]
+        if page.kinds[shared[-1]] in CLOSED_BY_NEXT or page.kinds[shared[-1]] in HEADINGS:
+            shared = shared[:-1]
+        return next((element for element in reversed(shared) if page.kinds[element] in REGIONS), shared[-1])
+
+    clusters = _dense_clusters(blocks)
+    if not REGIONS.isdisjoint(page.kinds):
+        clusters = clusters[:1]
+    inside = {region(*cluster) for cluster in clusters}
+    for element in range(min(inside) + 1, len(page.kinds)):
         if page.parents[element] in inside:
             inside.add(element)
-    return "\n\n".join(text for text, _, element in page.blocks if element in inside)
+    return "\n\n".join(text for text, _, element in blocks if element in inside)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

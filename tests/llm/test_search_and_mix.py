@@ -111,6 +111,26 @@ def test_a_page_without_article_elements_keeps_its_dense_part():
     assert text.split("\n\n") == [" ".join(prose(i, 40)) for i in range(5)]
 
 
+def test_marks_on_the_whole_page_hide_nothing():
+    story = "".join(f"<p>{' '.join(prose(i, 40))}</p>" for i in range(5))
+    aside = "<div class=sidebar>Latest news</div><ol class=comments><li class=comment>Me too</ol>"
+    expected = [" ".join(prose(i, 40)) for i in range(5)]
+    for page in (
+        f"<body class='home has-sidebar'><div>{story}</div>{aside}</body>",
+        f"<body><div class='content no-comments'>{story}{aside}</div></body>",
+        f"<body><form action=x><div class='content no-comments'>{story}</div>{aside}</form></body>",
+        f"<body><article class='post no-comments'>{story}{aside}</article></body>",
+    ):
+        assert html_text.extract_text(page).split("\n\n") == expected
+
+
+def test_sections_side_by_side_are_all_kept():
+    links = "".join(f"<li><a href=x>{i}</a></li>" for i in range(12))
+    sections = ["".join(f"<p>{' '.join(prose(9 * k + i, 40))}</p>" for i in range(4)) for k in range(3)]
+    text = html_text.extract_text("<body>" + "".join(f"<div>{s}</div><ul>{links}</ul>" for s in sections) + "</body>")
+    assert text.split("\n\n") == [" ".join(prose(9 * k + i, 40)) for k in range(3) for i in range(4)]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "plain text", "<", "</p></div>", "<p", "<![CDATA[x]]>", "<div>" * 3000 + "deep", "&#x41;&bogus;", "<nav>only a menu</nav>"]
     pages = spark.createDataFrame([(i, None, html) for i, html in enumerate(odd)], "page_id long, url string, html string")
