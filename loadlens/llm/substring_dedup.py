@@ -1,19 +1,17 @@
 """Removes passages that already occur earlier in the corpus.
 
-Every word of the corpus starts a suffix. Suffixes that agree in their first
-`min_words` words sit below one deep internal node of the corpus's suffix tree, and all
-but the earliest of them start a repeat. The tree is never built whole. Its
-suffixes are split by prefix, and every prefix group becomes one small subtree:
-
-1. Each stretch of text is cut where its *landmark* changes: the 5-word prefix with
-   the least hash within reach. Equal windows have equal landmarks, so all suffixes of a
-   repeat meet in the group of one landmark, and only an eighth of the positions must
-   be counted to see which groups hold more than one suffix. Most text has no repeat and
+A repeat of `min_words` words or more consists of windows of exactly `min_words` words that occurred before. So
+hashes of such windows, grouped by a minimiser, take the place of a suffix tree: they find the same words to cut, and
+most of the text never has to be moved. No tree is built, and maximal repeats are not listed.
+
+1. Each stretch of text is cut where its *landmark* changes: the 5-word shingle with
+   the least hash anywhere in the window. Equal windows have equal landmarks, so all copies of a
+   window meet in the group of one landmark, and only an eighth of the positions must
+   be counted to see which groups hold more than one window. Most text has no repeat and
    goes no further.
-2. A group too large for memory gets a longer prefix: its suffixes are split
-   by the whole window instead of the landmark.
-3. Groups stream through the tasks in sorted order. A task holds the deep nodes of one
-   group at a time and reports every suffix that reaches a node which has one already.
+2. A group too large for memory is split by the hash of the whole window instead of the landmark.
+3. Groups stream through the tasks in sorted order. A task holds the window hashes of one
+   group at a time and reports every window that has occurred before.
 
 Repeats within one chunk of documents are settled before the shuffle, so a passage that
 a third of all documents share sends one row per chunk, not one per document.
