@@ -134,7 +134,7 @@ def find_nearest(points: DataFrame, queries: DataFrame, count: int = 20, relax:
 
     Both inputs have vec_id and embedding. A query is never its own neighbour (by vec_id), and equal scores go to the smaller vec_id.
     If there are fewer points, all are returned. Vectors that are null, zero, or hold a null or non-finite component take no part,
-    nor do rows without a vec_id, and vectors of different lengths are never compared.
+    nor do rows without a vec_id, and vectors of different lengths are never compared. Rows with equal vec_id and vector count as one.
     """
     held = _valid(points)
     size = held.agg(F.count("*").alias("points"), F.max(_norm("vector")).alias("longest")).first()
@@ -162,7 +162,7 @@ def _valid(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
-    return vectors.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
+    return vectors.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).distinct()
 
 
 def embedding_neighbours(spark, data_dir: str) -> DataFrame:

@@ -81,6 +81,14 @@ def test_exact_search_equals_brute_force_with_ties_and_odd_vectors(spark, monkey
     assert [(r.query_id, r.rank, r.vec_id) for r in found] == expected
 
 
+def test_repeated_rows_count_once(spark):
+    points = np.random.default_rng(5).normal(size=(60, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    often = table.union(table).union(table)
+    once, repeated = (sorted(nearest.find_nearest(t, t.where("vec_id < 3"), 10).collect()) for t in (table, often))
+    assert len(once) == 30 and repeated == once
+
+
 def test_relaxed_search_keeps_most_neighbours_and_few_points_are_all_returned(spark):
     centres = np.random.default_rng(3).normal(size=(20, 16))
     points = np.repeat(centres, 100, axis=0) + np.random.default_rng(4).normal(size=(2000, 16)) * 0.2
