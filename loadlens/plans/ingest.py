@@ -1,22 +1,24 @@
 """Ingest runs: landed responses into the append-only raw table.
 
 A fetch is a distinct landed (country, source, url, fetched_at); copies landed
-twice count once. A fetch already in the raw table, found by its
-(country, source, ingested_at), was loaded before a stop and is skipped, so a
-rerun appends nothing. A fetch that yields no rows, or whose fetch fields are
+twice count once. The store of the raw table keeps a record of loaded fetches by
+(country, source, fetched_at). What it lists is skipped, so a rerun appends nothing,
+and no run reads the raw table to find that out. A fetch that yields no rows, or whose fetch fields are
 null, is refused whole. Every check is made per landed row before its records
 are exploded, so validation needs no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.config import FETCH_KEY, RAW_COLUMNS, RAW_SCHEMA
 from loadlens.sources import landing, raw as rawtable
+from loadlens.sources.store import TableStore
 from loadlens.functions.timecols import url_date
 
+ISSUES = "payload_issues"
 PREVIEW_ROWS = 200
 PREVIEW_ORDER = ["country", "source", "ingested_at", "ts_utc", "series_id"]
 # Microsecond text timestamps so a JSON preview keeps every instant exactly.
@@ -43,11 +45,8 @@ def expected_rows(landed: DataFrame) -> DataFrame:
     return landing.parse_body(landed).withColumn("_rows", F.coalesce(n, F.lit(0).cast("bigint"))).drop("doc")
 
 
-def pending_fetches(landed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Distinct landed fetches not yet in the raw table. Only raw rows as old as the landed fetches are looked at."""
-    times = landed.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")).first()
-    same_time = raw.where(F.col("ingested_at").between(F.lit(times["first"]), F.lit(times["last"])))
-    loaded = rawtable.loaded_fetches(same_time).select("country", "source", F.col("ingested_at").alias("fetched_at"))
+def pending_fetches(landed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Distinct landed fetches that are not among the loaded ones (country, source, fetched_at)."""
     return landed.dropDuplicates(FETCH_KEY).join(loaded, ["country", "source", "fetched_at"], "left_anti")
 
 
@@ -56,9 +55,9 @@ def accepted_rows(fetches: DataFrame) -> DataFrame:
     return landing.flatten(fetches.where(fetch_fields_present()))
 
 
-def rows_to_append(landed: DataFrame, raw: DataFrame) -> DataFrame:
+def rows_to_append(landed: DataFrame, loaded: DataFrame) -> DataFrame:
     """The rows an ingest run would append: pending fetches, validated and flattened."""
-    return accepted_rows(pending_fetches(landed, raw))
+    return accepted_rows(pending_fetches(landed, loaded))
 
 
 def restrict_to_range(landed: DataFrame, country: str | None, start=None, end=None) -> DataFrame:
@@ -74,29 +73,32 @@ def restrict_to_range(landed: DataFrame, country: str | None, start=None, end=No
     return rows
 
 
-def ingest(spark: SparkSession, landed: DataFrame, raw_path: str, issues_path: str | None = None) -> DataFrame:
-    """Append every pending landed fetch to the raw table at `raw_path`; return the rows appended.
+def append_pending(landed: DataFrame, store: TableStore, run: str = "ingest") -> DataFrame:
+    """Add every pending fetch to the raw table, and what is wrong with it to the issues table; returns the added rows.
 
-    The batch is checkpointed before the append, so the returned rows are the
-    ones written, not a recomputation against the grown table.
+    Others see them after the store's next switch.
     """
-    rawtable.create_if_absent(spark, raw_path)
-    raw = rawtable.read_raw(spark, raw_path)
-    pending = pending_fetches(landed, raw).checkpoint(eager=True)
-    if issues_path is not None:
-        landing.contract_issues(pending).write.mode("append").parquet(issues_path)
-    batch = accepted_rows(pending).checkpoint(eager=True)
-    rawtable.append(batch, raw_path)
-    return batch
+    pending = pending_fetches(landed, store.read(rawtable.LOADED_FETCHES)).persist()
+    store.add(ISSUES, landing.contract_issues(pending), "fetched_at", ["country", "source"], run)
+    rows = rawtable.add_rows(store, accepted_rows(pending), run)
+    pending.unpersist()
+    return rows
+
+
+def ingest(landed: DataFrame, store: TableStore) -> DataFrame:
+    """Append every pending landed fetch to the raw table of a store; return the rows appended."""
+    rows = append_pending(landed, rawtable.open_store(store))
+    store.switch()
+    return rows
 
 
-def raw_append(spark: SparkSession, landed: DataFrame, raw_path: str) -> DataFrame:
+def raw_append(landed: DataFrame, store: TableStore) -> DataFrame:
     """Append each landed fetch as one batch; return one status row per batch.
 
     A batch is refused when it yields no rows or its fetch fields are null.
     No skip of loaded fetches here: appending a batch again adds a second copy.
     """
-    rawtable.create_if_absent(spark, raw_path)
+    rawtable.open_store(store)
     fetches = expected_rows(landed.dropDuplicates(FETCH_KEY))
     status = fetches.select(
         *FETCH_KEY,
@@ -106,7 +108,8 @@ def raw_append(spark: SparkSession, landed: DataFrame, raw_path: str) -> DataFra
     appended = landed.dropDuplicates(FETCH_KEY).join(
         status.where(F.col("status") == "appended").select(*FETCH_KEY), FETCH_KEY, "left_semi"
     )
-    rawtable.append(landing.flatten(appended), raw_path)
+    rawtable.add_rows(store, landing.flatten(appended))
+    store.switch()
     return status
 
 
@@ -122,12 +125,12 @@ def landing_backlog(landed: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def dry_run(landed: DataFrame, raw: DataFrame, preview_path: str, n: int = PREVIEW_ROWS) -> DataFrame:
+def dry_run(landed: DataFrame, loaded: DataFrame, preview_path: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Write the first `n` rows an ingest would append as JSON Lines; the raw table is untouched.
 
     Ordering with a limit runs as a per-partition top-n and a merge, never a full sort.
     """
-    preview = rows_to_append(landed, raw).orderBy(*PREVIEW_ORDER).limit(n)
+    preview = rows_to_append(landed, loaded).orderBy(*PREVIEW_ORDER).limit(n)
     preview.coalesce(1).write.option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(preview_path)
     spark = landed.sparkSession
     return spark.read.schema(RAW_SCHEMA).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(preview_path).select(*RAW_COLUMNS)

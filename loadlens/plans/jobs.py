@@ -3,7 +3,7 @@
 A data folder holds ``observations.parquet``, ``actual_payloads.parquet`` and
 ``forecast_payloads.parquet``. Jobs that write (marts, merges, previews) write
 below the shared folder named by ``spark.checkpoint.dir`` and return what they
-wrote, read back. Jobs that append to a raw table take its path.
+wrote, read back. Jobs that append to a raw table take its store.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from loadlens.config import COMPONENT_SERIES, FEATURE_COLUMNS, GBT_TREES, RAW_COLUMNS, RESULT_COLUMNS
 from loadlens.operators import backtest, catalog, features, gaps, history, pairing, quality, reports, resample, versions
-from loadlens.plans import ingest, marts
+from loadlens.plans import ingest, marts, nightly
 from loadlens.session import fresh_dir, use_utc
 from loadlens.sources import landing
-from loadlens.sources.raw import read_raw, rewrite
+from loadlens.sources.raw import LOADED_FETCHES, open_store, read_raw, rewrite
+from loadlens.sources.store import TableStore
 from loadlens.functions.timecols import calendar_columns, calendar_sql, hour_floor
 
 
@@ -140,22 +141,37 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.suite_table(spark, checks)
 
 
+def raw_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """A new store whose raw table is the one in the data folder. It is linked, not copied, and stays as it is."""
+    use_utc(spark)
+    return open_store(TableStore(spark, fresh_dir(spark, "store")), f"{data_dir}/observations.parquet")
+
+
+def pending_rows(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """The rows of all landed fetches that the store has not loaded."""
+    return ingest.rows_to_append(landed(spark, data_dir), store.read(LOADED_FETCHES)).checkpoint(eager=True)
+
+
 def staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current-load table from observations, then merge the pending landed batch into it."""
-    raw = observations(spark, data_dir)
-    base = fresh_dir(spark, "staged_upsert")
-    marts.write_table(versions.staged_load(raw), f"{base}/table", "ts_utc", ["country", "series_type"])
-    batch = ingest.rows_to_append(landed(spark, data_dir), raw).checkpoint(eager=True)
-    return marts.staged_upsert(spark, f"{base}/table", batch)
+    store = raw_store(spark, data_dir)
+    store.replace(marts.STAGED, staged_load(spark, data_dir), "ts_utc", ["country", "series_type"])
+    return marts.staged_upsert(store, pending_rows(spark, data_dir, store))
 
 
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly table from observations, then merge the pending landed batch into it."""
-    raw = observations(spark, data_dir)
-    base = fresh_dir(spark, "hourly_upsert")
-    marts.write_table(resample.load_hourly(raw), f"{base}/table", "hour_utc", ["country", "series_type"])
-    batch = ingest.rows_to_append(landed(spark, data_dir), raw).checkpoint(eager=True)
-    return marts.hourly_upsert(spark, f"{base}/table", raw, batch)
+    store = raw_store(spark, data_dir)
+    store.replace(marts.HOURLY, hourly(spark, data_dir).select(*marts.HOURLY_COLUMNS), "hour_utc", ["country", "series_type"])
+    return marts.hourly_upsert(store, observations(spark, data_dir), pending_rows(spark, data_dir, store))
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables from observations, then run a night's refresh with what has landed; what changed per table and area."""
+    store = raw_store(spark, data_dir)
+    nightly.build(store)
+    store.switch()
+    return nightly.refresh(store, landed(spark, data_dir))
 
 
 # ---------------------------------------------------------------- checks and coverage
@@ -425,24 +441,22 @@ def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.dry_run(landed(spark, data_dir), observations(spark, data_dir), fresh_dir(spark, "ingest_preview"))
+    loaded = raw_store(spark, data_dir).read(LOADED_FETCHES)
+    return ingest.dry_run(landed(spark, data_dir), loaded, fresh_dir(spark, "ingest_preview"))
 
 
-def ingest_feeds(spark: SparkSession, data_dir: str, raw_path: str) -> DataFrame:
-    """Append pending landed fetches to the raw table at `raw_path`, with an issues table beside it."""
-    return ingest.ingest(spark, landed(spark, data_dir), raw_path, fresh_dir(spark, "payload_issues"))
+def ingest_feeds(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """Append pending landed fetches to the raw table of a store, with an issues table beside it."""
+    return ingest.ingest(landed(spark, data_dir), store)
 
 
-def ingest_range(spark: SparkSession, data_dir: str, raw_path: str, country: str = "de", start=None, end=None) -> DataFrame:
+def ingest_range(spark: SparkSession, data_dir: str, store: TableStore, country: str = "de", start=None, end=None) -> DataFrame:
     """Ingest only one area's landed fetches whose requested dates lie in [start, end]."""
-    scoped = ingest.restrict_to_range(landed(spark, data_dir), country, start, end)
-    return ingest.ingest(spark, scoped, raw_path)
-
-
-def raw_append(spark: SparkSession, data_dir: str, raw_path: str) -> DataFrame:
-    return ingest.raw_append(spark, landed(spark, data_dir), raw_path)
+    return ingest.ingest(ingest.restrict_to_range(landed(spark, data_dir), country, start, end), store)
 
 
+def raw_append(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    return ingest.raw_append(landed(spark, data_dir), store)
 
 
 # Reference SQL (DuckDB, session zone UTC) of the calendar job above.

@@ -5,10 +5,9 @@ partitioned by UTC date and clustered by key; the revision log is rewritten in
 full, clustered by area. Each model is followed by its checks, and a model is
 skipped when an error-severity check failed on a model it reads.
 
-Merges recompute only what a new batch touches and rewrite only the date
-partitions holding changed keys: the new partition contents are first written
-to a staging folder, then swapped in with a dynamic partition overwrite, so a
-table is never read and overwritten by the same job.
+Merges recompute only what a new batch touches and write only the dates
+that hold changed keys. They work on tables of a store, which shows a merge
+once all of it is written.
 """
 
 from __future__ import annotations
@@ -16,16 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.config import HOURLY_COLUMNS, STAGED_COLUMNS
+from loadlens.config import HOURLY_COLUMNS
 from loadlens.operators import quality
 from loadlens.operators.pairing import forecast_accuracy
 from loadlens.operators.resample import hourly_rollup, load_hourly
 from loadlens.operators.versions import LOAD_KEY, _staged_projection, load_versions, load_revisions, pick_newest, staged_load
 from loadlens.functions.timecols import hour_floor
-from loadlens.session import fresh_dir
-from loadlens.sources.raw import on_dates
+from loadlens.sources.store import DATE_PARTITION, TableStore, on_dates
 
-DATE_PARTITION = "date_utc"
+# Tables of a store.
+STAGED, HOURLY, ACCURACY, REVISIONS = "staged_load", "load_hourly", "forecast_accuracy", "load_revisions"
 
 
 def write_table(df: DataFrame, path: str, time_column: str | None, cluster_by: list[str], mode: str = "overwrite") -> None:
@@ -99,76 +98,40 @@ def _touched_dates(keys: DataFrame, time_column: str) -> list:
     return [r[0] for r in keys.select(F.to_date(time_column).alias("d")).distinct().collect()]
 
 
-def _swap_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str, time_column: str, cluster_by: list[str]) -> None:
-    """Replace the date partitions of `new_rows`. They pass through a staging folder, which is removed afterwards."""
-    staging_path = fresh_dir(spark, "swap")
-    write_table(new_rows, staging_path, time_column, cluster_by)
-    staged = spark.read.parquet(staging_path)
-    (
-        staged.hint("rebalance", DATE_PARTITION)
-        .sortWithinPartitions(DATE_PARTITION, *cluster_by, time_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_PARTITION)
-        .parquet(table_path)
-    )
-    folder = spark._jvm.org.apache.hadoop.fs.Path(staging_path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def merge_newest(
-    spark: SparkSession,
-    table_path: str,
-    rows: DataFrame,
-    key: list[str],
-    columns: list[str],
-    time_column: str,
-    cluster_by: list[str],
-) -> list:
-    """Merge rows into a table holding the newest row per key; returns the UTC dates rewritten.
-
-    Only date partitions holding a key of `rows` are read and rewritten. The
-    merge is a maximum, so it is order-free and merging the same rows again
-    changes nothing.
+    store: TableStore, table: str, rows: DataFrame, key: list[str], time_column: str, cluster_by: list[str]
+) -> None:
+    """Merge rows into a table holding the newest row per key.
+
+    Only dates that hold a key of `rows` are read and replaced. The merge is a maximum, so it is order-free and
+    merging the same rows again changes nothing. The caller switches.
     """
-    rows = rows.select(*columns).persist()
+    rows = rows.persist()
     dates = _touched_dates(rows, time_column)
     if dates:
-        merged = rows
-        if path_exists(spark, table_path):
-            stored = spark.read.parquet(table_path).where(F.col(DATE_PARTITION).isin(dates)).select(*columns)
-            merged = stored.unionByName(rows)
-        _swap_partitions(spark, pick_newest(merged, key), table_path, time_column, cluster_by)
+        merged = store.read(table, dates).unionByName(rows) if table in store else rows
+        store.replace(table, pick_newest(merged, key), time_column, cluster_by, dates)
     rows.unpersist()
-    return dates
 
 
-def staged_upsert(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
+def merge_staged(store: TableStore, batch: DataFrame) -> None:
+    """Merge a batch of raw rows into the stored current-load table."""
+    columns = ["country", "ts_utc", "ts_local", "series_type", "value", "interval_minutes", "available_until", "ingested_at"]
+    merge_newest(store, STAGED, _staged_projection(load_versions(batch).select(*columns)), LOAD_KEY, "ts_utc", ["country", "series_type"])
+
+
+def staged_upsert(store: TableStore, batch: DataFrame) -> DataFrame:
     """Merge a batch of raw rows into the stored current-load table; return the table afterwards.
 
     For each key the batch touches, the newest of the stored current row and the
     batch's versions wins; other keys keep their rows. Merging twice equals merging once.
     """
-    candidates = _staged_projection(
-        load_versions(batch).select(
-            "country", "ts_utc", "ts_local", "series_type", "value", "interval_minutes", "available_until", "ingested_at"
-        )
-    ).persist()
-    dates = _touched_dates(candidates, "ts_utc")
-    if dates:
-        stored = spark.read.parquet(table_path).where(F.col(DATE_PARTITION).isin(dates)).select(*STAGED_COLUMNS)
-        merged = pick_newest(stored.unionByName(candidates), LOAD_KEY)
-        _swap_partitions(spark, merged, table_path, "ts_utc", ["country", "series_type"])
-    candidates.unpersist()
-    return read_table(spark, table_path, STAGED_COLUMNS)
+    merge_staged(store, batch)
+    store.switch()
+    return store.read(STAGED)
 
 
-def hourly_upsert(spark: SparkSession, table_path: str, raw: DataFrame, batch: DataFrame) -> DataFrame:
+def hourly_upsert(store: TableStore, raw: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch into the stored hourly table, recomputing only the hours it touches.
 
     The touched hours are rebuilt from every version of their readings in the
@@ -180,7 +143,7 @@ def hourly_upsert(spark: SparkSession, table_path: str, raw: DataFrame, batch: D
     dates = _touched_dates(touched, "hour_utc")
     if dates:
         raw_versions = (
-            load_versions(on_dates(raw, dates))
+            load_versions(on_dates(raw, "ts_utc", dates))
             .withColumn("hour_utc", hour_floor("ts_utc"))
             .join(touched, key, "left_semi")
         )
@@ -189,9 +152,9 @@ def hourly_upsert(spark: SparkSession, table_path: str, raw: DataFrame, batch: D
             "ingested_at", "hour_utc",
         )
         picked = _staged_projection(pick_newest(versions, LOAD_KEY + ["hour_utc"], cluster_by=["country", "hour_utc"]))
-        recomputed = hourly_rollup(picked)
-        stored = spark.read.parquet(table_path).where(F.col(DATE_PARTITION).isin(dates)).select(*HOURLY_COLUMNS)
-        kept = stored.join(touched, key, "left_anti")
-        _swap_partitions(spark, kept.unionByName(recomputed), table_path, "hour_utc", ["country", "series_type"])
+        kept = store.read(HOURLY, dates).join(touched, key, "left_anti")
+        merged = kept.unionByName(hourly_rollup(picked).select(*HOURLY_COLUMNS))
+        store.replace(HOURLY, merged, "hour_utc", ["country", "series_type"], dates)
+        store.switch()
     touched.unpersist()
-    return read_table(spark, table_path, HOURLY_COLUMNS)
+    return store.read(HOURLY)

@@ -5,6 +5,9 @@ repeated append adds copies that the version operators collapse. The table is
 stored as Parquet partitioned by UTC date of ``ts_utc`` and sorted by area and
 series within each file, so date filters prune partitions and area filters
 skip row groups.
+
+Ingest runs keep the table in a store, beside a record of the fetches it holds. A run looks up there what is
+already loaded, and both change together.
 """
 
 from __future__ import annotations
@@ -13,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.config import FETCH_KEY, RAW_COLUMNS, RAW_SCHEMA
+from loadlens.sources.store import TableStore
 
 PARTITION_COLUMN = "date_utc"
+# Tables of a store: the raw rows, and one row for each fetch among them.
+OBSERVATIONS, LOADED_FETCHES = "observations", "loaded_fetches"
+CLUSTER_BY = ["country", "series_id", "source"]
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -22,12 +29,6 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
-def on_dates(raw: DataFrame, dates: list) -> DataFrame:
-    """Rows of the given UTC dates. Parquet skips row groups outside the range of the dates, and the list cuts what lies between."""
-    first, after = F.lit(min(dates)).cast("timestamp"), F.date_add(F.lit(max(dates)), 1).cast("timestamp")
-    return raw.where((F.col("ts_utc") >= first) & (F.col("ts_utc") < after) & F.to_date("ts_utc").isin(dates))
-
-
 def conform(rows: DataFrame) -> DataFrame:
     """Rows cast to the raw schema, in its column order."""
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
@@ -44,7 +45,7 @@ def append(rows: DataFrame, path: str) -> None:
     out = conform(rows).withColumn(PARTITION_COLUMN, F.to_date("ts_utc"))
     (
         out.hint("rebalance", PARTITION_COLUMN)
-        .sortWithinPartitions(PARTITION_COLUMN, "country", "series_id", "source", "ts_utc")
+        .sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_BY, "ts_utc")
         .write.mode("append")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
@@ -63,16 +64,6 @@ def rewrite(raw: DataFrame, path: str) -> DataFrame:
     return before.join(after, "date_utc").withColumn("copies_removed", F.col("rows_before") - F.col("rows_after"))
 
 
-def create_if_absent(spark: SparkSession, path: str) -> None:
-    """Create an empty raw table with the fixed schema when nothing exists at `path`."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        spark.createDataFrame([], RAW_SCHEMA).withColumn(PARTITION_COLUMN, F.lit(None).cast("date")).write.partitionBy(
-            PARTITION_COLUMN
-        ).parquet(path)
-
-
 def loaded_fetches(raw: DataFrame) -> DataFrame:
     """Distinct (country, source, ingested_at) of the raw table with their row counts.
 
@@ -81,6 +72,32 @@ def loaded_fetches(raw: DataFrame) -> DataFrame:
     return raw.groupBy("country", "source", "ingested_at").agg(F.count(F.lit(1)).alias("rows_in_table"))
 
 
+def open_store(store: TableStore, path: str | None = None) -> TableStore:
+    """Begin the raw table of a store, with the record of its loaded fetches.
+
+    The Parquet table at `path`, if given, becomes its first part. It is read once, for the fetches that it holds.
+    """
+    if OBSERVATIONS not in store:
+        store.create(OBSERVATIONS, RAW_SCHEMA, "ts_utc")
+        if path is not None:
+            store.link(OBSERVATIONS, path, RAW_SCHEMA, "ts_utc")
+        record_fetches(store, store.read(OBSERVATIONS))
+        store.switch()
+    return store
+
+
+def add_rows(store: TableStore, rows: DataFrame, run: str = "ingest") -> DataFrame:
+    """Add rows to the raw table of a store and their fetches to the record; returns the rows as written. The caller switches."""
+    written = store.add(OBSERVATIONS, conform(rows), "ts_utc", CLUSTER_BY, run)
+    record_fetches(store, written)
+    return written
+
+
+def record_fetches(store: TableStore, rows: DataFrame) -> None:
+    fetches = rows.select("country", "source", F.col("ingested_at").alias("fetched_at")).distinct()
+    store.add(LOADED_FETCHES, fetches, "fetched_at", ["country", "source"])
+
+
 def landed_fetches(*landed: DataFrame) -> DataFrame:
     """Distinct landed fetches of several landing tables, with the number of identical copies."""
     rows = landed[0]

@@ -1,14 +1,10 @@
 """Fetch-arrival watch and continuous ingest.
 
 Fetch gaps: each micro-batch adds its distinct fetch times per (country,
-source) to a small fetch table, one row per fetch. It is written per batch id, so a
-replay overwrites rather than duplicates. The report is made from the whole table at the end.
+source) to a small table, one row per fetch. The report is made from the whole table at the end.
 
-Ingest: landed responses stream in fetch order. The fetches that the raw table
-held before the stream began are listed once, at its first start. Each batch skips those and
-the ones of earlier batches, records the rows of the rest per batch id, and appends the
-recorded rows that the raw table lacks. A stop at any point, even halfway through an
-append, therefore neither loses nor repeats rows.
+Ingest: each micro-batch of landed responses is an ingest run. Its rows and the record of
+its fetches appear together, so a stop at any point neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -16,16 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadlens.config import FETCH_KEY, FRESHNESS_WARN_HOURS, LANDING_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from loadlens.config import FRESHNESS_WARN_HOURS, LANDING_SCHEMA, RAW_SCHEMA
 from loadlens.functions.timecols import fractional_hours
 from loadlens.operators.quality import freshness_status
 from loadlens.plans import ingest as ingestplan
-from loadlens.plans.marts import path_exists
-from loadlens.sources import landing, raw as rawtable
+from loadlens.sources import raw as rawtable
+from loadlens.sources.store import TableStore
 from loadlens.streaming.common import file_stream, run_batches
 
-# A fetch gives one row for each of these.
-ROW_KEY = ["country", "source", "source_url", "ingested_at", "ts_utc", "ts_local", "series_id"]
 GAP_COLUMNS = ["country", "source", "previous_at", "next_at", "gap_hours", "status"]
 
 
@@ -47,50 +41,25 @@ def gaps_of(fetches: DataFrame, warn_hours: float = FRESHNESS_WARN_HOURS) -> Dat
 
 def fetch_gaps(spark: SparkSession, source_path: str, base: str, files_per_batch: int = 1) -> DataFrame:
     """Stream raw files, note the fetch times of each batch, and report the gaps among all of them."""
+    store = TableStore(spark, f"{base}/tables")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select("country", "source", "ingested_at").distinct().write.mode("overwrite").parquet(
-            f"{base}/fetches/batch={batch_id}"
-        )
+    def note(batch: DataFrame) -> None:
+        store.add("fetches", batch.select("country", "source", "ingested_at").distinct(), "ingested_at", ["country", "source"])
 
-    run_batches(file_stream(spark, source_path, RAW_SCHEMA, files_per_batch), handle, f"{base}/_checkpoint")
-    if not path_exists(spark, f"{base}/fetches"):
+    run_batches(file_stream(spark, source_path, RAW_SCHEMA, files_per_batch), store, note, f"{base}/_checkpoint")
+    if "fetches" not in store:
         return gaps_of(spark.createDataFrame([], "country string, source string, ingested_at timestamp"))
-    return gaps_of(spark.read.parquet(f"{base}/fetches"))
+    return gaps_of(store.read("fetches"))
 
 
-def stream_ingest(spark: SparkSession, landing_paths: list[str], raw_path: str, base: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream landed responses into the raw table; returns every row the stream appended."""
+def stream_ingest(
+    spark: SparkSession, landing_paths: list[str], store: TableStore, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Stream landed responses into the raw table of a store; returns every row that streams have appended to it."""
     streams = [file_stream(spark, p, LANDING_SCHEMA, files_per_batch) for p in landing_paths]
     source = streams[0]
     for s in streams[1:]:
         source = source.unionByName(s)
-    rawtable.create_if_absent(spark, raw_path)
-    before = f"{base}/loaded-before"
-    if not path_exists(spark, f"{before}/_SUCCESS"):
-        rawtable.loaded_fetches(rawtable.read_raw(spark, raw_path)).write.mode("overwrite").parquet(before)
-    loaded = spark.read.parquet(before).select("country", "source", F.col("ingested_at").alias("fetched_at"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        record = f"{base}/appended/batch={batch_id}"
-        if not path_exists(spark, f"{record}/_SUCCESS"):
-            pending = batch.dropDuplicates(FETCH_KEY).join(loaded, ["country", "source", "fetched_at"], "left_anti")
-            if batch_id > 0:
-                earlier = spark.read.parquet(f"{base}/fetches").where(F.col("batch") < batch_id).select(*FETCH_KEY)
-                pending = pending.join(earlier, FETCH_KEY, "left_anti")
-            pending = pending.persist()
-            pending.select(*FETCH_KEY).write.mode("overwrite").parquet(f"{base}/fetches/batch={batch_id}")
-            landing.contract_issues(pending).write.mode("overwrite").parquet(f"{base}/issues/batch={batch_id}")
-            ingestplan.accepted_rows(pending).write.mode("overwrite").parquet(record)
-            pending.unpersist()
-        rows = spark.read.schema(RAW_SCHEMA).parquet(record)
-        times = rows.agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")).first()
-        if times["first"] is None:
-            return
-        same_time = rawtable.read_raw(spark, raw_path).where(F.col("ingested_at").between(times["first"], times["last"]))
-        rawtable.append(rows.join(same_time.select(*ROW_KEY), ROW_KEY, "left_anti"), raw_path)
-
-    run_batches(source, handle, f"{base}/_checkpoint")
-    if not path_exists(spark, f"{base}/appended"):
-        return spark.createDataFrame([], RAW_SCHEMA)
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{base}/appended").select(*RAW_COLUMNS)
+    rawtable.open_store(store)
+    run_batches(source, store, lambda batch: ingestplan.append_pending(batch, store, "stream"), checkpoint)
+    return store.added(rawtable.OBSERVATIONS, "stream")

@@ -11,6 +11,7 @@ from loadlens.config import LANDING_SCHEMA
 from loadlens.operators import resample, versions
 from loadlens.plans import ingest, marts
 from loadlens.sources import landing, raw as rawtable
+from loadlens.sources.store import TableStore
 from tests.rows import ts, tsn
 
 URL = "https://feed.example/v2/public_power?country=de&start=2025-01-06&end=2025-01-06"
@@ -86,21 +87,39 @@ def test_payload_scan_range(spark):
 
 
 def test_ingest_twice_appends_nothing_and_refuses_empty(spark, scratch):
-    path = f"{scratch}/raw"
     good = {**DIRTY, "schema_version": "2.0"}
     empty = {**good, "data": []}
     landed = landed_df(spark, [good, good]).unionByName(landed_df(spark, [empty], fetched="2025-01-08 06:00"))
-    first = ingest.ingest(spark, landed, path).count()
+    first = ingest.ingest(landed, TableStore(spark, f"{scratch}/a")).count()
     assert first == 3
-    assert ingest.ingest(spark, landed, path).count() == 0
-    assert rawtable.read_raw(spark, path).count() == 3
-    status = {r["fetched_at"]: (r["status"], r["rows"]) for r in ingest.raw_append(spark, landed, f"{scratch}/raw2").collect()}
+    again = TableStore(spark, f"{scratch}/a")
+    assert ingest.ingest(landed, again).count() == 0
+    # A refused fetch stays pending, so each run reports its two issues.
+    assert again.read("observations").count() == 3 and again.read("payload_issues").count() == 4 + 2 + 2
+    other = TableStore(spark, f"{scratch}/b")
+    status = {r["fetched_at"]: (r["status"], r["rows"]) for r in ingest.raw_append(landed, other).collect()}
     assert status == {tsn("2025-01-07 06:00"): ("appended", 3), tsn("2025-01-08 06:00"): ("refused", 0)}
+    assert ingest.ingest(landed, other).count() == 0
+    ingest.raw_append(landed, other)
+    assert other.read("observations").count() == 6
+
+
+def test_pending_fetches_are_found_without_reading_the_raw_table(spark, scratch):
+    from tests.rows import raw_df, raw_row
+
+    raw_df(spark, [raw_row(at="2025-01-06 09:00", source=SRC, value=1.0)]).write.parquet(f"{scratch}/given")
+    store = rawtable.open_store(TableStore(spark, f"{scratch}/store"), f"{scratch}/given")
+    later = landed_df(spark, [DIRTY], fetched="2025-01-08 06:00")
+    landed = landed_df(spark, [DIRTY]).unionByName(later)
+    pending = ingest.pending_fetches(landed, store.read("loaded_fetches"))
+    assert all("loaded_fetches" in file for file in pending.inputFiles())
+    assert [r.fetched_at for r in pending.collect()] == [tsn("2025-01-08 06:00")]
+    assert ingest.ingest(landed, store).count() == 3 and store.read("observations").count() == 4
 
 
 def test_dry_run_writes_json_lines_and_leaves_raw(spark, scratch):
-    raw = spark.createDataFrame([], rawtable.RAW_SCHEMA)
-    preview = ingest.dry_run(landed_df(spark, [DIRTY]), raw, f"{scratch}/preview", n=2)
+    loaded = spark.createDataFrame([], "country string, source string, fetched_at timestamp")
+    preview = ingest.dry_run(landed_df(spark, [DIRTY]), loaded, f"{scratch}/preview", n=2)
     assert preview.count() == 2
     assert all(json.loads(line) for line in open(next(
         f"{scratch}/preview/{p}" for p in __import__("os").listdir(f"{scratch}/preview") if p.endswith(".json"))))
@@ -112,14 +131,15 @@ def test_staged_and_hourly_merges_equal_full_rebuild(spark, scratch):
     base = raw_df(spark, [raw_row(at="2025-01-06 10:00", value=1.0), raw_row(at="2025-01-07 10:00", value=5.0)])
     batch = raw_df(spark, [raw_row(at="2025-01-06 10:00", value=2.0, fetched="2025-01-09 06:00"),
                            raw_row(at="2025-01-06 10:15", value=4.0, fetched="2025-01-09 06:00", interval=15)])
-    marts.write_table(versions.staged_load(base), f"{scratch}/staged", "ts_utc", ["country"])
-    merged = sorted(marts.staged_upsert(spark, f"{scratch}/staged", batch).collect())
-    again = sorted(marts.staged_upsert(spark, f"{scratch}/staged", batch).collect())
+    store = TableStore(spark, scratch)
+    store.replace("staged_load", versions.staged_load(base), "ts_utc", ["country"])
+    merged = sorted(marts.staged_upsert(store, batch).collect())
+    again = sorted(marts.staged_upsert(store, batch).collect())
     full = sorted(versions.staged_load(base.unionByName(batch)).collect())
     assert merged == full == again
 
-    marts.write_table(resample.load_hourly(base), f"{scratch}/hourly", "hour_utc", ["country"])
-    merged_h = marts.hourly_upsert(spark, f"{scratch}/hourly", base, batch)
+    store.replace("load_hourly", resample.load_hourly(base), "hour_utc", ["country"])
+    merged_h = marts.hourly_upsert(store, base, batch)
     full_h = resample.load_hourly(base.unionByName(batch))
     assert sorted(merged_h.collect()) == sorted(full_h.collect())
     assert merged_h.where(F.col("hour_utc") == F.lit(ts("2025-01-06 10:00"))).first()["load_mw"] == 3.0

@@ -1,10 +1,11 @@
-"""Continuous ingest when fetches share a time, and after a stop in the middle of an append. All responses are made up."""
+"""Continuous ingest when fetches share a time, and after a stop in the middle of a batch. All responses are made up."""
 
 import json
 
-from loadlens.config import LANDING_SCHEMA, RAW_COLUMNS
-from loadlens.sources import landing
-from loadlens.sources import raw as rawtable
+import pytest
+
+from loadlens.config import LANDING_SCHEMA
+from loadlens.sources.store import TableStore
 from loadlens.streaming import fetches
 from tests.rows import ts
 
@@ -15,26 +16,33 @@ def response(spark, url: str, series: str):
 
 
 def rows(spark, path):
-    return sorted((r.source_url, r.series_id, r.ts_utc, r.value) for r in rawtable.read_raw(spark, path).collect())
+    return sorted((r.source_url, r.series_id, r.ts_utc, r.value) for r in TableStore(spark, path).read("observations").collect())
+
+
+def run(spark, scratch):
+    return fetches.stream_ingest(spark, [f"{scratch}/landed"], TableStore(spark, f"{scratch}/store"), f"{scratch}/run", files_per_batch=3)
 
 
 def test_two_urls_of_one_fetch_time_are_both_loaded_and_a_restart_adds_nothing(spark, scratch):
     for url, series in (("a", "load"), ("b", "solar"), ("b", "solar")):
         response(spark, url, series).coalesce(1).write.mode("append").parquet(f"{scratch}/landed")
-    appended = fetches.stream_ingest(spark, [f"{scratch}/landed"], f"{scratch}/raw", f"{scratch}/run")
-    assert appended.count() == 12 and len(rows(spark, f"{scratch}/raw")) == 12
-    fetches.stream_ingest(spark, [f"{scratch}/landed"], f"{scratch}/raw", f"{scratch}/run")
-    assert len(rows(spark, f"{scratch}/raw")) == 12
-
-
-def test_an_append_that_stopped_halfway_is_completed(spark, scratch):
-    fetch = response(spark, "a", "load")
-    fetch.coalesce(1).write.parquet(f"{scratch}/landed")
-    batch = landing.flatten(fetch)
-    # The state a stop leaves behind: the batch is recorded, but only some of its rows reached the raw table.
-    rawtable.create_if_absent(spark, f"{scratch}/raw")
-    spark.createDataFrame([], "country string, source string, ingested_at timestamp").write.parquet(f"{scratch}/run/loaded-before")
-    batch.select(*RAW_COLUMNS).write.parquet(f"{scratch}/run/appended/batch=0")
-    rawtable.append(batch.where("value < 2"), f"{scratch}/raw")
-    fetches.stream_ingest(spark, [f"{scratch}/landed"], f"{scratch}/raw", f"{scratch}/run")
-    assert [value for *_, value in rows(spark, f"{scratch}/raw")] == [0, 1, 2, 3, 4, 5]
+    assert run(spark, scratch).count() == 12 and len(rows(spark, f"{scratch}/store")) == 12
+    assert run(spark, scratch).count() == 12 and len(rows(spark, f"{scratch}/store")) == 12
+
+
+def test_a_batch_that_stopped_before_the_switch_is_done_again(spark, scratch, monkeypatch):
+    response(spark, "a", "load").coalesce(1).write.parquet(f"{scratch}/landed")
+    switch = TableStore.switch
+
+    def stop(store, stream=None, batch=0):
+        if stream is not None:
+            raise OSError("stopped")
+        switch(store)
+
+    monkeypatch.setattr(TableStore, "switch", stop)
+    with pytest.raises(Exception, match="stopped"):
+        run(spark, scratch)
+    assert rows(spark, f"{scratch}/store") == []
+    monkeypatch.setattr(TableStore, "switch", switch)
+    run(spark, scratch)
+    assert [value for *_, value in rows(spark, f"{scratch}/store")] == [0, 1, 2, 3, 4, 5]
