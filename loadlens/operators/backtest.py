@@ -4,11 +4,15 @@ Each local month from the (min_train + 1)-th on is a test fold trained on all
 earlier months of its area. Folds are never materialised by repeating rows for
 the least-squares learner: it accumulates per-month sufficient statistics
 instead, so its cost is one pass over the features. Boosted trees are fitted
-once per fold month across all areas, each fit a distributed MLlib job.
+once per fold month across all areas, each fit a distributed MLlib job. Folds do
+not need each other, so several are fitted side by side.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
@@ -26,6 +30,11 @@ from loadlens.config import (
 from loadlens.operators.features import model_features
 
 
+# Rows that a task of a boosted-tree fit works on, and folds fitted at the same time.
+TASK_ROWS = 50_000
+PARALLEL_FOLDS = 4
+
+
 def with_month(features: DataFrame) -> DataFrame:
     return features.withColumn("month_start", F.trunc("date_local", "month"))
 
@@ -137,8 +146,13 @@ def _feature_vector(allow_leakage: bool):
 
 
 def fit_and_predict(train: DataFrame, test: DataFrame, allow_leakage: bool = False, trees: int = GBT_TREES) -> DataFrame:
-    """Fit one model on `train` feature rows with a non-null actual and add model_mw to `test` rows."""
-    matrix = train.where(F.col("actual_mw").isNotNull()).select(
+    """Fit one model on `train` feature rows with a non-null actual and add model_mw to `test` rows.
+
+    Boosting runs many jobs over the same rows, so these are dealt to as few tasks as their number calls for.
+    """
+    labelled = train.where(F.col("actual_mw").isNotNull())
+    tasks = -(-labelled.count() // TASK_ROWS)
+    matrix = labelled.repartition(max(tasks, 1), "country", "hour_utc").select(
         F.col("actual_mw").alias("label"), _feature_vector(allow_leakage).alias("_vec")
     )
     model = gbt_learner(trees).fit(matrix)
@@ -170,13 +184,16 @@ def walk_forward_backtest(
     folds = fold_months(months, min_train)
     fm = with_month(features)
     fold_list = [r[0] for r in folds.select("fold_month").distinct().orderBy("fold_month").collect()]
-    parts = []
-    for fold in fold_list:
+
+    def predict(fold) -> DataFrame:
         areas = folds.where(F.col("fold_month") == F.lit(fold)).select("country")
         scoped = fm.join(areas, "country", "left_semi")
         train = scoped.where(F.col("month_start") < F.lit(fold))
         test = scoped.where(F.col("month_start") == F.lit(fold))
-        parts.append(fit_and_predict(train, test, allow_leakage, trees).select(*RESULT_COLUMNS))
+        return fit_and_predict(train, test, allow_leakage, trees).select(*RESULT_COLUMNS)
+
+    with ThreadPoolExecutor(PARALLEL_FOLDS) as pool:
+        parts = list(pool.map(inheritable_thread_target(features.sparkSession)(predict), fold_list))
     if not parts:
         return fm.withColumn("model_mw", F.lit(None).cast("double")).where(F.lit(False)).select(*RESULT_COLUMNS)
     out = parts[0]

@@ -31,9 +31,23 @@ CORRUPT = "_corrupt_body"
 _PARSE_SCHEMA = StructType(BODY_SCHEMA.fields + [StructField(CORRUPT, StringType())])
 
 
+# Quotes must be double, as JSON says.
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+
+
+def _read_head(body: Column) -> Column:
+    """The top-level fields as text. `CORRUPT` is null if the body is a JSON object; its fields may have any type and come twice."""
+    return F.from_json(body, ", ".join(f"{name} string" for name in [*BODY_SCHEMA.names, CORRUPT]), _JSON_OPTIONS)
+
+
+def _is_json(body: Column) -> Column:
+    """Spark's JSON value type rejects objects with repeated keys, which are JSON all the same."""
+    return (_read_head(body).isNotNull() & _read_head(body)[CORRUPT].isNull()) | F.try_parse_json(body).isNotNull()
+
+
 def _parse_leniently(body: Column) -> Column:
     """The body field by field: what has an unexpected type becomes null and costs nothing else."""
-    head = F.from_json(body, ", ".join(f"{field.name} string" for field in BODY_SCHEMA))
+    head = _read_head(body)
 
     def read_record(text: Column) -> Column:
         record = F.from_json(text, "timestamp string, values string")
@@ -57,27 +71,43 @@ def parse_body(landed: DataFrame) -> DataFrame:
     Nearly all bodies match the schema and are parsed once. One that does not is read field by field.
     """
     body = F.col("body")
-    parsed = F.from_json(body, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json(body, _PARSE_SCHEMA, _JSON_OPTIONS)
     return landed.withColumn("_parsed", parsed).withColumn(
         "doc",
         F.when(F.col("_parsed").isNotNull() & F.col("_parsed")[CORRUPT].isNull(), F.col("_parsed")).when(
-            F.try_parse_json(body).isNotNull(), _parse_leniently(body)
+            _is_json(body), _parse_leniently(body)
         ),
     ).drop("_parsed")
 
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A JSON string, kept as it is, or a whole number written with a fraction of zeros.
-_STRING_OR_WHOLE_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d+)\.0+(?=[,}\]]|$)'
+_STRING_OR_WHOLE_NUMBER = rf"({_STRING})|(-?\d+)\.0+(?=[,}}\]]|$)"
+# More digits than a JSON value of Spark keeps.
+_LONG_NUMBER = r"\d[\d.]{15,}"
+_TOKEN = rf'{_STRING}|[^\s,:\[\]{{}}"]+'
+
+
+def _sorted_fields(body: Column) -> Column:
+    """A body with repeated keys as text that doesn't depend on the order of different keys: its tokens, and what belongs together."""
+    doc = _parse_leniently(body)
+    others = F.filter(last_values(F.from_json(body, "map<string,string>")), lambda entry: ~entry["key"].isin("series", "data"))
+    series = F.transform(doc["series"], lambda fields: F.array_sort(last_values(fields)))
+    data = F.transform(doc["data"], lambda record: F.struct(record["timestamp"], F.array_sort(last_values(record["values"])).alias("values")))
+    tokens = F.array_sort(F.regexp_extract_all(body, F.lit(_TOKEN), 0))
+    return F.to_json(F.struct(F.array_sort(others).alias("others"), series.alias("series"), data.alias("data"), tokens.alias("tokens")))
 
 
 def body_digest(body: str | Column = "body") -> Column:
     """SHA-256 hex of a canonical form of the body: keys sorted, no white space, escapes decoded, whole numbers plain.
 
-    Bodies equal as JSON values share a digest; a body that is not JSON is hashed as text.
+    Bodies equal as JSON values share a digest, and numbers count with all their digits; a body that is not JSON is hashed as text.
     """
     b = F.col(body) if isinstance(body, str) else body
-    canonical = F.regexp_replace(F.to_json(F.try_parse_json(b)), _STRING_OR_WHOLE_NUMBER, "$1$2")
-    return F.coalesce(F.sha2(canonical, 256), F.sha2(b, 256))
+    plain = F.regexp_replace(F.to_json(F.try_parse_json(b)), _STRING_OR_WHOLE_NUMBER, "$1$2")
+    exact = F.when(b.rlike(_LONG_NUMBER), F.concat_ws(" ", plain, F.array_sort(F.regexp_extract_all(b, F.lit(_LONG_NUMBER), 0)))).otherwise(plain)
+    canonical = F.when(plain.isNotNull(), exact).when(_is_json(b), _sorted_fields(b)).otherwise(b)
+    return F.sha2(canonical, 256)
 
 
 def last_values(values: Column) -> Column:
@@ -207,9 +237,9 @@ def fingerprints(landed: DataFrame) -> DataFrame:
     """url, fetched_at and body digest of every landed row, with how many landed rows share the digest.
 
     Counting is an aggregate (combined map-side) joined back on the digest, so
-    a body landed many times is not gathered into one task.
+    a body landed many times is not gathered into one task. The digests are stored first, so each body is parsed once.
     """
-    rows = landed.select("url", "fetched_at", body_digest().alias("digest"))
+    rows = landed.select("url", "fetched_at", body_digest().alias("digest")).checkpoint()
     counts = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("n_same"))
     return rows.join(counts, "digest").select("url", "fetched_at", "digest", "n_same")
 

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from loadlens.operators import backtest, features
+from loadlens.operators import backtest, features, reports
 
 WIDE_SCHEMA = (
     "country string, hour_utc timestamp, date_local date, hour_of_day_local bigint, day_of_week_local bigint, "
@@ -109,6 +109,31 @@ def test_boosted_trees_predict_test_months_without_looking_ahead(spark):
     assert results[0] == results[1] == results[2] and results[0]
 
 
+def test_folds_fitted_side_by_side_equal_a_model_for_each_month(spark, monkeypatch):
+    wide = synthetic_wide(spark, 24 * 445, countries=("aa", "bb"))
+    ft = features.feature_table(wide).checkpoint()
+    months = backtest.backtest_months(ft).checkpoint()
+    found = {(r.country, r.hour_utc): r.model_mw for r in backtest.walk_forward_backtest(ft, months, trees=2).collect()}
+    tested = sorted(r[0] for r in backtest.fold_months(months).select("fold_month").distinct().collect())
+    single = {}
+    for month in tested:
+        single |= {(r.country, r.hour_utc): r.model_mw for r in backtest.gbt_forecast(ft, month, trees=2).collect()}
+    assert len(tested) > 2 and found == single
+
+
+def test_the_leaking_lag_is_reported_beside_the_clean_run(spark):
+    wide = synthetic_wide(spark, 24 * 510, countries=("aa",)).withColumn("actual_mw", F.col("actual_mw") + F.dayofyear("date_local") * 20)
+    ft = features.feature_table(wide).checkpoint()
+    months = backtest.backtest_months(ft).checkpoint()
+    runs = {name: backtest.walk_forward_backtest(ft, months, allow_leakage=name == "leaky", trees=2) for name in ("clean", "leaky")}
+    report = reports.leakage_ablation(runs).collect()
+    warm = runs["leaky"].toPandas()
+    warm = warm[pd.to_datetime(warm["date_local"]) >= pd.to_datetime(warm["date_local"]).min() + pd.DateOffset(months=2)]
+    expected = (warm["actual_mw"] - warm["model_mw"]).abs().mean()
+    assert any(abs(value - expected) < 1e-6 for row in report for value in row if isinstance(value, float))
+    assert {value for row in report for value in row if isinstance(value, str)} >= {"aa", "clean", "leaky"}
+
+
 def test_feature_matrix_order_and_leakage(spark):
     wide = synthetic_wide(spark, 24 * 20, countries=("aa",))
     ft = features.feature_table(wide)

@@ -52,6 +52,25 @@ def test_of_a_series_sent_twice_the_last_value_counts(spark):
     assert ingest.expected_rows(table).first()["_rows"] == 2
 
 
+def test_a_mistyped_field_beside_a_series_sent_twice_loses_nothing(spark):
+    text = '{"interval_minutes": "60", "series": [{"id": "load", "name": "Load"}], "data": [{"timestamp": "2025-01-06T10:00:00Z", "values": {"load": 1, "solar": 5, "load": 3}}]}'
+    table = landed(spark, text, "{'unit': 'MW'}")
+    assert sorted((r.series_id, r.value, r.series_name) for r in landing.flatten(table).collect()) == [("load", 3.0, "Load"), ("solar", 5.0, None)]
+    scan = landing.payload_scan(table, "de").orderBy("url").first()
+    assert (scan.interval_minutes, scan.n_series, scan.n_records) == (60, 1, 1)
+    assert {r.series_id: r.declared for r in landing.series_metadata(table).collect()} == {"load": True, "solar": False}
+    assert {r.url for r in landing.contract_issues(table).collect() if r.issue == "not_json"} == {"u1"}
+
+
+def test_digests_see_every_digit_and_no_key_order(spark):
+    long = "1234567890123456789012345678901234567890"
+    twice = '{"unit": "MW", "data": [{"timestamp": "t", "values": {"load": %s, "solar": 5, "load": %s}}]}'
+    other = '{"data": [{"values": {"solar": 5, "load": 1, "load": 3}, "timestamp": "t"}],\n "unit": "MW"}'
+    bodies = ['{"a": %s, "b": 1}' % long, '{"b": 1, "a": %s}' % long, '{"a": %s1, "b": 1}' % long[:-1], twice % (1, 3), other, twice % (3, 1), twice % (1, 4)]
+    digests = {r.url: r.digest for r in landing.fingerprints(landed(spark, *bodies)).collect()}
+    assert digests["u0"] == digests["u1"] and digests["u3"] == digests["u4"] and len(set(digests.values())) == 5
+
+
 def test_equal_numbers_share_a_digest_and_strings_do_not(spark):
     table = landed(spark, '{"a": 100, "b": "1.0,"}', '{"b": "1.0,", "a": 1e2}', '{"a": 100.0, "b": "1,"}')
     digests = [r.d for r in table.orderBy("url").select(landing.body_digest().alias("d")).collect()]
