@@ -14,7 +14,7 @@ frame or on the element that holds most of its text.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,11 +30,16 @@ SKIPPED = frozenset(
     """script style noscript template head title nav header footer aside button select textarea
     iframe object svg canvas dialog menu""".split()
 )
-# Words in a class, id or role that mark such parts of a page.
+# Words that mark such parts of a page. A class, id or role counts if it has one of these and otherwise only words of place or shape,
+# so that "cookie-notice" and "site-header" are marks, and "ad-hoc", "article-header" and "how-to-share-files" are not.
 MARKS = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu modal nav navbar
     navigation newsletter notice popup promo related reply replies share sidebar social sponsored subscribe toolbar widget""".split()
 )
+PLACES = frozenset(
+    """area bar block bottom box button buttons column container global group icons inner item items left link links list main message
+    middle outer page panel right row section site top wrap wrapper""".split()
+)
 # Elements that continue a line; all others start a new block.
 INLINE = frozenset(
     """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp
@@ -60,15 +65,18 @@ class PageReader(HTMLParser):
 
     Elements are numbered as they open; `parents` leads from each to the one around it. Only elements that can matter
     as a region or a mark are kept, so stray inline tags cost nothing. `marked` leads from each to the nearest
-    element, itself included, that is a form or has a mark (0: none).
+    element, itself included, that is a form or has a mark (0: none). `regions` tells whether an article or main element is around it,
+    and `last` is the last element inside it. Time grows with the length of the page, however deep its elements are nested.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
-        self.kinds, self.parents, self.marked = [""], [0], [0]
+        self.kinds, self.parents, self.marked, self.regions = [""], [0], [0], [False]
+        self.last: dict[int, int] = {}
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
-        self.opened: Counter[str] = Counter()
+        # Where the open elements of each kind stand in the list above.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.parts: list[str] = []
         self.tags = 0
 
@@ -93,38 +101,41 @@ class PageReader(HTMLParser):
         if name == tag and tag in CLOSED_BY_NEXT:
             self._leave(len(self.open) - 1)
             skipped = self.open[-1][2]
-        marked = tag == "form" or (tag not in FRAMES and bool(attrs) and _is_marked(attrs))
-        hides = tag in SKIPPED or (inline and marked)
+        hidden = tag not in FRAMES and any(name == "hidden" for name, _ in attrs)
+        marked = tag == "form" or hidden or not (inline or tag in FRAMES or tag in HEADINGS or not _is_marked(attrs))
+        hides = tag in SKIPPED or (inline and hidden)
         if inline and not hides:
             return
         self.kinds.append(tag)
         self.parents.append(self.open[-1][1])
         self.marked.append(len(self.kinds) - 1 if marked else self.marked[self.open[-1][1]])
+        self.regions.append(tag in REGIONS or self.regions[self.open[-1][1]])
+        self.places[tag].append(len(self.open))
         self.open.append((tag, len(self.kinds) - 1, skipped or hides))
-        self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
         self.tags += 1
-        if self.opened[tag]:
-            self._leave(max(i for i, element in enumerate(self.open) if element[0] == tag))
+        if self.places[tag]:
+            self._leave(self.places[tag][-1])
 
     def _leave(self, depth: int) -> None:
-        for name, _, _ in self.open[depth:]:
-            self.opened[name] -= 1
+        for name, element, _ in self.open[depth:]:
+            self.places[name].pop()
+            self.last[element] = len(self.kinds) - 1
         del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.parts.append(data)
 
-    def around(self, element: int) -> list[int]:
-        """The elements that lead to this one, from the page down."""
-        found = [element]
-        while found[-1]:
-            found.append(self.parents[found[-1]])
-        return found[::-1]
+    def around(self, elements: list[int]) -> int:
+        """The smallest element that holds all of these; it may be one of them."""
+        found, furthest = min(elements), max(elements)
+        while found and self.last.get(found, len(self.kinds)) < furthest:
+            found = self.parents[found]
+        return found
 
     def visible_blocks(self) -> list[tuple[str, int, int]]:
         """The blocks outside of marked elements, and those of the marked element that holds most of the text.
@@ -135,8 +146,8 @@ class PageReader(HTMLParser):
         for text, _, element in self.blocks:
             sizes[self.marked[element]] += len(text)
         shown, most = {0}, max(sizes, key=sizes.__getitem__)
-        outside = {element for _, _, element in self.blocks if not self.marked[element]}
-        if sizes[most] > MOST * sizes[0] and not any(self.kinds[x] in REGIONS for element in outside for x in self.around(element)):
+        article = any(self.regions[element] for _, _, element in self.blocks if not self.marked[element])
+        if sizes[most] > MOST * sizes[0] and not article:
             while most:
                 shown.add(most)
                 most = self.marked[self.parents[most]]
@@ -144,12 +155,13 @@ class PageReader(HTMLParser):
 
 
 def _is_marked(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether the attributes of an element say that it is hidden or not part of the article."""
+    """Whether a class, id or role says that an element is not part of the article."""
     for name, value in attrs:
-        if name == "hidden":
-            return True
-        if value and name in ("class", "id", "role") and not MARKS.isdisjoint(NAME_PARTS.split(value.lower())):
-            return True
+        if value and name in ("class", "id", "role"):
+            for label in value.lower().split():
+                words = {word for word in NAME_PARTS.split(label) if word and not word.isdigit()}
+                if words & MARKS and words <= MARKS | PLACES:
+                    return True
     return False
 
 
@@ -184,7 +196,9 @@ def extract_text(html: str | None) -> str:
     if not html:
         return ""
     page = PageReader()
-    page.feed(html)
+    # After the last ">" no tag can end. The parser would try each "<" there against all that follows.
+    tags, end, rest = html.rpartition(">")
+    page.feed(tags + end + rest.replace("<", "&lt;"))
     page.close()
     page.end_block()
     blocks = page.visible_blocks()
@@ -192,13 +206,13 @@ def extract_text(html: str | None) -> str:
         return ""
 
     def region(first: int, last: int) -> int:
-        shared = page.around(blocks[first][2])
-        for _, _, element in blocks[first + 1 : last + 1]:
-            other = page.around(element)
-            shared = [x for x, y in zip(shared, other) if x == y]
-        if page.kinds[shared[-1]] in CLOSED_BY_NEXT or page.kinds[shared[-1]] in HEADINGS:
-            shared = shared[:-1]
-        return next((element for element in reversed(shared) if page.kinds[element] in REGIONS), shared[-1])
+        shared = page.around([element for _, _, element in blocks[first : last + 1]])
+        if page.kinds[shared] in CLOSED_BY_NEXT or page.kinds[shared] in HEADINGS:
+            shared = page.parents[shared]
+        article = shared
+        while page.regions[article] and page.kinds[article] not in REGIONS:
+            article = page.parents[article]
+        return article
 
     clusters = _dense_clusters(blocks)
     if not REGIONS.isdisjoint(page.kinds):
