@@ -151,14 +151,13 @@ def _match(index):
                 hit = np.flatnonzero(np.cumsum(depth[:-1]) > 0)
                 document = words.document_of_word()
                 pairs = np.unique(np.stack([document[start], block.items[window]]), axis=1)
-                yield pa.record_batch(
-                    {
-                        "doc_id": chunk.column("doc_id"),
-                        "n_words": pa.array(words.counts),
-                        "hits": _lists(document[hit], hit - words.first[document[hit]], len(chunk)),
-                        "items": _lists(pairs[0], pairs[1], len(chunk)),
-                    }
-                )
+                found = {
+                    "doc_id": chunk.column("doc_id"),
+                    "n_words": pa.array(words.counts),
+                    "hits": _lists(document[hit], hit - words.first[document[hit]], len(chunk)),
+                    "items": _lists(pairs[0], pairs[1], len(chunk)),
+                }
+                yield pa.record_batch(found | {name: chunk.column(name) for name in chunk.schema.names if name == "text_hash"})
 
     return run
 
@@ -200,20 +199,23 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     """
     texts = read_documents(documents)
     result = "doc_id long, n_words long, hits array<long>, items array<long>"
-    found = [texts.mapInArrow(_match(block), result) for block in _index_benchmark(texts, benchmark, window_words)]
-    if not found:
+    blocks = _index_benchmark(texts, benchmark, window_words)
+    if not blocks:
         return texts.mapInArrow(_match_nothing, result)
-    if len(found) == 1:
-        return found[0]
-    merged = found[0]
-    for more in found[1:]:
-        merged = merged.union(more)
-    # Each block reports every document. Rows that share a doc_id are merged here.
-    return merged.groupBy("doc_id").agg(
+    if len(blocks) == 1:
+        return texts.mapInArrow(_match(blocks[0]), result)
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    merged = hashed.mapInArrow(_match(blocks[0]), f"{result}, text_hash long")
+    for block in blocks[1:]:
+        merged = merged.union(hashed.mapInArrow(_match(block), f"{result}, text_hash long"))
+    # Each block reports every row. Equal rows are merged too, and come back as often as they were there.
+    found = merged.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"),
         F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+        (F.count("*") / len(blocks)).cast("int").alias("rows"),
     )
+    return found.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).drop("text_hash", "rows", "row")
 
 
 def _match_nothing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
