@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,23 @@ def test_toxic_words_are_learned_from_all_labelled_texts(spark):
     assert np.mean(right) > 0.95
 
 
+def test_toxicity_scores_do_not_depend_on_the_blocks_of_words(spark, monkeypatch, scratch):
+    made = labelled(lambda seed, toxic: " ".join(prose(seed, 40) + ["nasty"] * toxic))
+    rows = [(i, text, None, None, 0) for i, text, _ in made] + [(i, t, None, None, 0) for i, t in ODD] * 2 + [(1, "another text", None, None, 0)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, toxic) for i, _, toxic in made], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    found = []
+    for size in (4_000_000, 100):
+        monkeypatch.setattr(toxicity, "BLOCK_WORDS", size)
+        scored = toxicity.document_toxicity(spark, scratch)
+        assert dict(scored.dtypes) == {"doc_id": "bigint", "held_out": "boolean", "score": "double", "predicted": "int"}
+        found.append(sorted(map(tuple, scored.collect())))
+    assert len(found[0]) == len(found[1]) == len(rows)
+    for one, other in zip(*found):
+        assert one[:2] == other[:2] and abs(one[2] - other[2]) < 1e-9 and one[3] == other[3] == (one[2] >= 0.5)
+        assert one[1] == (zlib.crc32(str(one[0]).encode()) % 5 == 0)
+
+
 def test_models_without_training_rows(spark):
     documents = spark.createDataFrame([(i, t, None, None, 0) for i, t in ODD], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id long, label int")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import time
 from collections import Counter
 
 import numpy as np
@@ -57,6 +59,21 @@ def test_benchmark_passages_are_found_word_by_word(spark, monkeypatch, block):
     assert clean == {key for key, (_, hits, _) in expected.items() if not hits}
 
 
+@pytest.mark.parametrize("block", [500_000, 8])
+def test_rows_that_share_a_doc_id_are_judged_each_for_itself(spark, monkeypatch, scratch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", block)
+    pairs = [(1, texts()[14][1]), (1, "clean"), (1, "clean"), (2, None), (2, "la")]
+    spark.createDataFrame(rows(pairs), DOCUMENTS).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(benchmark_items(), ITEMS).write.parquet(f"{scratch}/benchmark.parquet")
+    expected = []
+    for pair in pairs:
+        n_words, hits, items = expected_hits([pair], benchmark_items())[pair[0]]
+        digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
+        expected.append((pair[0], n_words, len(hits), len(items), digest, bool(hits)))
+    found = decontamination.contamination_report(spark, scratch)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     documents = spark.createDataFrame(rows(texts()), DOCUMENTS)
     found = decontamination.find_contamination(documents, spark.createDataFrame([], ITEMS)).collect()
@@ -146,6 +163,29 @@ def test_odd_pages(spark):
     assert [found[i] for i in (0, 1, 2, 7, 8, 9)] == ["", "", "plain text", "deep", "A&bogus;", ""]
 
 
+def test_names_made_from_titles_hide_nothing():
+    page = """<body><div class="cookie-notice">We use cookies</div><article><div class="article-header"><p>Title</p></div>
+        <h2 id="how-to-share-cookies">How to share cookies</h2><p class="ad-hoc">An ad hoc paragraph.</p>
+        <pre><code class="comment"># a comment</code></pre><div class="ad">Buy</div><div id="share-buttons">Share</div><p>The end of it.</p></article>"""
+    expected = ["Title", "How to share cookies", "An ad hoc paragraph.", "# a comment", "The end of it."]
+    assert html_text.extract_text(page).split("\n\n") == expected
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<div>word", "<b>", "</p>", "<ul><li>a", "<a ", "<!--"])
+def test_broken_pages_take_time_in_proportion(piece):
+    begin = time.process_time()
+    html_text.extract_text(piece * 40_000 + "end")
+    assert time.process_time() - begin < 5
+
+
+def test_the_query_counts_the_characters_of_each_page(spark, scratch):
+    rows = [(1, "u", PAGE), (2, None, None), (2, "v", "<p>a\u00e9\U0001F600</p>")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = html_text.page_texts(spark, scratch)
+    assert found.columns == ["page_id", "url", "text", "n_chars"]
+    assert sorted((r.page_id, r.n_chars) for r in found.collect()) == [(1, len(html_text.extract_text(PAGE))), (2, 0), (2, 3)]
+
+
 def fill_levels(sizes: dict, weights=(5, 2, 1)) -> dict:
     """Share 150 % of all sizes by weight; what exceeds twice a source goes to the others until nothing does."""
     names = sorted((n for n in sizes if n is not None), key=str.encode) + [None] * (None in sizes)
