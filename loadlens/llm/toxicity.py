@@ -99,6 +99,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word with the one before it (0 at the start of a text), once for each label in a chunk of texts.
 
     The pairs of a word are dealt to a few parts by the word before, and equal words stand side by side, which takes less space when shuffled.
+    So does half a hash: with their part, the words before one word are told apart by 35 bits, and of a million different ones about 15 are missed.
     """
     for batch in batches:
         for chunk in chunks(batch):
@@ -111,7 +112,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = before[once] % np.uint64(PARTS)
             order = np.lexsort((part, hashes[once]))
             once = once[order]
-            columns = {"part": part[order].astype(np.int32), "word": hashes[once].view(np.int64), "previous": before[once].view(np.int64), "toxic": toxic[once]}
+            columns = {"part": part[order].astype(np.int32), "word": hashes[once].view(np.int64), "previous": (before[once] >> np.uint64(32)).astype(np.uint32).view(np.int32), "toxic": toxic[once]}
             yield pa.record_batch({name: pa.array(values) for name, values in columns.items()})
 
 
@@ -134,7 +135,7 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def count_preceding(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """How many different words precede each word, over all labelled texts: word (its hash), ordinary, toxic."""
-    pairs = _labelled_texts(documents, labels).mapInArrow(_pairs, "part int, word long, previous long, toxic boolean")
+    pairs = _labelled_texts(documents, labels).mapInArrow(_pairs, "part int, word long, previous int, toxic boolean")
     # One shuffle serves the next two steps, since both keep the pairs of a word and part together.
     dealt = pairs.repartition("word", "part")
     different = dealt.groupBy("word", "part", "previous").agg(F.max(~F.col("toxic")).alias("ordinary"), F.max("toxic").alias("toxic"))
