@@ -25,6 +25,11 @@ LOAD_SERIES = "load"
 COMPONENT_SERIES = ["load", "residual_load", "solar", "wind_onshore", "wind_offshore"]
 
 LOCAL_ZONE = "Europe/Berlin"
+# Time zones of areas outside Central European Time, by the first two letters of their codes.
+AREA_ZONES = {
+    "pt": "Europe/Lisbon", "gb": "Europe/London", "ie": "Europe/Dublin", "fi": "Europe/Helsinki", "ee": "Europe/Tallinn",
+    "lv": "Europe/Riga", "lt": "Europe/Vilnius", "ro": "Europe/Bucharest", "bg": "Europe/Sofia", "gr": "Europe/Athens",
+}
 EXPECTED_SCHEMA_VERSION = "2.0"
 REVISION_TOLERANCE = 0.001
 IDENTITY_TOLERANCE_MW = 1.0

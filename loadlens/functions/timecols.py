@@ -29,7 +29,7 @@ def hour_floor(ts: str | Column) -> Column:
     return F.date_trunc("HOUR", col_(ts))
 
 
-def local_wall_clock(ts: str | Column, zone: str = LOCAL_ZONE) -> Column:
+def local_wall_clock(ts: str | Column, zone: str | Column = LOCAL_ZONE) -> Column:
     """Wall-clock time of an instant in `zone`, as timestamp_ntz."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), col_(ts).cast("timestamp_ntz"))
 

@@ -143,3 +143,22 @@ def reconcile(expected: DataFrame, fetches: DataFrame, raw: DataFrame, tolerance
     return landed.join(counts, fetch, "left").na.fill(0, numbers).select(
         "country", "source", F.col("source_url").alias("url"), F.col("ingested_at").alias("fetched_at"), *numbers, status.alias("status")
     )
+
+
+def extend_hours(stored: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The stored hourly table with the hours it lacks, and with whole values where its own are null or incomplete.
+
+    `origin` says whether a row was kept, mended or added, and `difference_mw` how far the new load is from the stored one. A whole stored hour
+    never changes, and no stored hour is lost.
+    """
+    key = ["country", "series_type", "hour_utc"]
+    old = stored.dropDuplicates(key).select(*key, F.struct("load_mw", "is_complete_hour").alias("old"))
+    new = hourly.select(*key, F.struct("load_mw", "is_complete_hour").alias("new"))
+
+    def whole(side: str):
+        return F.coalesce(F.col(side)["load_mw"].isNotNull() & F.col(side)["is_complete_hour"], F.lit(False))
+
+    origin = F.when(F.col("old").isNull(), "added").when(~whole("old") & whole("new"), "mended").otherwise("kept")
+    row = F.when(F.col("origin") == "kept", F.col("old")).otherwise(F.col("new"))
+    joined = old.join(new, key, "full").withColumn("origin", origin).withColumn("row", row)
+    return joined.select(*key, "row.load_mw", "row.is_complete_hour", "origin", (F.col("new.load_mw") - F.col("old.load_mw")).alias("difference_mw"))

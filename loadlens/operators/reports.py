@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.config import LOCAL_ZONE, WARMUP_MONTHS
+from loadlens.config import AREA_ZONES, LOCAL_ZONE, WARMUP_MONTHS
 from loadlens.functions.metrics import abs_pct, accuracy_metrics, error, forecaster_metrics
 from loadlens.functions.timecols import local_wall_clock
 from loadlens.operators.pairing import FORECAST_ACCURACY_SQL
@@ -230,6 +230,44 @@ def energy_report(hourly: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def own_time_profile(hourly: DataFrame, zones: dict[str, str] = AREA_ZONES) -> DataFrame:
+    """Typical load of weekdays and weekends by each area's own local hour.
+
+    `zones` gives the time zone for the first two letters of an area's code, in any case; all others keep Central European Time.
+    """
+    rows = hourly.where((F.col("series_type") == "actual") & F.col("load_mw").isNotNull())
+    known = F.create_map(*[F.lit(text) for pair in zones.items() for text in pair])
+    zone = F.coalesce(F.try_element_at(known, F.lower(F.substring("country", 1, 2))), F.lit(LOCAL_ZONE))
+    wall = local_wall_clock("hour_utc", F.col("time_zone"))
+    key = ["country", "time_zone", "is_weekend", "hour_local"]
+    hours = (
+        rows.withColumn("time_zone", zone)
+        .select("country", "time_zone", F.dayofweek(wall).isin(1, 7).alias("is_weekend"), F.hour(wall).cast("bigint").alias("hour_local"), "load_mw")
+        .groupBy(*key)
+        .agg(F.count("*").alias("hours"), F.sum("load_mw").alias("total"))
+    )
+    area = Window.partitionBy("country")  # at most 48 rows each
+    mean = F.col("total") / F.col("hours")
+    return hours.select(*key, "hours", mean.alias("mean_mw"), F.try_divide(mean, F.sum("total").over(area) / F.sum("hours").over(area)).alias("relative"))
+
+
+def dashboard_views(results: DataFrame) -> DataFrame:
+    """Errors of operator and model per area, overall, by local hour, by type of day and by month: one row per view and bucket."""
+    views = {
+        "all": F.lit("all"),
+        "hour": F.lpad(F.col("hour_of_day_local").cast("string"), 2, "0"),
+        "day_type": F.when(F.col("is_special_day") == 1, "special").otherwise("ordinary"),
+        "month": F.date_format("month_start", "yyyy-MM"),
+    }
+    split = results.withColumn("to", F.explode(F.array(*[F.struct(F.lit(name).alias("view"), bucket.alias("bucket")) for name, bucket in views.items()])))
+    metrics = []
+    for name, column in (("operator", "tso_forecast_mw"), ("model", "model_mw")):
+        error = F.col("actual_mw") - F.col(column)
+        share = F.try_divide(F.abs(error), F.when(F.col("actual_mw") != 0, F.col("actual_mw")))
+        metrics += [F.avg(F.abs(error)).alias(f"{name}_mae_mw"), (100 * F.avg(share)).alias(f"{name}_mape_pct"), F.avg(error).alias(f"{name}_bias_mw")]
+    return split.groupBy("country", F.col("to.view").alias("view"), F.col("to.bucket").alias("bucket")).agg(F.count("*").alias("n"), *metrics)
+
+
 # Reference SQL (DuckDB, session zone UTC) over a view `observations`.
 def _accuracy_summary_sql(*by: str) -> str:
     keys = ", ".join(by)

@@ -9,12 +9,13 @@ wrote, read back. Jobs that append to a raw table take its store.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.config import COMPONENT_SERIES, FEATURE_COLUMNS, GBT_TREES, RAW_COLUMNS, RESULT_COLUMNS
-from loadlens.operators import backtest, catalog, features, gaps, history, pairing, quality, reports, resample, versions
+from loadlens.operators import backtest, catalog, features, gaps, generation, history, outlook, pairing, quality, reports, resample, versions
 from loadlens.plans import ingest, marts, nightly
 from loadlens.session import fresh_dir, use_utc
 from loadlens.sources import landing
@@ -324,29 +325,73 @@ def train_backtest(spark: SparkSession, data_dir: str, allow_leakage: bool = Fal
 
 # ---------------------------------------------------------------- stored hourly table
 
-def hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored hourly table, each hour of an area and type once."""
+def hourly_history(spark: SparkSession, data_dir: str, countries: list[str] | None = None) -> DataFrame:
+    """The stored hourly table, each hour of an area and type once. The list of areas is applied while the files are read."""
     use_utc(spark)
-    return spark.read.parquet(f"{data_dir}/hourly_history.parquet").dropDuplicates(["country", "series_type", "hour_utc"])
+    stored = spark.read.parquet(f"{data_dir}/hourly_history.parquet")
+    if countries is not None:
+        stored = stored.where(F.col("country").isin(countries))
+    return stored.dropDuplicates(["country", "series_type", "hour_utc"])
 
 
 def energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.energy_report(hourly_history(spark, data_dir))
 
 
-def stored_backtest(spark: SparkSession, data_dir: str, allow_leakage: bool = False, trees: int = GBT_TREES) -> DataFrame:
-    """The boosted-tree backtest trained from the stored hourly table instead of raw readings.
-
-    Logs how many hours were left out because their area had no full history yet.
-    """
-    wide = pairing.actual_forecast_wide(hourly_history(spark, data_dir)).checkpoint(eager=True)
+def backtest_hours(hours: DataFrame, allow_leakage: bool = False, trees: int = GBT_TREES) -> DataFrame:
+    """Boosted-tree backtest over hourly load. Logs how many hours were left out because their area had no full history yet."""
+    wide = pairing.actual_forecast_wide(hours).checkpoint(eager=True)
     ft = features.feature_table(wide).checkpoint(eager=True)
     logging.getLogger(__name__).info("%d hours dropped for short history", wide.count() - ft.count())
     months = backtest.backtest_months(ft).checkpoint(eager=True)
-    results = backtest.walk_forward_backtest(ft, months, allow_leakage=allow_leakage, trees=trees)
+    return backtest.walk_forward_backtest(ft, months, allow_leakage=allow_leakage, trees=trees)
+
+
+def stored_backtest(spark: SparkSession, data_dir: str, allow_leakage: bool = False, trees: int = GBT_TREES) -> DataFrame:
+    """The boosted-tree backtest trained from the stored hourly table instead of raw readings."""
+    results = backtest_hours(hourly_history(spark, data_dir), allow_leakage, trees)
     return results.select("country", "hour_utc", "month_start", "actual_mw", "tso_forecast_mw", "lag_7d", "model_mw")
 
 
+def dashboard_build(spark: SparkSession, data_dir: str, countries: list[str] | None = None, trees: int = GBT_TREES) -> DataFrame:
+    """Train from the stored hourly table, save the backtest, and build every dashboard view from what was saved."""
+    results = backtest_hours(hourly_history(spark, data_dir, countries), trees=trees)
+    return reports.dashboard_views(save_results(results, fresh_dir(spark, "dashboard_results")))
+
+
+def day_ahead_forecast(spark: SparkSession, data_dir: str, day: date | None = None, trees: int = GBT_TREES) -> DataFrame:
+    return outlook.day_ahead_forecast(hourly_history(spark, data_dir), day, trees)
+
+
+def forecast_bands(
+    spark: SparkSession, data_dir: str, countries: list[str] | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return outlook.forecast_bands(hourly_history(spark, data_dir, countries), start, end)
+
+
+def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the hours of the raw readings into a new copy of the stored hourly table; the given one stays as it is."""
+    store = TableStore(spark, fresh_dir(spark, "hourly_history"))
+    extended = history.extend_hours(hourly_history(spark, data_dir), hourly(spark, data_dir))
+    store.replace("hourly_history", extended, "hour_utc", ["country", "series_type"])
+    store.switch()
+    return store.read("hourly_history")
+
+
+# ---------------------------------------------------------------- solar, wind and local time
+
+def generation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generation.generation_report(observations(spark, data_dir))
+
+
+def solar_error_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generation.solar_error_link(accuracy(spark, data_dir), observations(spark, data_dir))
+
+
+def own_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.own_time_profile(hourly(spark, data_dir))
+
+
 # ---------------------------------------------------------------- history of the raw table
 
 def definition_history(spark: SparkSession, data_dir: str) -> DataFrame:
