@@ -47,10 +47,13 @@ def missing_hours(hourly: DataFrame, key: list[str] = SERIES_KEY) -> DataFrame:
 
 
 def hour_spine(hourly: DataFrame, key: list[str] = SERIES_KEY) -> DataFrame:
-    """Every hour from first to last per series, flagged present or missing."""
-    present = hourly.select(*key, "hour_utc").dropDuplicates().withColumn("present", F.lit(True))
-    missing = missing_hours(hourly, key).select(*key, F.col("missing_hour").alias("hour_utc"), F.lit(False).alias("present"))
-    return present.unionByName(missing)
+    """Every hour from first to last per series, flagged present or missing. Each row also gives the hours up to the next one."""
+    hours = hourly.select(*key, "hour_utc").dropDuplicates()
+    following = F.lead("hour_utc").over(Window.partitionBy(*key).orderBy("hour_utc"))
+    one = F.expr("INTERVAL 1 HOUR")
+    spans = hours.withColumn("_last", F.coalesce(following - one, F.col("hour_utc")))
+    spine = spans.select(*key, F.col("hour_utc").alias("_own"), F.explode(F.sequence("hour_utc", "_last", one)).alias("hour_utc"))
+    return spine.select(*key, "hour_utc", (F.col("hour_utc") == F.col("_own")).alias("present"))
 
 
 def coverage_by_day(hourly: DataFrame) -> DataFrame:

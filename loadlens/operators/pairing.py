@@ -7,7 +7,7 @@ pairing adds no shuffle and a missing side is visible as a zero count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.config import ACCURACY_COLUMNS, LOCAL_ZONE
@@ -75,14 +75,12 @@ def definition_mismatch(hourly: DataFrame) -> DataFrame:
 
     A difference that never changes sign means the two feeds measure different things.
     """
-    forecast = hourly.where(F.col("series_type") == "forecast").select(
-        "country", "hour_utc", F.col("load_mw").alias("_forecast")
-    )
-    actual = hourly.where(F.col("series_type") != "forecast").select("country", "hour_utc", "series_type", "load_mw")
+    # The rows of an hour, one for each feed, are together after the hourly rollup, so no second read or join is needed.
+    forecast = F.max(F.when(F.col("series_type") == "forecast", F.col("load_mw"))).over(Window.partitionBy("country", "hour_utc"))
     diff = F.col("load_mw") - F.col("_forecast")
     return (
-        actual.join(forecast, ["country", "hour_utc"], "inner")
-        .where(F.col("load_mw").isNotNull() & F.col("_forecast").isNotNull())
+        hourly.select("country", "hour_utc", "series_type", "load_mw", forecast.alias("_forecast"))
+        .where((F.col("series_type") != "forecast") & diff.isNotNull())
         .groupBy("country", "series_type")
         .agg(
             F.count(F.lit(1)).alias("n"),
