@@ -79,7 +79,7 @@ def append_pending(landed: DataFrame, store: TableStore, run: str = "ingest") ->
     Others see them after the store's next switch.
     """
     pending = pending_fetches(landed, store.read(rawtable.LOADED_FETCHES)).persist()
-    store.add(ISSUES, landing.contract_issues(pending), "fetched_at", ["country", "source"], run)
+    store.add(ISSUES, landing.contract_issues(pending), "fetched_at", ["country", "source"], run, "year")
     rows = rawtable.add_rows(store, accepted_rows(pending), run)
     pending.unpersist()
     return rows

@@ -150,7 +150,10 @@ def raw_store(spark: SparkSession, data_dir: str) -> TableStore:
 
 def pending_rows(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     """The rows of all landed fetches that the store has not loaded."""
-    return ingest.rows_to_append(landed(spark, data_dir), store.read(LOADED_FETCHES)).checkpoint(eager=True)
+    rows = ingest.rows_to_append(landed(spark, data_dir), store.read(LOADED_FETCHES)).persist()
+    kept = rows.checkpoint(eager=True)  # reads its input twice, so that is kept meanwhile
+    rows.unpersist()
+    return kept
 
 
 def staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def add_rows(store: TableStore, rows: DataFrame, run: str = "ingest") -> DataFra
 
 def record_fetches(store: TableStore, rows: DataFrame) -> None:
     fetches = rows.select("country", "source", F.col("ingested_at").alias("fetched_at")).distinct()
-    store.add(LOADED_FETCHES, fetches, "fetched_at", ["country", "source"])
+    store.add(LOADED_FETCHES, fetches, "fetched_at", ["country", "source"], period="year")
 
 
 def landed_fetches(*landed: DataFrame) -> DataFrame:

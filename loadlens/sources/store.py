@@ -92,12 +92,14 @@ class TableStore:
             out = out.unionByName(part)
         return out
 
-    def _write(self, table: str, rows: DataFrame, time_column: str, cluster_by: list[str], run: str) -> tuple[str, list[str]]:
+    def _write(
+        self, table: str, rows: DataFrame, time_column: str, cluster_by: list[str], run: str, period: str = "day"
+    ) -> tuple[str, list[str]]:
         self.create(table, rows.schema, time_column)
         version = f"{self.number + 1}-{run}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/{table}/version={version}"
         (
-            rows.withColumn(DATE_PARTITION, F.to_date(time_column))
+            rows.withColumn(DATE_PARTITION, F.to_date(F.date_trunc(period, time_column)))
             .hint("rebalance", DATE_PARTITION)
             .sortWithinPartitions(DATE_PARTITION, *cluster_by, time_column)
             .write.partitionBy(DATE_PARTITION)
@@ -106,9 +108,14 @@ class TableStore:
         names = [x.getPath().getName() for x in self._files.listStatus(self._hadoop_path(folder))]
         return version, [name.partition("=")[2] for name in names if name.startswith(DATE_PARTITION)]
 
-    def add(self, table: str, rows: DataFrame, time_column: str, cluster_by: list[str], run: str = "run") -> DataFrame:
-        """Add rows, and return them as written. The name of a run holds letters and digits only."""
-        version, dates = self._write(table, rows, time_column, cluster_by, run)
+    def add(
+        self, table: str, rows: DataFrame, time_column: str, cluster_by: list[str], run: str = "run", period: str = "day"
+    ) -> DataFrame:
+        """Add rows, and return them as written. The name of a run holds letters and digits only.
+
+        A small table that is only read as a whole can be partitioned by month or year instead, for fewer files.
+        """
+        version, dates = self._write(table, rows, time_column, cluster_by, run, period)
         for date in dates:
             self._tables[table]["dates"].setdefault(date, []).append(version)
         return self._union(table, self._read_folders(table, dict.fromkeys(dates, [version])))
