@@ -1,6 +1,6 @@
 """Mixes sources to target weights and deals the mix to output shards.
 
-The documents of a source are spread over blocks of about equal size, once for every time the source may
+The documents of a source are spread over blocks of about equal size, and a block may be taken as often as the source may
 be repeated. How many blocks each source gives follows from its target. A splitting tree
 then deals these quotas to the shards: a node hands half of its blocks to each side, and how many of them come
 from which source is drawn from the multivariate hypergeometric distribution. So every shard holds its exact
@@ -23,6 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 # Documents above this share of a block are chosen one by one, before the blocks are.
 LONG_SHARE = 0.1
+# Where a target cuts a block, all sums of this many documents on either side of the cut are tried.
+OPEN_DOCUMENTS = 6
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, total_share: float = 1.5, max_repeats: int = 2) -> DataFrame:
@@ -136,52 +138,84 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     )
 
 
-def _place(seed: int) -> Column:
+def _place(seed: int, copy: Column | str = "copy") -> Column:
     """The order in which the documents of a block are drawn."""
-    return F.xxhash64(F.lit(seed), "copy", "doc_id")
+    return F.xxhash64(F.lit(seed), copy, "doc_id")
 
 
-def _fit(documents: str, begin: Column, want: Column, fits_anyway: Column) -> Column:
-    """Places of the documents (place, size) that fit under `want` one after the other, from `begin` words on."""
-    def add(state: Column, document: Column) -> Column:
-        fits = fits_anyway | (state["sum"] + document["size"] <= state["want"])
-        return F.struct(
-            F.when(fits, state["sum"] + document["size"]).otherwise(state["sum"]).alias("sum"),
-            state["want"].alias("want"),
-            F.when(fits, F.array_append(state["only"], document["place"])).otherwise(state["only"]).alias("only"),
-        )
+def running_total(rows: DataFrame, keys: list[str], span: Column, order: str, value: str, name: str) -> DataFrame:
+    """Add `name`: the sum of `value` over the rows of the same keys that come earlier in `order`.
+
+    Spans are summed first, so the rows of one key are sorted in many tasks. `span` must rise with `order`.
+    """
+    spans = rows.withColumn("span", span)
+    earlier = Window.partitionBy(*keys).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    sums = spans.groupBy(*keys, "span").agg(F.sum(value).alias("words")).select(
+        *keys, "span", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("earlier")
+    )
+    inside = Window.partitionBy(*keys, "span").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum(value).over(inside), F.lit(0))
+    return spans.withColumn(name, within).join(sums, [*keys, "span"]).withColumn(name, F.col(name) + F.col("earlier")).drop("span", "earlier")
+
+
+def _hash_span(column: str) -> Column:
+    """One of 1,024 spans of equal width over all 64-bit hashes."""
+    return F.shiftright(column, 54)
+
 
-    start = F.struct(begin.cast("long").alias("sum"), want.alias("want"), F.array().cast("array<long>").alias("only"))
-    return F.aggregate(documents, start, add, lambda state: state["only"])
+def fill(documents: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys and place of documents that together come as near to `gap` words as possible without passing it.
+
+    Documents are taken in random order. Which of the last ones before the gap is full and of the next ones belong to the
+    choice is settled by trying all their sums. `documents` has place, size (above 0) and gap, and should be a stored table.
+    """
+    ahead = running_total(documents, keys, _hash_span("place"), "place", "size", "ahead")
+    ahead = ahead.withColumn("inside", F.col("ahead") + F.col("size") <= F.col("gap"))
+    nearest = F.when(F.col("inside"), -F.col("ahead")).otherwise(F.col("ahead"))
+    number = F.row_number().over(Window.partitionBy(*keys, "inside").orderBy(nearest, "place"))
+    sums = F.aggregate(
+        "open",
+        F.array(F.lit(0).cast("long")),
+        lambda sums, document: F.concat(sums, F.transform(sums, lambda sum_: sum_ + document["size"])),
+    )
+    # The position of a sum, in binary, says which documents are in it.
+    picks = (
+        ahead.withColumn("number", number)
+        .where(F.col("number") <= OPEN_DOCUMENTS)
+        .groupBy(*keys, "gap")
+        .agg(F.min("ahead").alias("begin"), F.sort_array(F.collect_list(F.struct("place", "size"))).alias("open"))
+        .withColumn("sums", sums)
+        .withColumn("best", F.array_max(F.filter("sums", lambda sum_: sum_ <= F.col("gap") - F.col("begin"))))
+        .withColumn("bits", F.array_position("sums", F.col("best")) - 1)
+        .withColumn("open", F.filter("open", lambda document, i: F.getbit("bits", i) == 1))
+        .select(*keys, "begin", F.transform("open", lambda document: document["place"]).alias("picked"))
+    )
+    taken = (F.col("ahead") < F.col("begin")) | F.array_contains("picked", F.col("place"))
+    return ahead.join(picks, keys).where(taken).select(*keys, "place")
 
 
 def choose_long(long: DataFrame, seed: int) -> DataFrame:
     """Which of the long documents a copy of a source takes: the same columns and `taken`.
 
     They get the share of the target that they have of the source, up to one document more or less, drawn by chance. Where the
-    other documents cannot fill the rest, further long ones that fit do.
+    other documents cannot fill the rest, further long ones do.
     """
-    by_copy = Window.partitionBy("source_no", "copy")
-    before = F.coalesce(F.sum("size").over(by_copy.orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    keys = ["source_no", "copy"]
+    ahead = running_total(long, keys, _hash_span("place"), "place", "size", "before")
     luck = _uniform(F.lit(seed), F.lit("long"), F.col("place"))
     share = F.col("want") / F.col("source_size") * F.col("long_words")
     drawn = save(
-        long.withColumn("before", before)
-        .withColumn("long_words", F.sum("size").over(by_copy))
-        .withColumn("taken", (F.col("before") + luck * F.col("size") < share) & (F.col("before") + F.col("size") <= F.col("want")))
-        .withColumn("gap", F.col("want") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).over(by_copy))
-        .withColumn("gap", F.col("gap") - F.col("source_size") + F.col("long_words")),
+        ahead.join(long.groupBy(keys).agg(F.sum("size").alias("long_words")), keys).withColumn(
+            "taken", (F.col("before") + luck * F.col("size") < share) & (F.col("before") + F.col("size") <= F.col("want"))
+        ),
         "long-documents",
     )
-    # The gap is shorter than the one document that chance left out, so few are added.
-    more = (
-        drawn.where("not taken and size <= gap")
-        .groupBy("source_no", "copy", "gap")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("held"))
-        .select("source_no", "copy", F.explode(_fit("held", F.lit(0), F.col("gap"), F.lit(False))).alias("place"), F.lit(True).alias("added"))
-        .distinct()
+    others = F.first("source_size") - F.first("long_words")
+    gaps = drawn.groupBy(keys).agg(
+        (F.first("want") - others - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))).alias("gap")
     )
-    chosen = drawn.join(more, ["source_no", "copy", "place"], "left")
+    left = save(drawn.where("not taken").join(gaps.where("gap > 0"), keys).select(*keys, "place", "size", "gap").where("size <= gap"), "long-left")
+    chosen = drawn.join(fill(left, keys).withColumn("added", F.lit(True)), [*keys, "place"], "left")
     return chosen.select(*long.columns, (F.col("taken") | F.coalesce("added", F.lit(False))).alias("taken"))
 
 
@@ -202,45 +236,43 @@ def plan_mix(sizes: DataFrame, sources: DataFrame, shards: int, block_words: int
         F.least(F.col("source_size"), F.col("target") - F.col("copy") * F.col("source_size")).alias("want"),
     ).where("want > 0")
     dealt = sizes.withColumnRenamed("source", "of").join(wanted, F.col("of").eqNullSafe(F.col("source"))).select(
-        "source_no", "source_size", "copy", "want", "size", "doc_id", _block_of(seed).alias("block"), _place(seed).alias("place")
+        "source_no", "source_size", "copy", "want", "size", _block_of(seed).alias("block"), _place(seed).alias("place")
     )
     is_long = F.col("size") > LONG_SHARE * block_words
     keys = ["source_no", "copy", "block"]
-    long = save(choose_long(dealt.where(is_long).drop("doc_id"), seed), "long-chosen")
+    # Rows that share a doc_id share a place, and are taken or left together.
+    long = dealt.where(is_long).groupBy(*keys, "place", "want", "source_size").agg(F.sum("size").alias("size"))
+    long = save(choose_long(save(long, "long"), seed), "long-chosen")
     taken = long.groupBy("source_no", "copy").agg(F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("long_words"))
     long_blocks = long.groupBy(keys).agg(F.collect_list(F.when(F.col("taken"), F.col("place"))).alias("long"), F.min("taken").alias("all_long"))
-    by_copy = Window.partitionBy("source_no", "copy").orderBy("block")
+    words = save(dealt.groupBy(*keys, "want").agg(F.sum(F.when(is_long, 0).otherwise(F.col("size"))).alias("words")), "block-words")
     blocks = save(
-        dealt.groupBy(*keys, "want")
-        .agg(F.sum(F.when(is_long, 0).otherwise(F.col("size"))).alias("words"))
+        running_total(words, ["source_no", "copy"], F.shiftright("block", 10), "block", "words", "before")
         .join(taken, ["source_no", "copy"], "left")
         .withColumn("want", F.col("want") - F.coalesce("long_words", F.lit(0)))
-        .withColumn("before", F.coalesce(F.sum("words").over(by_copy.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .join(long_blocks, keys, "left")
         .withColumn("fits", F.col("before") + F.col("words") <= F.col("want"))
         .withColumn("whole", F.col("fits") & F.coalesce("all_long", F.lit(True)))
         .where("before < want or size(long) > 0"),
         "blocks",
     )
-    cut = blocks.where("not whole").select(*keys, F.col("want").alias("left"), "before", "fits")
-    parts = (
-        dealt.where(~is_long)
-        .join(cut, keys)
-        .where("size > 0 or fits")
-        .groupBy(*keys, "left", "before", "fits")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("held"))
-        .select(*keys, _fit("held", F.col("before"), F.col("left"), F.col("fits")).alias("short"))
-    )
+    cut = blocks.where("not whole").select(*keys, (F.col("want") - F.col("before")).alias("gap"), "fits")
+    held = dealt.where(~is_long).join(cut, keys).groupBy(*keys, "place", "gap", "fits").agg(F.sum("size").alias("size"))
+    held = save(held, "cut-blocks")
+    short = held.where("fits").select(*keys, "place").union(fill(held.where("not fits and size > 0 and gap > 0"), keys))
+    short = short.groupBy(keys).agg(F.collect_list("place").alias("short"))
     none = F.array().cast("array<long>")
     parts = (
         blocks.where("not whole")
-        .join(parts, keys, "left")
+        .join(short, keys, "left")
         .select(*keys, F.concat(F.coalesce("short", none), F.coalesce("long", none)).alias("only"))
         .where(F.size("only") > 0)
     )
     whole = blocks.where("whole").select(*keys, F.lit(None).cast("array<long>").alias("only"))
-    shuffled = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed), "copy", "block"), "copy", "block")
-    chosen = save(whole.union(parts).withColumn("number", F.row_number().over(shuffled).cast("long")), "chosen")
+    shuffled = whole.union(parts).withColumn("order", F.xxhash64(F.lit(seed), "copy", "block")).withColumn("one", F.lit(1))
+    shuffled = save(shuffled, "chosen-blocks")
+    chosen = running_total(shuffled, ["source_no"], _hash_span("order"), "order", "one", "number")
+    chosen = save(chosen.withColumn("number", F.col("number") + 1).drop("order", "one"), "chosen")
     quotas = split_quotas(chosen.groupBy("source_no").agg(F.count("*").alias("blocks")), shards, seed)
     last = F.sum("blocks").over(Window.partitionBy("source_no").orderBy("shard"))
     numbers = quotas.withColumn("last", last).where("blocks > 0").select(
@@ -255,8 +287,8 @@ def _block_count(block_words: int) -> Column:
 
 
 def _block_of(seed: int) -> Column:
-    """Block of a document within a copy of its source; the order of blocks is random in itself."""
-    return F.pmod(F.xxhash64(F.lit(seed + 1), "copy", "doc_id"), F.col("count"))
+    """Block of a document within its source, the same in every copy; the order of blocks is random in itself."""
+    return F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.col("count"))
 
 
 def word_sizes(documents: DataFrame) -> DataFrame:
@@ -290,15 +322,15 @@ def mix_sources(
     row = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"), "doc_id", "source")
     counts = sources.select(F.col("source").alias("of"), "source_no", _block_count(block_words).alias("count"))
     row = row.join(counts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "source")
-    for copy in range(max_repeats):
-        names = [F.col(name).alias(f"{name}_{copy}") for name in ("only", "shard")]
-        own = plan.where(F.col("copy") == copy).select("source_no", "block", *names)
-        row = row.withColumn("copy", F.lit(copy)).withColumn("block", _block_of(seed))
-        row = row.join(own, ["source_no", "block"], "left").drop("block")
-        taken = F.coalesce(F.array_contains(f"only_{copy}", _place(seed)), F.lit(True))
-        row = row.withColumn(f"shard_{copy}", F.when(taken, F.col(f"shard_{copy}"))).drop("copy", f"only_{copy}")
-    shard_list = F.array_compact(F.array(*[f"shard_{copy}" for copy in range(max_repeats)]))
-    return row.select("document.*", shard_list.alias("shards"))
+    # All copies of a block are found by one join, so texts are moved once at most.
+    entries = plan.groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard", "only"))).alias("entries"))
+    row = row.withColumn("block", _block_of(seed)).join(entries, ["source_no", "block"], "left")
+
+    def takes(entry: Column) -> Column:
+        return entry["only"].isNull() | F.array_contains(entry["only"], _place(seed, entry["copy"]))
+
+    taken = F.transform(F.filter("entries", takes), lambda entry: entry["shard"])
+    return row.select("document.*", F.coalesce(taken, F.array().cast("array<int>")).alias("shards"))
 
 
 def write_order(mixed: DataFrame, seed: int = 0) -> DataFrame:

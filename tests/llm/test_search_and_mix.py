@@ -238,6 +238,30 @@ def test_a_very_long_document_leaves_no_gap(spark):
     assert len({found[k * 2000] for k in range(12)}) > 1
 
 
+def test_sources_of_few_documents_come_near_their_targets(spark):
+    # Uneven sizes: taking documents in any fixed order would leave gaps of up to a document.
+    data = [(k * 100 + i, " ".join(["w"] * (37 + 101 * ((i * 7 + k) % 11))), f"s{k:02}") for k in range(9) for i in range(11)]
+    documents = spark.createDataFrame(data, "doc_id long, text string, source string")
+    found = {r.doc_id: len(r.shards) for r in mixing.mix_sources(documents).collect()}
+    sizes, taken = Counter(), Counter()
+    for key, text, source in data:
+        sizes[source] += text.count("w")
+        taken[source] += text.count("w") * found[key]
+    for source, target in fill_levels(sizes).items():
+        assert 0.97 * target <= taken[source] <= target
+
+
+def test_running_totals_do_not_depend_on_spans(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(500).selectExpr("id % 3 as key", "xxhash64(id) as place", "id % 7 as size")
+    totals = mixing.running_total(rows, ["key"], F.shiftright("place", 60), "place", "size", "ahead").collect()
+    before = Counter()
+    for row in sorted(totals, key=lambda r: r.place):
+        assert row.ahead == before[row.key]
+        before[row.key] += row["size"]
+
+
 def test_quotas_are_split_without_loss(spark):
     quotas = spark.createDataFrame([(0, 1000), (1, 10), (2, 0), (3, 1)], "source_no int, blocks long")
     dealt = mixing.split_quotas(quotas, 6).collect()
