@@ -188,10 +188,11 @@ def fit(texts: pa.Array, good: np.ndarray, weights: np.ndarray, rounds: int = 15
 
 
 def train(documents: DataFrame, labels: DataFrame, per_label: int = 2000) -> QualityModel:
-    """Fit on at most `per_label` texts of each label; `labels` has doc_id and label (1: good)."""
+    """Fit on at most `per_label` texts of each label; `labels` has doc_id and label (1: good, 0: bad, others are ignored)."""
+    labels = labels.where("label in (0, 1)")
     rows = training_texts(documents, labels, per_label)
     good = rows.column("label").to_numpy().astype(int)
-    counts = {0: 0, 1: 0} | {r["label"]: r["count"] for r in labels.where("label in (0, 1)").groupBy("label").count().collect()}
+    counts = {0: 0, 1: 0} | {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     return fit(text_column(rows), good, population_weights(good, counts))
 
 

@@ -16,12 +16,16 @@ def training_texts(documents: DataFrame, labels: DataFrame, per_label: int) -> p
     """doc_id, label and text of at most `per_label` documents of each label, sorted by doc_id.
 
     `labels` has doc_id and label. A hash of the doc_id picks the sample, so it is the same on every run, and
-    its size does not depend on the corpus. Rows with a null label or text are never picked.
+    its size does not depend on the corpus. Rows with a null label or text are never picked, and repeated labels count once.
     """
+    known = labels.where("doc_id is not null and label is not null").select("doc_id", "label").distinct()
+    # Of hashes spread evenly, far more than per_label lie below this share, so few rows are left to rank.
+    share = (2.0 * per_label + 200) / F.count("*")
+    limits = known.groupBy("label").agg((share * 2.0**64 - 2.0**63).alias("limit"))
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = (
-        labels.where("doc_id is not null and label is not null")
-        .select("doc_id", "label")
+        known.join(F.broadcast(limits), "label")  # one row for each label
+        .where(F.xxhash64("doc_id").cast("double") <= F.col("limit"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_label)
         .select("doc_id", "label")

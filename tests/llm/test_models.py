@@ -126,3 +126,23 @@ def test_training_samples_are_bounded_and_repeatable(spark):
     labels = documents.selectExpr("doc_id", "doc_id % 3 as label")
     first, again = (training_texts(documents.repartition(n), labels.repartition(n), 20) for n in (2, 7))
     assert isinstance(first, pa.Table) and first.num_rows == 60 and first.equals(again)
+
+
+def test_samples_of_large_labels_hold_the_least_hashes(spark):
+    from pyspark.sql import functions as F
+
+    documents = spark.range(5000).selectExpr("id as doc_id", "'t' as text")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 50 = 0) as label")
+    picked = training_texts(documents, labels.union(labels), 30).to_pydict()
+    hashed = labels.withColumn("hash", F.xxhash64("doc_id")).collect()
+    for label in (0, 1):
+        least = sorted((r.hash, r.doc_id) for r in hashed if r.label == label)[:30]
+        assert sorted(k for k, x in zip(picked["doc_id"], picked["label"]) if x == label) == sorted(k for _, k in least)
+
+
+def test_labels_beyond_good_and_bad_are_ignored(spark):
+    made = [(i, " ".join(prose(i, 30)), None, None, 0) for i in range(20)]
+    documents = spark.createDataFrame(made, DOCUMENTS)
+    model = quality.train(documents, documents.selectExpr("doc_id", "int(doc_id % 4) as label"))
+    scores = [r.score for r in quality.score_quality(documents, model).collect()]
+    assert len(scores) == 20 and all(0 <= score <= 1 for score in scores)
