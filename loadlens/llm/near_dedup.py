@@ -260,6 +260,11 @@ def near_duplicates(spark, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
-    """The documents that represent their group, with all their columns."""
+    """The documents that represent their group, with all their columns.
+
+    Rows with equal doc_id and text are one document, of which one row stays. Rows without a doc_id cannot be
+    told apart and all stay.
+    """
     kept = find_groups(documents, shingle_words, percent).where("kept").select("doc_id")
-    return documents.join(kept.hint("merge"), "doc_id", "left_semi")
+    named = documents.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.select(*[F.col(f"`{name}`") for name in documents.columns]).union(documents.where("doc_id is null"))

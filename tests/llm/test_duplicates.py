@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from loadlens.llm import line_dedup, near_dedup, substring_dedup
 from loadlens.llm.components import connected_components
@@ -85,6 +86,15 @@ def test_no_link_depends_on_the_hub_of_a_star(spark, monkeypatch):
     assert found == groups(pairs)
 
 
+def test_dropping_keeps_rows_without_id_and_one_of_repeated_rows(spark):
+    first, other = " ".join(prose(51, 30)), " ".join(prose(52, 30))
+    pairs = [(1, first), (1, first), (2, first), (3, other), (None, first), (None, None), (4, None), (4, None)]
+    documents = spark.createDataFrame([(key, text, "xx", "s", 0) for key, text in pairs], DOCUMENTS)
+    kept = near_dedup.drop_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, first), (3, other), (None, first), (None, None), (4, None)])
+
+
 def test_components_follow_long_chains_and_ignore_nulls(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(3, 2), (2, 3), (5, 5), (None, 1), (50, 40)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
