@@ -73,6 +73,15 @@ def hours(spark, rows):
     return spark.createDataFrame(rows, "country string, series_type string, hour_utc timestamp, date_local date, load_mw double, is_complete_hour boolean")
 
 
+def test_a_rewrite_shares_a_large_date_between_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(rawtable, "TASK_ROWS", 4)
+    rows = raw_df(spark, [raw_row(country=f"c{i}") for i in range(40)] * 2)
+    found = rawtable.rewrite(rows, f"{scratch}/new").collect()
+    assert [tuple(r)[1:] for r in found] == [(80, 40, 40)]
+    files = rawtable.read_raw(spark, f"{scratch}/new").select(F.input_file_name()).distinct().count()
+    assert files > 1
+
+
 def test_short_days_become_ranges_with_clock_changes_counted(spark):
     # 30 March 2025 has 23 hours in Berlin.
     rows = [("de", "actual", None, date(2025, 3, day), 1.0, True) for day, held in ((29, 24), (30, 23), (31, 23)) for _ in range(held)]
