@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from loadlens.operators import versions
+from loadlens.operators import resample, versions
 from tests.rows import ACTUAL, FORECAST, raw_df, raw_row, ts
 
 
@@ -105,3 +106,15 @@ def test_latest_version_plan_has_no_python(spark):
     plan = versions.latest_version(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert versions.latest_version(raw).where(F.col("value") == 100.0).count() == 1
+
+
+@pytest.mark.parametrize("query", [
+    versions.latest_version, versions.version_ties, versions.version_history, versions.load_revisions, versions.staged_load,
+    resample.load_hourly, resample.hourly_all_series,
+])
+def test_rows_move_once_and_stay_together_by_area_and_day(spark, monkeypatch, query):
+    monkeypatch.setattr(versions, "TASK_ROWS", 5)
+    rows = raw_df(spark, [raw_row(at=f"2025-01-06 {hour:02}:00") for hour in range(24)])
+    plan = query(rows)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(moves) == 1 and "hashpartitioning(country" in moves[0] and "_day" in moves[0]
