@@ -121,6 +121,26 @@ def test_folds_fitted_side_by_side_equal_a_model_for_each_month(spark, monkeypat
     assert len(tested) > 2 and found == single
 
 
+def test_models_of_single_areas_run_as_one_job_and_see_their_own_past_only(spark):
+    wide = synthetic_wide(spark, 24 * 445, countries=("aa", "bb"))
+    other = (F.col("country") == "bb") | (F.col("date_local") >= F.lit("2025-03-01").cast("date"))
+    changed = wide.withColumn("actual_mw", F.when(other, F.col("actual_mw") * 3).otherwise(F.col("actual_mw")))
+    results = []
+    for table in (wide, changed):
+        ft = features.feature_table(table).checkpoint()
+        months = backtest.backtest_months(ft).checkpoint()
+        spark.sparkContext.setJobGroup("fit", "area models")
+        found = backtest.walk_forward_backtest(ft, months, trees=100, area_models=True).collect()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit")) < 20 * (len(results) + 1)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert {(r.country, r.hour_utc) for r in found} == {(r.country, r.hour_utc) for r in backtest.test_rows(ft, months).collect()}
+        results.append({r.hour_utc: r for r in found if r.country == "aa" and r.month_start.isoformat() < "2025-03-01"})
+    first, second = ({hour: r.model_mw for hour, r in result.items()} for result in results)
+    assert first == second
+    # The load swings by 50 around its mean with noise of 5.
+    assert np.mean([abs(r.actual_mw - r.model_mw) for r in results[0].values() if r.actual_mw is not None]) < 8
+
+
 def test_the_leaking_lag_is_reported_beside_the_clean_run(spark):
     wide = synthetic_wide(spark, 24 * 510, countries=("aa",)).withColumn("actual_mw", F.col("actual_mw") + F.dayofyear("date_local") * 20)
     ft = features.feature_table(wide).checkpoint()
