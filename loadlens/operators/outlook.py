@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadlens.config import GBT_TREES, LOCAL_ZONE
 from loadlens.functions.holidays import with_special_day_flags
 from loadlens.functions.timecols import calendar_columns
-from loadlens.operators.backtest import fit_and_predict
+from loadlens.operators.backtest import predict_by_area
 from loadlens.operators.features import feature_table
 from loadlens.operators.pairing import actual_forecast_wide
 
@@ -90,16 +90,13 @@ def day_ahead_forecast(hours: DataFrame, day: date | None = None, trees: int = G
     """Hourly load of every area on a local day, from boosted trees trained on all earlier days: country, hour_utc, lag_7d, model_mw.
 
     The default is the day after the last one with load. Areas without load in the two weeks before get no forecast.
+    Each area has a model of its own; where its history is too short for one, the load of a week ago is the best guess.
     """
     wide = actual_forecast_wide(hours.where("series_type = 'actual'"))
     if day is None:
         last = wide.where("actual_mw is not null").agg(F.date_add(F.max("date_local"), 1)).first()[0]
         day = last or date(1970, 1, 1)
     wide = wide.where(F.col("date_local") < F.lit(day)).checkpoint()
-    history, rows = feature_table(wide), _day_features(wide, day)
-    if history.where("actual_mw is not null").isEmpty():
-        # Too little history for a model: the load of a week ago is the best guess.
-        predicted = rows.withColumn("model_mw", F.col("lag_7d"))
-    else:
-        predicted = fit_and_predict(history, rows, trees=trees)
-    return predicted.select("country", "hour_utc", F.col("known_lag_7d").alias("lag_7d"), "model_mw")
+    rows = _day_features(wide, day).checkpoint()
+    predicted = predict_by_area(feature_table(wide), rows, trees)
+    return rows.select("country", "hour_utc", F.col("known_lag_7d").alias("lag_7d")).join(predicted, ["country", "hour_utc"])
