@@ -44,7 +44,7 @@ def fetch_gaps(spark: SparkSession, source_path: str, base: str, files_per_batch
     store = TableStore(spark, f"{base}/tables")
 
     def note(batch: DataFrame) -> None:
-        store.add("fetches", batch.select("country", "source", "ingested_at").distinct(), "ingested_at", ["country", "source"])
+        store.add("fetches", batch.select("country", "source", "ingested_at").distinct(), "ingested_at", ["country", "source"], period="year")
 
     run_batches(file_stream(spark, source_path, RAW_SCHEMA, files_per_batch), store, note, f"{base}/_checkpoint")
     if "fetches" not in store:
