@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from loadlens.config import LOAD_SERIES
 from loadlens.functions.timecols import parse_iso_instant, iso_offset_minutes
 
+# In microseconds.
+QUARTER_HOUR = 900_000_000
+
 
 def ingest_profile(raw: DataFrame) -> DataFrame:
     """Per source: rows, load rows, sorted distinct units, distinct areas and series, fetch time range."""
@@ -36,16 +39,43 @@ def approx_ingest_profile(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def series_catalog(raw: DataFrame) -> DataFrame:
-    """Every series per area and feed: time range, readings, resolutions, units, names and nulls."""
-    return raw.groupBy("country", "source", "series_id").agg(
-        F.min("ts_utc").alias("first_ts"),
-        F.max("ts_utc").alias("last_ts"),
-        F.count_distinct("ts_utc").alias("readings"),
-        F.count(F.lit(1)).alias("rows"),
+    """Every series per area and feed: time range, readings, resolutions, units, names and nulls.
+
+    Distinct instants are counted with a bit for each quarter-hour of a UTC day, so that a day of a series is one small row. An instant
+    between quarter-hours has a row of its own, and the count is exact for any input.
+    """
+    series = ["country", "source", "series_id"]
+    micros = F.unix_micros("ts_utc")
+    whole = micros % QUARTER_HOUR == 0
+    quarter = F.when(whole, F.pmod(F.floor(micros / QUARTER_HOUR), F.lit(96))).when(~whole, 0).cast("int")
+    days = (
+        raw.withColumn("_quarter", quarter)
+        .withColumn("_bit", F.expr("shiftleft(1L, _quarter % 48)"))
+        .groupBy(*series, F.when(whole, F.date_trunc("day", "ts_utc")).otherwise(F.col("ts_utc")).alias("_slot"))
+        .agg(
+            F.bit_or(F.when(F.col("_quarter") < 48, F.col("_bit"))).alias("_morning"),
+            F.bit_or(F.when(F.col("_quarter") >= 48, F.col("_bit"))).alias("_afternoon"),
+            F.min("ts_utc").alias("first_ts"),
+            F.max("ts_utc").alias("last_ts"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("value").isNull()).alias("null_values"),
+        )
+    )
+    held = F.coalesce(F.bit_count("_morning"), F.lit(0)) + F.coalesce(F.bit_count("_afternoon"), F.lit(0))
+    counts = days.groupBy(*series).agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum(held).alias("readings"),
+        F.sum("rows").alias("rows"),
+        F.sum("null_values").alias("null_values"),
+    )
+    seen = raw.select(*series, "interval_minutes", "unit", "series_name").distinct().groupBy(*[F.col(c).alias(f"_{c}") for c in series]).agg(
         F.array_sort(F.collect_set("interval_minutes")).alias("intervals"),
         F.array_sort(F.collect_set("unit")).alias("units"),
         F.array_sort(F.collect_set("series_name")).alias("names"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+    )
+    return counts.join(seen, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in series]).select(
+        *series, "first_ts", "last_ts", "readings", "rows", "intervals", "units", "names", "null_values"
     )
 
 
