@@ -20,9 +20,7 @@ from loadlens.streaming.common import file_stream, run_batches
 
 LAST = "last_versions"
 READING = ["country", "ts_utc", "source"]
-VERSION_COLUMNS = [
-    "country", "ts_utc", "series_id", "source", "value", "ingested_at", "ts_local", "interval_minutes", "available_until", "payload_sha256",
-]
+VERSION_COLUMNS = ["country", "ts_utc", "series_id", "source", "value", "ingested_at"]
 
 
 def revision_log(spark: SparkSession, source_path: str, base: str, files_per_batch: int = 1) -> DataFrame:
