@@ -25,7 +25,9 @@ def definition_history(raw: DataFrame) -> DataFrame:
     series = ["country", "source", "series_id"]
     in_order = Window.partitionBy(*series).orderBy("ingested_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    seen = raw.groupBy(*series, "ingested_at").agg(*[F.max(c).alias(c) for c in DEFINITION])
+    # A fetch repeats its definitions on every reading. Copies go first, in hash tables, so that no task sorts all readings of its files.
+    definitions = raw.select(*series, "ingested_at", *DEFINITION).distinct().repartition(*series)
+    seen = definitions.groupBy(*series, "ingested_at").agg(*[F.max(c).alias(c) for c in DEFINITION])
     known = seen.select(*series, "ingested_at", *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in DEFINITION])
     same = F.lit(True)
     for column in DEFINITION:
