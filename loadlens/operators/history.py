@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadlens.config import ACTUAL_SOURCE, FORECAST_SOURCE, LOAD_SERIES, REVISION_TOLERANCE
 from loadlens.functions.timecols import hour_floor
+from loadlens.sources.store import on_dates
 
 DEFINITION = ["series_name", "unit", "interval_minutes", "schema_version"]
 SETTLEMENT_DAYS = (1, 2, 3, 5, 7, 14, 30, 60)
@@ -124,11 +125,18 @@ def reconcile(expected: DataFrame, fetches: DataFrame, raw: DataFrame, tolerance
     fetch = ["country", "source", "source_url", "ingested_at"]
     reading = [*fetch, "ts_utc", "series_id"]
     landed = fetches.select("country", "source", F.col("url").alias("source_url"), F.col("fetched_at").alias("ingested_at")).distinct()
-    stored = raw.join(landed, fetch, "left_semi").select(*reading, F.col("value").alias("held"), F.lit(True).alias("is_stored")).distinct()
-    wanted = expected.select(*reading, "value", F.lit(True).alias("is_expected")).distinct()
-    alike = (F.col("value").isNull() & F.col("held").isNull()) | F.coalesce(F.abs(F.col("value") - F.col("held")) <= tolerance, F.lit(False))
-    readings = wanted.join(stored, reading, "full").groupBy(*reading).agg(
-        F.max("is_expected").alias("e"), F.max("is_stored").alias("s"), F.max(alike).alias("alike")
+    # The raw table keeps all fetches ever made. Only the days of those that landed are read, and each reading moves once, to its fetch.
+    days = [r[0] for r in landed.select(F.to_date("ingested_at")).distinct().collect()]
+    stored = on_dates(raw, "ingested_at", days).select(*reading, "value", F.lit(True).alias("is_stored"))
+    wanted = expected.select(*reading, "value", F.lit(False).alias("is_stored"))
+    dealt = wanted.unionByName(stored).repartition(*fetch)
+    # In order of value, the closest two of an expected and a stored value are neighbours.
+    by_value = Window.partitionBy(*reading).orderBy("value", "is_stored")
+    value, before = F.col("value"), F.lag("value").over(by_value)
+    near = (value.isNull() & before.isNull()) | F.coalesce(F.abs(value - before) <= tolerance, F.lit(False))
+    alike = near & (F.col("is_stored") != F.lag("is_stored").over(by_value))
+    readings = dealt.withColumn("alike", F.coalesce(alike, F.lit(False))).groupBy(*reading).agg(
+        F.max(F.when(~F.col("is_stored"), True)).alias("e"), F.max(F.when(F.col("is_stored"), True)).alias("s"), F.max("alike").alias("alike")
     )
     e, s = F.col("e").isNotNull(), F.col("s").isNotNull()
     counts = readings.groupBy(*fetch).agg(

@@ -2,10 +2,12 @@
 
 import pytest
 
-from loadlens.operators import backtest, catalog, history, resample, versions
-from loadlens.plans import marts
+from loadlens.operators import backtest, catalog, history, quality, resample, versions
+from loadlens.plans import jobs, marts
+from loadlens.sources import landing
 from loadlens.sources.store import TableStore
-from tests.rows import raw_df, raw_row, ts
+from tests.rows import FORECAST, raw_df, raw_row, ts
+from tests.test_landing_ingest import landed_df
 
 WIDE = {"source_url", "schema_version", "available_until", "generated_at", "payload_sha256"}
 
@@ -52,3 +54,21 @@ def test_a_merge_says_which_dates_it_rewrote(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     rows = raw_df(spark, [raw_row(), raw_row(at="2025-01-08 10:00"), raw_row(at="2025-01-09 10:00", series="solar")])
     assert sorted(marts.merge_staged(store, rows)) == [ts("2025-01-06 00:00").date(), ts("2025-01-08 00:00").date()]
+
+
+def shuffles(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_readings_of_a_fetch_are_compared_after_one_shuffle_and_without_days_that_did_not_land(spark, monkeypatch):
+    # Made-up readings: an expected null is stored as null, and a value as the second of two copies that differ.
+    body = '{"data": [{"timestamp": "2025-01-06T10:00:00Z", "values": {"load": null, "solar": 2}}]}'
+    fetches = landed_df(spark, [body])
+    rows = landing.flatten(fetches)
+    read, keep = [], history.on_dates
+    monkeypatch.setattr(history, "on_dates", lambda raw, column, days: read.append((column, days)) or keep(raw, column, days))
+    stored = rows.unionByName(rows.where("series_id = 'solar'").selectExpr(*[c if c != "value" else "9.0D as value" for c in rows.columns]))
+    found = history.reconcile(rows, fetches, stored)
+    assert [tuple(r)[4:] for r in found.collect()] == [(2, 2, 0, 0, 0, "complete")]
+    fetched = fetches.first().fetched_at.date()
+    assert read == [("ingested_at", [fetched])]
