@@ -60,6 +60,19 @@ def shuffles(frame):
     return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_rows_to_store_move_once_and_a_large_date_is_split(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "TASK_ROWS", 8)
+    raw = raw_df(spark, [raw_row(country=f"c{i}", at=f"2025-01-0{day} 10:00") for i in range(40) for day in (6, 7)])
+    staged = versions.staged_load(raw, to_store=True)
+    assert shuffles(staged) == 1
+    written = []
+    monkeypatch.setattr(type(staged), "hint", lambda rows, *names: written.append(names) or rows)
+    store = TableStore(spark, scratch)
+    store.replace("staged_load", staged, "ts_utc", ["country"], dealt=True)
+    assert not written and store.read("staged_load").count() == 80
+    assert len(store.read("staged_load", [ts("2025-01-06 00:00").date()]).inputFiles()) > 1
+
+
 def test_readings_of_a_fetch_are_compared_after_one_shuffle_and_without_days_that_did_not_land(spark, monkeypatch):
     # Made-up readings: an expected null is stored as null, and a value as the second of two copies that differ.
     body = '{"data": [{"timestamp": "2025-01-06T10:00:00Z", "values": {"load": null, "solar": 2}}]}'
