@@ -11,14 +11,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.config import ACCURACY_COLUMNS, HOURLY_COLUMNS, REVISION_COLUMNS
+from loadlens.config import REVISION_COLUMNS
 from loadlens.functions.timecols import hour_floor
 from loadlens.operators import quality
-from loadlens.operators.pairing import forecast_accuracy
-from loadlens.operators.resample import load_hourly
 from loadlens.operators.versions import load_revisions, load_versions, staged_load
 from loadlens.plans.ingest import append_pending
-from loadlens.plans.marts import ACCURACY, HOURLY, REVISIONS, STAGED
+from loadlens.plans.marts import ACCURACY, HOURLY, REVISIONS, STAGED, refresh_hours
 from loadlens.sources.raw import OBSERVATIONS
 from loadlens.sources.store import TableStore
 
@@ -28,9 +26,8 @@ CHECKS = "checks"
 def build(store: TableStore, dates: list | None = None) -> None:
     """Build the derived tables of a store from its raw table, in full or for some UTC dates. The caller switches."""
     raw = store.read(OBSERVATIONS, dates)
-    store.replace(STAGED, staged_load(raw), "ts_utc", ["country", "series_type"], dates)
-    store.replace(HOURLY, load_hourly(raw).select(*HOURLY_COLUMNS), "hour_utc", ["country", "series_type"], dates)
-    store.replace(ACCURACY, forecast_accuracy(store.read(HOURLY, dates)).select(*ACCURACY_COLUMNS), "hour_utc", ["country"], dates)
+    store.replace(STAGED, staged_load(raw, to_store=True), "ts_utc", ["country", "series_type"], dates, dealt=True)
+    refresh_hours(store, dates)
     store.replace(REVISIONS, load_revisions(raw).select(*REVISION_COLUMNS), "ts_utc", ["country"], dates)
 
 
