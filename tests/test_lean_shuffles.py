@@ -85,3 +85,21 @@ def test_readings_of_a_fetch_are_compared_after_one_shuffle_and_without_days_tha
     assert [tuple(r)[4:] for r in found.collect()] == [(2, 2, 0, 0, 0, "complete")]
     fetched = fetches.first().fetched_at.date()
     assert read == [("ingested_at", [fetched])]
+
+
+def test_checks_of_all_tables_share_one_shuffle_of_the_raw_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "TASK_ROWS", 5)
+    rows = [raw_row(at=f"2025-01-06 {hour:02}:00", source=source) for hour in range(9) for source in (FORECAST, raw_row()[9])]
+    raw_df(spark, rows).write.parquet(f"{scratch}/observations.parquet")
+    suite = jobs.quality_suite(spark, scratch)
+    assert len(suite.collect()) == 20
+    plan = suite._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(country" in line and "REPARTITION_BY_NUM" in line]
+    assert sum("ReusedExchange" not in line for line in dealt) == 1
+
+
+def test_marts_are_checked_without_keeping_the_staged_view(spark, scratch, monkeypatch):
+    raw = raw_df(spark, [raw_row(), raw_row(source=FORECAST), raw_row(value=None, at="2025-01-06 11:00")])
+    monkeypatch.setattr(type(raw), "persist", lambda rows: 1 / 0)
+    built = {r.model: tuple(r)[1:] for r in marts.build_marts(spark, raw, scratch).collect()}
+    assert built["staged_load"] == ("built", 3, 0, 1) and built["load_hourly"][:2] == ("built", 3)
