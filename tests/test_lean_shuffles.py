@@ -103,3 +103,8 @@ def test_marts_are_checked_without_keeping_the_staged_view(spark, scratch, monke
     monkeypatch.setattr(type(raw), "persist", lambda rows: 1 / 0)
     built = {r.model: tuple(r)[1:] for r in marts.build_marts(spark, raw, scratch).collect()}
     assert built["staged_load"] == ("built", 3, 0, 1) and built["load_hourly"][:2] == ("built", 3)
+
+
+def test_nulls_are_no_repeated_values(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "key string")
+    assert [tuple(r) for r in quality.check_unique(rows, "key").collect()] == [("a", 2)]
