@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadlens.config import ACTUAL_SOURCE, FORECAST_SOURCE, LOAD_SERIES, REVISION_TOLERANCE
 from loadlens.functions.timecols import hour_floor
+from loadlens.operators.versions import deal
 from loadlens.sources.store import on_dates
 
 DEFINITION = ["series_name", "unit", "interval_minutes", "schema_version"]
@@ -89,32 +90,38 @@ def settlement_curve(raw: DataFrame, ages=SETTLEMENT_DAYS, tolerance: float = RE
 
 def point_in_time_lags(raw: DataFrame) -> DataFrame:
     """Earlier actual load as it was known when the operator's forecast came out, beside its final value."""
-    forecasts = (
-        raw.where((F.col("series_id") == LOAD_SERIES) & (F.col("source") == FORECAST_SOURCE))
-        .groupBy("country", hour_floor("ts_utc").alias("hour_utc"))
-        .agg(F.min("ingested_at").alias("published_at"))
+    hour = ["country", "clock", "hour_utc"]
+    is_actual = F.col("source") == ACTUAL_SOURCE
+    rows = raw.where((F.col("series_id") == LOAD_SERIES) & F.col("source").isin(ACTUAL_SOURCE, FORECAST_SOURCE)).select(
+        "country", F.hour("ts_utc").alias("clock"), hour_floor("ts_utc").alias("hour_utc"), "ingested_at",
+        # Of a forecast only the time of its fetch counts.
+        F.when(is_actual, F.col("ts_utc")).alias("instant"), F.when(is_actual, F.col("value")).alias("value"),
     )
-    seen_hour = hour_floor("ts_utc").alias("seen_hour")
-    actual = load_versions_by_reading(raw).groupBy("country", seen_hour).agg(F.collect_list("versions").alias("readings"))
-    asked = forecasts.withColumn("days", F.explode(F.array(*map(F.lit, LAG_DAYS)))).withColumn(
-        "seen_hour", F.timestamp_seconds(F.unix_seconds("hour_utc") - F.col("days") * 86_400)
+    # Lags are whole days, so an hour and all that it looks back on share the hour of the day. Rows move once, to their area and that hour.
+    fetched = deal(rows, "country", "clock").groupBy(*hour, "instant", "ingested_at").agg(F.max("value").alias("value"))
+    versions = F.sort_array(F.collect_list(F.struct(F.col("ingested_at").alias("at"), "value")))
+    readings = fetched.groupBy(*hour, "instant").agg(versions.alias("versions"))
+    hours = readings.groupBy(*hour).agg(
+        F.min(F.when(F.col("instant").isNull(), F.col("versions")[0]["at"])).alias("published_at"),
+        F.collect_list(F.when(F.col("instant").isNotNull(), F.col("versions"))).alias("readings"),
     )
+    by_time = Window.partitionBy("country", "clock").orderBy(F.unix_seconds("hour_utc"))
+
+    def before(days: int) -> Column:
+        return F.first("readings").over(by_time.rangeBetween(-86_400 * days, -86_400 * days)).alias(f"readings_{days}d")
 
-    def mean(value) -> Column:
-        held = F.filter(F.transform("readings", value), lambda x: x.isNotNull())
+    def mean(days: int, value) -> Column:
+        held = F.filter(F.transform(f"readings_{days}d", value), lambda x: x.isNotNull())
         return F.try_divide(F.aggregate(held, F.lit(0.0), lambda total, x: total + x), F.size(held))
 
-    answered = asked.join(actual, ["country", "seen_hour"], "left").select(
-        "country", "hour_utc", "published_at", "days",
-        mean(lambda versions: version_at(versions, F.col("published_at"))["value"]).alias("known"),
-        mean(lambda versions: F.element_at(versions, -1)["value"]).alias("final"),
-    )
+    def known(days: int) -> Column:
+        return mean(days, lambda versions: version_at(versions, F.col("published_at"))["value"]).alias(f"known_{days}d")
 
-    def lag(days: int, column: str) -> Column:
-        return F.max(F.when(F.col("days") == days, F.col(column))).alias(f"{column}_{days}d")
+    def final(days: int) -> Column:
+        return mean(days, lambda versions: F.element_at(versions, -1)["value"]).alias(f"final_{days}d")
 
-    columns = [*[lag(days, "known") for days in LAG_DAYS], lag(1, "final"), lag(2, "final")]
-    return answered.groupBy("country", "hour_utc", "published_at").agg(*columns)
+    asked = hours.select("country", "hour_utc", "published_at", *map(before, LAG_DAYS)).where("published_at is not null")
+    return asked.select("country", "hour_utc", "published_at", *map(known, LAG_DAYS), final(1), final(2))
 
 
 def reconcile(expected: DataFrame, fetches: DataFrame, raw: DataFrame, tolerance: float = REVISION_TOLERANCE) -> DataFrame:

@@ -108,3 +108,8 @@ def test_marts_are_checked_without_keeping_the_staged_view(spark, scratch, monke
 def test_nulls_are_no_repeated_values(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "key string")
     assert [tuple(r) for r in quality.check_unique(rows, "key").collect()] == [("a", 2)]
+
+
+def test_lags_move_the_readings_once(spark, monkeypatch):
+    monkeypatch.setattr(versions, "TASK_ROWS", 1)
+    assert shuffles(history.point_in_time_lags(raw_df(spark, [raw_row(), raw_row(source=FORECAST)]))) == 1
