@@ -40,22 +40,27 @@ def forecast_bands(hours: DataFrame, start: date | None = None, end: date | None
         wide = wide.where(F.col("date_local") <= F.lit(end))
     wide = wide.withColumn("month", F.trunc("date_local", "month"))
     error = F.col("actual_mw") - F.col("tso_forecast_mw")
-    # One row per area, local hour and month, with at most 31 errors (32 where clocks go back).
-    monthly = wide.groupBy("country", "hour_of_day_local", "month").agg(F.collect_list(error).alias("errors"))
+    hour = F.struct("hour_utc", "date_local", "actual_mw", "tso_forecast_mw")
+    # One row per area, local hour and month, with at most 31 hours (32 where clocks go back). All of an area's rows are in one task.
+    monthly = wide.groupBy("country", "hour_of_day_local", F.trunc("date_local", "month").alias("month")).agg(
+        F.collect_list(hour).alias("hours"), F.collect_list(error).alias("errors")
+    )
     earlier = Window.partitionBy("country", "hour_of_day_local").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    learned = monthly.withColumn("past", F.array_sort(F.flatten(F.collect_list("errors").over(earlier))))
-    before = Window.partitionBy("country").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    known = monthly.groupBy("country", "month").agg(F.max((F.size("errors") > 0).cast("int")).alias("has_errors"))
-    ready = known.withColumn("months", F.sum("has_errors").over(before)).where(F.col("months") >= MONTHS_TO_LEARN)
+    # The same for all hours of the day: months begin more than a day apart.
+    all_earlier = Window.partitionBy("country").orderBy(F.unix_date("month")).rangeBetween(Window.unboundedPreceding, -1)
+    with_errors = F.collect_set(F.when(F.size("errors") > 0, F.col("month"))).over(all_earlier)
+    past = F.flatten(F.collect_list("errors").over(earlier))
+    learned = monthly.select("country", "hours", F.size(with_errors).alias("months"), past.alias("past")).where(F.col("months") >= MONTHS_TO_LEARN)
     total = F.aggregate("past", F.lit(0.0), lambda x, y: x + y)
-    stats = learned.join(ready.select("country", "month"), ["country", "month"]).select(
-        "country", "hour_of_day_local", "month", F.try_divide(total, F.size("past")).alias("bias_mw"),
+    stats = learned.withColumn("past", F.array_sort("past")).select(
+        "country", "hours", F.try_divide(total, F.size("past")).alias("bias_mw"),
         *[_quantile("past", share).alias(name) for name, share in zip(("low", "high"), BAND)],
     )
+    rows = stats.select("country", F.inline("hours"), "bias_mw", "low", "high")
     if start is not None:
-        wide = wide.where(F.col("date_local") >= F.lit(start))
+        rows = rows.where(F.col("date_local") >= F.lit(start))
     forecast = F.col("tso_forecast_mw")
-    return wide.join(stats, ["country", "hour_of_day_local", "month"]).select(
+    return rows.select(
         "country", "hour_utc", "actual_mw", "tso_forecast_mw", "bias_mw", (forecast + F.col("bias_mw")).alias("corrected_mw"),
         (forecast + F.col("low")).alias("low_mw"), (forecast + F.col("high")).alias("high_mw"),
     )

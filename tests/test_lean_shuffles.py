@@ -113,3 +113,8 @@ def test_nulls_are_no_repeated_values(spark):
 def test_lags_move_the_readings_once(spark, monkeypatch):
     monkeypatch.setattr(versions, "TASK_ROWS", 1)
     assert shuffles(history.point_in_time_lags(raw_df(spark, [raw_row(), raw_row(source=FORECAST)]))) == 1
+
+
+def test_bands_move_the_stored_hours_once(spark, monkeypatch, data_root):
+    monkeypatch.setattr(versions, "TASK_ROWS", 1_000)
+    assert shuffles(jobs.forecast_bands(spark, f"{data_root}/sf0.001")) == 1
