@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from loadlens.operators import backtest, features, reports
+from loadlens.operators import backtest, boosting, features, reports
 
 WIDE_SCHEMA = (
     "country string, hour_utc timestamp, date_local date, hour_of_day_local bigint, day_of_week_local bigint, "
@@ -161,3 +161,13 @@ def test_feature_matrix_order_and_leakage(spark):
     leaky = features.feature_matrix(ft, allow_leakage=True).first()
     assert len(clean["features"]) == 13 and len(leaky["features"]) == 14
     assert leaky["features"][:13] == clean["features"]
+
+
+def test_a_tree_sums_only_the_smaller_of_two_siblings(monkeypatch):
+    summed, count = [], np.bincount
+    monkeypatch.setattr(boosting.np, "bincount", lambda x, *args, **options: summed.append(len(x)) or count(x, *args, **options))
+    known = np.random.default_rng(1).normal(size=(1_000, 5))
+    predicted = boosting.boosted_predictions(known, known[:, 0], known, trees=1)
+    assert np.corrcoef(predicted, known[:, 0])[0, 1] > 0.9
+    # Whole passes over 5 or 6 columns for counts and sums come once, the three other levels take half of that at most.
+    assert sum(summed) <= 5 * 6 * 1_000 + 2_000
